@@ -98,31 +98,48 @@ def with_shard_place(sorted_df: DataFrame, shard_col: str = "shard", place_col:
     )
 
 
-def with_global_position(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
-    """Adds the 1-based position of each row in the total order ``order``.
+def positions_from_shards(placed: DataFrame, shard_col: str = "shard", place_col: str = "place") -> DataFrame:
+    """Adds ``position`` (1-based, global) to rows carrying their shard and place.
 
-    The data is sorted with range partitioning and checkpointed to the shared
-    checkpoint folder, so the partitioning is fixed. Rows per partition are
-    counted (one row per partition), turned into running offsets and joined
-    back by broadcast; a row's position is its partition's offset plus its place
-    inside the partition. No step moves the whole table through one task.
+    ``placed`` must have a fixed partitioning, such as a checkpointed result of
+    ``with_shard_place``. Rows per shard are counted (one row per shard),
+    turned into running offsets and joined back by broadcast; the broadcast
+    side has one row per partition, however large the data.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    placed = with_shard_place(sorted_shards(df, order, shards), "__shard", "__place").checkpoint(eager=True)
-    counts = placed.groupBy("__shard").agg(F.count(F.lit(1)).alias("__rows"))
+    counts = placed.groupBy(shard_col).agg(F.count(F.lit(1)).alias("__rows"))
     offsets = counts.select(
-        "__shard",
+        shard_col,
         F.coalesce(
-            F.sum("__rows").over(Window.orderBy("__shard").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("__rows").over(Window.orderBy(shard_col).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("__offset"),
     )
-    positioned = placed.join(F.broadcast(offsets), "__shard")
-    return positioned.select(
-        (F.col("__offset") + F.col("__place")).alias(position_col), *df.columns
-    )
+    return placed.join(F.broadcast(offsets), shard_col).withColumn(
+        "position", F.col("__offset") + F.col(place_col)
+    ).drop("__offset")
+
+
+def checkpointed_shards(df: DataFrame, order: list[Column], shards: int) -> DataFrame:
+    """Sorted shards with ``shard`` and ``place``, checkpointed to the shared folder.
+
+    The checkpoint fixes the partitioning, so later jobs over the result see
+    the same shards, and it cuts the lineage back to the source scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return with_shard_place(sorted_shards(df, order, shards)).checkpoint(eager=True)
+
+
+def with_global_position(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
+    """Adds the 1-based position of each row in the total order ``order``.
+
+    The data is range-partitioned and sorted, checkpointed, and each row's
+    position is its shard's offset plus its place inside the shard. No step
+    moves the whole table through one task.
+    """
+    shards = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    placed = checkpointed_shards(df, order, shards)
+    positioned = positions_from_shards(placed)
+    return positioned.select(F.col("position").alias(position_col), *df.columns)
 
 
 def rank_domains(summary: DataFrame, position_col: str = "position") -> DataFrame:
