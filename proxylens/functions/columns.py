@@ -80,34 +80,31 @@ def rankable_domain(domain: str | Column) -> Column:
 
 def field_value(line: str | Column, key: str) -> Column:
     """Value of the first `` key="..."`` pair of a line, null when absent."""
-    pattern = r'\s' + key + r'="([^"]*)"'
+    pattern = " " + key + r'="([^"]*)"'
     c = col(line)
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
 
 
-def header_time_from(text: Column) -> Column:
-    """A ``yyyy:MM:dd-HH:mm:ss`` text as a zone-less timestamp, null unless it is a real date and time."""
+def header_time_from(text: Column, zone: str | None = None) -> Column:
+    """A ``yyyy:MM:dd-HH:mm:ss`` text as a timestamp, null unless it is a real date and time.
+
+    Without ``zone`` the result is zone-less (``TIMESTAMP_NTZ``); with a zone
+    the wall-clock time is read in that zone and the result is an instant.
+    """
     digits = F.split(text, "[-:]")
     ok = text.rlike(r"^\d{4}:\d{2}:\d{2}-\d{2}:\d{2}:\d{2}$") & (digits[5].cast("int") < 60)
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            digits[0].cast("int"),
-            digits[1].cast("int"),
-            digits[2].cast("int"),
-            digits[3].cast("int"),
-            digits[4].cast("int"),
-            digits[5].cast("decimal(8,6)"),
-        ),
-    )
+    parts = [digits[i].cast("int") for i in range(5)] + [digits[5].cast("decimal(8,6)")]
+    if zone is None:
+        return F.when(ok, F.try_make_timestamp_ntz(*parts))
+    return F.when(ok, F.try_make_timestamp(*parts, timezone=F.lit(zone)))
 
 
-def header_time(line: str | Column) -> Column:
-    """Header time of a line (its first 19 characters), as a zone-less timestamp.
+def header_time(line: str | Column, zone: str | None = None) -> Column:
+    """Header time of a line (its first 19 characters); see ``header_time_from``.
 
     Null when the text is not a valid ``yyyy:MM:dd-HH:mm:ss`` date and time.
     """
-    return header_time_from(F.substring(col(line), 1, 19))
+    return header_time_from(F.substring(col(line), 1, 19), zone)
 
 
 def header_gateway(line: str | Column) -> Column:
