@@ -18,18 +18,11 @@ from proxylens.plans import reports
 from proxylens.sources import summary_text as ST
 from proxylens.sources import tables as T
 from proxylens.sources import text_logs
-from proxylens.workspace import fresh_path
+from proxylens.workspace import fresh_path, path_exists
 
 SUMMARY = ["domain", "avg_bytes", "avg_req_time", "visits"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (a metadata call on the driver)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")

@@ -1,17 +1,14 @@
 """Running per-domain totals kept as a versioned table, merged from saved daily summaries.
 
-A version is one folder written in one Spark job: the totals rows and the list
-of batch folders merged so far, as two partitions (``kind=totals`` and
-``kind=batches``) of the same write. The job's commit marker makes the version
-visible, so totals and ledger change together in one step. A rerun after a
+The store is a ``VersionedTable``: each version is one Spark write holding the
+totals rows and the list of batch folders merged so far, so totals and ledger
+change together in one step. A rerun after a
 stop starts from the last committed version and skips every batch folder the
 ledger already holds, so no batch is merged twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +16,11 @@ from proxylens.functions import sql_text as Q
 from proxylens.operators import summarize as S
 from proxylens.sources import summary_text as ST
 from proxylens.sources import tables as T
+from proxylens.sources.versioned import VersionedTable
 from proxylens.workspace import fresh_path
 
 TOTALS_COLUMNS = ["domain", "avg_bytes", "avg_req_time", "visits", "first_seen", "last_seen"]
-_STORED = "domain STRING, avg_bytes DOUBLE, avg_req_time DOUBLE, visits BIGINT, first_seen DATE, last_seen DATE, batch STRING"
+TOTALS_SCHEMA = "domain STRING, avg_bytes DOUBLE, avg_req_time DOUBLE, visits BIGINT, first_seen DATE, last_seen DATE"
 SUMMARY_DAY = r"summaries/(\d{4}-\d{2}-\d{2})/"
 
 
@@ -81,66 +79,25 @@ def merge_into_totals(totals: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 class TotalsStore:
-    """A folder of committed versions ``v=<number>.<id>``; the highest committed number is current."""
+    """Running totals as a ``VersionedTable`` whose ledger lists the merged batch folders."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def committed_versions(self) -> list[tuple[int, str]]:
-        """(number, folder) of every version whose write committed, oldest first."""
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append((int(name[2:].split(".")[0]), status.getPath().toString()))
-        return sorted(found)
-
-    def _current_path(self) -> tuple[int, str] | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
-
-    def _read(self, kind: str) -> DataFrame:
-        cur = self._current_path()
-        if cur is None:
-            return self.spark.createDataFrame([], _STORED + ", kind STRING")
-        return self.spark.read.schema(_STORED + ", kind STRING").parquet(cur[1]).filter(F.col("kind") == kind)
+        self.table = VersionedTable(spark, root, TOTALS_SCHEMA)
 
     def totals(self) -> DataFrame:
         """The current totals, one row per domain."""
-        return self._read("totals").select(*TOTALS_COLUMNS)
+        return self.table.rows()
 
     def merged_batches(self) -> DataFrame:
         """The batch folders merged into the current totals."""
-        return self._read("batches").select("batch")
-
-    def _write(self, totals: DataFrame, batches: DataFrame) -> None:
-        cur = self._current_path()
-        number = 0 if cur is None else cur[0] + 1
-        rows = totals.select(*TOTALS_COLUMNS, F.lit(None).cast("string").alias("batch"), F.lit("totals").alias("kind"))
-        ledger = batches.select(
-            *[F.lit(None).cast(t).alias(c) for c, t in zip(TOTALS_COLUMNS, ["string", "double", "double", "bigint", "date", "date"])],
-            "batch",
-            F.lit("batches").alias("kind"),
-        )
-        path = f"{self.root}/v={number:010d}.{uuid.uuid4().hex}"
-        rows.unionByName(ledger).write.mode("errorifexists").partitionBy("kind").parquet(path)
+        return self.table.applied().withColumnRenamed("applied", "batch")
 
     def initialize(self, totals: DataFrame) -> None:
         """Starts the store from existing totals with an empty ledger."""
-        if self._current_path() is not None:
-            raise FileExistsError(f"totals store already holds a version: {self.root}")
-        self._write(totals, self.spark.createDataFrame([], "batch STRING"))
+        if self.table.current_version() is not None:
+            raise FileExistsError(f"totals store already holds a version: {self.table.root}")
+        self.table.commit(totals, self.spark.createDataFrame([], "applied STRING"))
 
     def upsert(self, batches: DataFrame) -> DataFrame:
         """Merges every batch folder of ``batches`` not merged yet; returns the new totals.
@@ -151,8 +108,8 @@ class TotalsStore:
         done = self.merged_batches()
         fresh = batches.join(done, "batch", "left_anti")
         merged = merge_into_totals(self.totals(), fresh)
-        ledger = done.unionByName(fresh.select("batch").distinct())
-        self._write(merged, ledger)
+        ledger = done.unionByName(fresh.select("batch").distinct()).withColumnRenamed("batch", "applied")
+        self.table.commit(merged, ledger)
         return self.totals()
 
 

@@ -1,0 +1,76 @@
+"""A table kept as committed versions in a folder, with a ledger of what each version applied.
+
+Every version is one Spark write holding the table rows and the ledger rows
+(keys of the inputs already applied: batch folders, stream batch ids) as two
+partitions, ``kind=rows`` and ``kind=ledger``. The write's commit marker makes
+a version visible, so rows and ledger always change together. Readers take the
+highest committed version; an interrupted write leaves an uncommitted folder
+that nobody reads.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.stored = StructType(list(self.schema.fields)).add("applied", "string").add("kind", "string")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed_versions(self) -> list[tuple[int, str]]:
+        """(number, folder) of every committed version, oldest first (a listing on the driver)."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    found.append((int(name[2:].split(".")[0]), status.getPath().toString()))
+        return sorted(found)
+
+    def current_version(self) -> tuple[int, str] | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def _read(self, kind: str) -> DataFrame:
+        cur = self.current_version()
+        if cur is None:
+            return self.spark.createDataFrame([], self.stored)
+        return self.spark.read.schema(self.stored).parquet(cur[1]).filter(F.col("kind") == kind)
+
+    def rows(self) -> DataFrame:
+        """The current table rows."""
+        return self._read("rows").select(*self.schema.fieldNames())
+
+    def applied(self) -> DataFrame:
+        """The ``applied`` keys recorded in the current version."""
+        return self._read("ledger").select("applied")
+
+    def commit(self, rows: DataFrame, applied: DataFrame) -> int:
+        """Writes a new version from ``rows`` and the full ``applied`` ledger; returns its number."""
+        cur = self.current_version()
+        number = 0 if cur is None else cur[0] + 1
+        names = self.schema.fieldNames()
+        table = rows.select(*names, F.lit(None).cast("string").alias("applied"), F.lit("rows").alias("kind"))
+        ledger = applied.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.col("applied").cast("string"),
+            F.lit("ledger").alias("kind"),
+        )
+        path = f"{self.root}/v={number:010d}.{uuid.uuid4().hex}"
+        table.unionByName(ledger).write.mode("errorifexists").partitionBy("kind").parquet(path)
+        return number
