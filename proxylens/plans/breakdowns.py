@@ -24,7 +24,7 @@ def keyed_requests(
     are kept). The keys are computed next to the line before the request
     pattern runs, in the same scan.
     """
-    src = lines.select("line")
+    src = lines
     if token is not None:
         src = filters.keep_containing(src, token) if keep_token else filters.exclude_containing(src, token)
     staged = src.select(*[c.alias(k) for k, c in keys.items()], "line")
