@@ -18,12 +18,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(path).withColumnRenamed("value", "line")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the file system qualifies it (scheme and authority added)."""
+SCHEME_AND_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path part of ``path`` as its file system qualifies it (absolute, no scheme)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toUri().toString()
+    return fs.makeQualified(jpath).toUri().getPath()
 
 
 def read_log_files(spark: SparkSession, folder: str, strip_suffixes: tuple[str, ...] = (".gz",)) -> DataFrame:
@@ -32,9 +35,9 @@ def read_log_files(spark: SparkSession, folder: str, strip_suffixes: tuple[str,
     ``log_file`` is the file's path relative to ``folder`` with a compression
     suffix removed, so ``gw/day/access-1.log.gz`` reads as ``gw/day/access-1.log``.
     """
-    base = qualified(spark, folder).rstrip("/") + "/"
+    base = qualified_path(spark, folder).rstrip("/") + "/"
     lines = read_log(spark, folder)
-    path = F.col("_metadata.file_path")
+    path = F.regexp_replace(F.col("_metadata.file_path"), SCHEME_AND_AUTHORITY, "")
     rel = F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
     for suffix in strip_suffixes:
         rel = F.regexp_replace(rel, re.escape(suffix) + "$", "")
