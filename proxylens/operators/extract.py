@@ -114,7 +114,7 @@ def parse_full_requests(lines: DataFrame, line_col: str = "line", keep: list[str
     # each first sighting and look its value up at that position.
     rev_keys = F.reverse(keys)
     uniq = F.array_distinct(rev_keys)
-    vals = F.transform(uniq, lambda k: F.element_at(values, F.size(keys) - F.array_position(rev_keys, k) + 1))
+    vals = F.transform(uniq, lambda k: F.element_at(values, (F.size(keys) - F.array_position(rev_keys, k) + 1).cast("int")))
     fields = F.map_from_arrays(uniq, vals)
     staged = lines.select(
         *keep,
