@@ -30,7 +30,11 @@ def packed_request(line: str | Column, pattern: str, full_match: bool) -> Column
     the key names, so a matched result never equals its line.
     """
     anchored = "^(?:" + pattern + ")" + (r"\z" if full_match else "")
-    return F.regexp_replace(col(line), anchored, '$1"$3"$2')
+    c = col(line)
+    # Every request pattern needs these three keys; checking for them first
+    # spares the backtracking search on lines that cannot match.
+    possible = c.contains('size="') & c.contains('url="') & c.contains('fullreqtime="')
+    return F.when(possible, F.regexp_replace(c, anchored, '$1"$3"$2')).otherwise(c)
 
 
 def unpack_request(packed: Column) -> list[Column]:

@@ -106,23 +106,23 @@ def parse_full_requests(lines: DataFrame, line_col: str = "line", keep: list[str
         keep = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
     hdr = F.regexp_extract(line, P.HEADER, 0)
-    event_time = C.header_time_from(F.regexp_extract(line, P.HEADER, 1))
     body = F.substring(line, F.length(hdr), F.lit(1 << 30))
-    keys = F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 1)
-    values = F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 2)
-    # A repeated key keeps its last value: walk the keys from the end, keep
-    # each first sighting and look its value up at that position.
-    rev_keys = F.reverse(keys)
-    uniq = F.array_distinct(rev_keys)
-    vals = F.transform(uniq, lambda k: F.element_at(values, (F.size(keys) - F.array_position(rev_keys, k) + 1).cast("int")))
-    fields = F.map_from_arrays(uniq, vals)
-    staged = lines.select(
+    # The pairs are extracted once into columns; the map is built from them
+    # in a second projection, so the lambdas below do not rescan the line.
+    parsed = lines.select(
         *keep,
         hdr.alias("__hdr"),
-        event_time.alias("event_time"),
+        C.header_time_from(F.regexp_extract(line, P.HEADER, 1)).alias("event_time"),
         F.regexp_extract(line, P.HEADER, 2).alias("gateway"),
         F.regexp_extract(line, P.HEADER, 3).alias("process"),
         F.regexp_extract(line, P.HEADER, 4).try_cast("bigint").alias("pid"),
-        fields.alias("fields"),
-    )
-    return staged.filter((F.col("__hdr") != "") & F.col("event_time").isNotNull()).drop("__hdr")
+        F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 1).alias("__keys"),
+        F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 2).alias("__values"),
+    ).filter((F.col("__hdr") != "") & F.col("event_time").isNotNull())
+    keys, values = F.col("__keys"), F.col("__values")
+    # A repeated key keeps its last value: walk the keys from the end, keep
+    # each first sighting and look its value up at that position.
+    rev_keys = F.reverse(keys)
+    uniq = F.array_distinct(rev_keys)
+    vals = F.transform(uniq, lambda k: F.element_at(values, (F.size(keys) - F.array_position(rev_keys, k) + 1).cast("int")))
+    return parsed.select(*keep, "event_time", "gateway", "process", "pid", F.map_from_arrays(uniq, vals).alias("fields"))

@@ -99,15 +99,21 @@ class TotalsStore:
             raise FileExistsError(f"totals store already holds a version: {self.table.root}")
         self.table.commit(totals, self.spark.createDataFrame([], "applied STRING"))
 
-    def upsert(self, batches: DataFrame) -> DataFrame:
+    def upsert(self, batches: DataFrame, base: DataFrame | None = None) -> DataFrame:
         """Merges every batch folder of ``batches`` not merged yet; returns the new totals.
 
         ``batches`` has ``domain, avg_bytes, avg_req_time, visits, day, batch``
-        (see ``saved_batches``).
+        (see ``saved_batches``). An empty store starts from ``base`` (existing
+        totals kept elsewhere), which is read, not copied, so the first
+        version is written once.
         """
+        if self.table.current_version() is None and base is not None:
+            current = base.select(*TOTALS_COLUMNS)
+        else:
+            current = self.totals()
         done = self.merged_batches()
         fresh = batches.join(done, "batch", "left_anti")
-        merged = merge_into_totals(self.totals(), fresh)
+        merged = merge_into_totals(current, fresh)
         ledger = done.unionByName(fresh.select("batch").distinct()).withColumnRenamed("batch", "applied")
         self.table.commit(merged, ledger)
         return self.totals()
@@ -116,13 +122,12 @@ class TotalsStore:
 def upsert_domain_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Merges all saved daily summaries into the stored running totals.
 
-    The stored totals are loaded into a new versioned store below the shared
-    folder, every batch folder of the saved summaries is merged, and the new
+    A new versioned store below the shared folder starts from the stored
+    totals; every batch folder of the saved summaries is merged and the new
     committed totals are returned.
     """
     store = TotalsStore(spark, fresh_path(spark, "domain-totals"))
-    store.initialize(T.domain_totals(spark, tables))
-    return store.upsert(saved_batches(T.saved_summaries(spark, tables)))
+    return store.upsert(saved_batches(T.saved_summaries(spark, tables)), base=T.domain_totals(spark, tables))
 
 
 UPSERT_DOMAIN_TOTALS_SQL = f"""
