@@ -126,6 +126,18 @@ def ranking_job(spark: SparkSession, tables: str, shards: int = P.DEFAULT_SHARDS
     return save_ranking(saved, fresh_path(spark, "ranking"), shards)
 
 
+def report_from_ranking_job(spark: SparkSession, tables: str, unit: str = "K", n: int = P.DEFAULT_TOP_N) -> DataFrame:
+    """Runs the ranking job over the saved summaries, then reports from the written folder.
+
+    The report reads every part file of the ranking folder back, as a later
+    run without the raw log would.
+    """
+    folder = fresh_path(spark, "ranking")
+    saved = ST.parse_summary_lines(T.saved_summaries(spark, tables).select("line"), keep=[])
+    save_ranking(saved, folder)
+    return report_from_ranking_folder(spark, folder, unit, n)
+
+
 def render_report_csv(spark: SparkSession, tables: str, unit: str = "K") -> DataFrame:
     """The tolerant top-ten report written as comma-separated lines into a new folder."""
     report = reports.lenient_report(T.proxy_lines(spark, tables), unit=unit)
