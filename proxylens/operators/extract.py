@@ -105,24 +105,29 @@ def parse_full_requests(lines: DataFrame, line_col: str = "line", keep: list[str
     if keep is None:
         keep = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
-    hdr = F.regexp_extract(line, P.HEADER, 0)
-    body = F.substring(line, F.length(hdr), F.lit(1 << 30))
-    # The pairs are extracted once into columns; the map is built from them
-    # in a second projection, so the lambdas below do not rescan the line.
-    parsed = lines.select(
+    # The header pattern runs once; its parts are cut from the short header text.
+    staged = lines.select(*keep, line, F.regexp_extract(line, P.HEADER, 0).alias("__hdr")).filter(F.col("__hdr") != "")
+    hdr = F.col("__hdr")
+    tokens = F.split(hdr, " ")
+    proc = tokens[2]
+    body = F.substring(F.col(line_col), F.length(hdr), F.lit(1 << 30))
+    parsed = staged.select(
         *keep,
-        hdr.alias("__hdr"),
-        C.header_time_from(F.regexp_extract(line, P.HEADER, 1)).alias("event_time"),
-        F.regexp_extract(line, P.HEADER, 2).alias("gateway"),
-        F.regexp_extract(line, P.HEADER, 3).alias("process"),
-        F.regexp_extract(line, P.HEADER, 4).try_cast("bigint").alias("pid"),
+        C.header_time_from(tokens[0]).alias("event_time"),
+        tokens[1].alias("gateway"),
+        F.substring_index(proc, "[", 1).alias("process"),
+        F.regexp_extract(proc, r"\[(\d+)\]", 1).try_cast("bigint").alias("pid"),
         F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 1).alias("__keys"),
         F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 2).alias("__values"),
-    ).filter((F.col("__hdr") != "") & F.col("event_time").isNotNull())
+    ).filter(F.col("event_time").isNotNull())
     keys, values = F.col("__keys"), F.col("__values")
     # A repeated key keeps its last value: walk the keys from the end, keep
-    # each first sighting and look its value up at that position.
+    # each first sighting and look its value up at that position. Lines
+    # without a repeated key (nearly all) take the direct path.
     rev_keys = F.reverse(keys)
     uniq = F.array_distinct(rev_keys)
     vals = F.transform(uniq, lambda k: F.element_at(values, (F.size(keys) - F.array_position(rev_keys, k) + 1).cast("int")))
-    return parsed.select(*keep, "event_time", "gateway", "process", "pid", F.map_from_arrays(uniq, vals).alias("fields"))
+    fields = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values)).otherwise(
+        F.map_from_arrays(uniq, vals)
+    )
+    return parsed.select(*keep, "event_time", "gateway", "process", "pid", fields.alias("fields"))

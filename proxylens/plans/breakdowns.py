@@ -75,34 +75,58 @@ def late_arrivals(spark: SparkSession, tables: str, threshold_seconds: int = 360
     Re-delivered copies count once. ``lag_seconds`` is the delay in whole
     seconds, rounded down; it sizes watermarks for the streaming jobs.
     """
-    lines = filters.dedupe_lines(T.proxy_lines(spark, tables))
+    lines = T.proxy_lines(spark, tables)
     timed = lines.select(
         "log_file", "line_no", C.header_time("line", zone="UTC").alias("event_time"), "received_at"
     )
     lag_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
-    return timed.filter(F.col("event_time").isNotNull() & (lag_micros > threshold_seconds * 1_000_000)).select(
+    late = timed.filter(F.col("event_time").isNotNull() & (lag_micros > threshold_seconds * 1_000_000))
+    # Copies are equal in every column: de-duplicate the few late rows, not the whole table.
+    return filters.dedupe_lines(late).select(
         "log_file", "line_no", "event_time", "received_at", F.floor(lag_micros / 1_000_000).alias("lag_seconds")
     )
 
 
-def profile_disagreements(spark: SparkSession, tables: str) -> DataFrame:
-    """Domains where the strict and tolerant profiles count different visits.
+def profile_visits(
+    lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, pattern: str = P.DEFAULT_EXCLUDE_PATTERN
+) -> DataFrame:
+    """Strict and tolerant visits per domain from one scan: ``domain, strict_visits, lenient_visits``.
 
-    Both profiles are aggregated from the same scan; the two per-domain counts
-    meet in a full outer join on the domain (one row per domain on each side).
+    Both request patterns run once per line in one projection; a generator
+    then emits up to two rows per line (the strict and the tolerant domain),
+    and one aggregation with a partial step counts both. Null domains (lines
+    the tolerant pattern does not match) are left out.
     """
-    from proxylens.plans.reports import lenient_summary, strict_summary
-
-    lines = T.proxy_lines(spark, tables).select("line")
-    strict = strict_summary(lines).select("domain", F.col("visits").alias("strict_visits"))
-    lenient = lenient_summary(lines).filter(F.col("domain").isNotNull())
-    lenient = lenient.select("domain", F.col("visits").alias("lenient_visits"))
-    both = strict.join(lenient, "domain", "full_outer")
-    return both.select(
-        "domain",
-        F.coalesce("strict_visits", F.lit(0)).cast("bigint").alias("strict_visits"),
-        F.coalesce("lenient_visits", F.lit(0)).cast("bigint").alias("lenient_visits"),
-    ).filter(F.col("strict_visits") != F.col("lenient_visits"))
+    line = F.col("line")
+    cut = F.substring_index(line, "\t", 1)
+    strict_on = ~line.contains(F.lit(token))
+    lenient_on = cut.isNotNull() & ~cut.rlike("^(?:" + pattern + r")\z")
+    staged = lines.select(
+        "line",
+        cut.alias("cut"),
+        F.when(strict_on, C.packed_request(line, P.STRICT_REQUEST, full_match=False)).alias("ps"),
+        F.when(lenient_on, C.packed_request(cut, P.LENIENT_REQUEST, full_match=True)).alias("pl"),
+    )
+    ps, pl = F.col("ps"), F.col("pl")
+    strict_domain = F.when(ps != F.col("line"), C.url_domain(C.unpack_request(ps)[2]))
+    lenient_parts = C.unpack_request(pl)
+    lenient_matched = pl != F.col("cut")
+    lenient_domain = F.when(lenient_matched, lenient_parts[2])
+    lenient_visit = F.when(lenient_matched & C.lenient_double(lenient_parts[0]).isNotNull(), 1).otherwise(0)
+    rows = F.array(
+        F.struct(strict_domain.alias("domain"), F.lit(1).alias("s"), F.lit(0).alias("l")),
+        F.struct(lenient_domain.alias("domain"), F.lit(0).alias("s"), lenient_visit.alias("l")),
+    )
+    counted = staged.select(F.inline(rows)).filter(F.col("domain").isNotNull())
+    return counted.groupBy("domain").agg(
+        F.sum("s").cast("bigint").alias("strict_visits"), F.sum("l").cast("bigint").alias("lenient_visits")
+    )
+
+
+def profile_disagreements(spark: SparkSession, tables: str) -> DataFrame:
+    """Domains where the strict and tolerant profiles count different visits on the same log."""
+    counts = profile_visits(T.proxy_lines(spark, tables).select("line"))
+    return counts.filter(F.col("strict_visits") != F.col("lenient_visits"))
 
 
 # Reference SQL (DuckDB).

@@ -87,9 +87,17 @@ def top_sites_report_lenient(
 def top_sites_report_deduplicated(
     spark: SparkSession, tables: str, token: str = P.DEFAULT_EXCLUDE_TOKEN, unit: str = "K", n: int = P.DEFAULT_TOP_N
 ) -> DataFrame:
-    """The strict report after dropping re-delivered copies of log lines."""
-    lines = filters.dedupe_lines(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"))
-    return strict_report(lines, token, unit, n)
+    """The strict report after dropping re-delivered copies of log lines.
+
+    Copies are equal in every column, so they parse to equal requests: the
+    lines are filtered and parsed first and only the small request tuples
+    (domain, file, line number, size, time) are de-duplicated, instead of
+    shuffling whole lines.
+    """
+    lines = filters.exclude_containing(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"), token)
+    req = X.extract_domain_requests(lines, keep=["log_file", "line_no"])
+    once = req.dropDuplicates(["domain", "log_file", "line_no"])
+    return report_from_summary(S.summarize_domains(once), unit, n)
 
 
 def report_from_saved_ranking(spark: SparkSession, tables: str, unit: str = "K", n: int = P.DEFAULT_TOP_N) -> DataFrame:

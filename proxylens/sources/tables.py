@@ -14,9 +14,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Parsing log lines is CPU-bound. A table stored in few large row groups
+    gives one scan task per row group, which would leave most cores idle; such
+    input is redistributed round-robin first. Large tables give many more
+    splits than cores and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def proxy_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``log_file, line_no, received_at, line``: raw log lines as they landed."""
-    return read_table(spark, folder, PROXY_LINES)
+    return spread_for_parsing(read_table(spark, folder, PROXY_LINES))
 
 
 def saved_summaries(spark: SparkSession, folder: str) -> DataFrame:
