@@ -79,9 +79,14 @@ def sorted_shards(df: DataFrame, order: list[Column], shards: int) -> DataFrame:
     """Range-partitions ``df`` into ``shards`` ordered partitions, sorted inside.
 
     Every row of partition ``s`` precedes every row of ``s + 1``, so the
-    partitions read in index order are globally sorted.
+    partitions read in index order are globally sorted. A row id taken at the
+    source is the last sort key: rows equal in ``order`` (repeated saved rows)
+    may then fall into different shards, so no run of equal keys, however
+    long, lands in one task. Rows equal in ``order`` keep no particular order.
     """
-    return df.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    tagged = df.withColumn("__tie", F.monotonically_increasing_id())
+    keys = [*order, F.col("__tie").asc()]
+    return tagged.repartitionByRange(shards, *keys).sortWithinPartitions(*keys).drop("__tie")
 
 
 def with_shard_place(sorted_df: DataFrame, shard_col: str = "shard", place_col: str = "place") -> DataFrame:

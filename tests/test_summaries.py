@@ -108,3 +108,13 @@ def test_positions_shards_and_ties_across_partitions(spark):
 def test_ten_rows_fill_ten_shards(spark):
     df = spark.createDataFrame([(f"d{i}", 0.0, 0.0, i + 1) for i in range(10)], SUMMARY)
     assert sorted(r.shard for r in R.partition_ranking(df, 10).collect()) == list(range(10))
+
+
+def test_repeated_keys_spread_over_shards(spark):
+    rows = [("hot.example", 1.0, 1.0, 7)] * 3000 + [(f"d{i}", 1.0, 1.0, i) for i in range(30)]
+    df = spark.createDataFrame(rows, SUMMARY).repartition(8)
+    shards = R.partition_ranking(df, 10)
+    sizes = [r["count"] for r in shards.groupBy("shard").count().collect()]
+    assert max(sizes) < 0.5 * len(rows)
+    ordered = [(r.visits, r.domain) for r in sorted(shards.collect(), key=lambda r: (r.shard, r.place))]
+    assert ordered == sorted(((r[3], r[0]) for r in rows), key=lambda x: (-x[0], x[1]))
