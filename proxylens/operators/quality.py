@@ -17,14 +17,15 @@ def classify_lines(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, line_
 
     The request pattern runs once, in a projection below a one-row generator,
     so filters on the outcome cannot be pushed down into a second run of it.
-    Lines holding ``token`` skip the pattern altogether.
+    Lines holding ``token`` skip the pattern altogether; a null line is
+    ``unmatched``.
     """
     keep = [c for c in lines.columns]
     line = F.col(line_col)
-    excluded = line.contains(F.lit(token))
+    excluded = F.coalesce(line.contains(F.lit(token)), F.lit(False))
     packed = F.when(~excluded, C.packed_request(line, P.STRICT_REQUEST, full_match=False))
     staged = lines.select(*keep, excluded.alias("__excluded"), packed.alias("__packed"))
-    matched = F.col("__packed") != line
+    matched = F.coalesce(F.col("__packed") != line, F.lit(False))
     url = C.unpack_request(F.col("__packed"))[2]
     domain = F.when(matched, C.url_domain(url))
     outcome = (

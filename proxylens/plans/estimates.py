@@ -9,7 +9,6 @@ from proxylens.functions import columns as C
 from proxylens.functions import patterns as P
 from proxylens.functions import sql_text as Q
 from proxylens.operators import filters, sketches
-from proxylens.operators import ranking as R
 from proxylens.plans.breakdowns import keyed_requests
 from proxylens.sources import tables as T
 from proxylens.workspace import checkpoint_root
@@ -119,15 +118,20 @@ def slow_request_outliers(
 ) -> DataFrame:
     """Requests whose log request time lies more than ``threshold`` deviations above their domain's mean.
 
-    Per-domain statistics are one aggregate (partial on every task); they meet
-    the requests in a join on the domain, which adaptive execution turns into a
-    broadcast when the statistics are small and splits when a domain is hot.
+    The parsed requests are checkpointed once. Per-domain statistics are one
+    aggregate (partial on every task); they meet the requests in a join on the
+    domain, which adaptive execution turns into a broadcast when the
+    statistics are small and splits when a domain is hot.
     """
     req = keyed_requests(
         T.proxy_lines(spark, tables).select("log_file", "line_no", "line"),
         {"log_file": F.col("log_file"), "line_no": F.col("line_no")},
     )
-    req = req.filter(F.col("req_time") > 0).withColumn("lt", F.ln("req_time"))
+    # Two passes need the requests (statistics, then scoring): the small
+    # request tuples are checkpointed so the log is parsed once.
+    checkpoint_root(spark)
+    req = req.filter(F.col("req_time") > 0).select("log_file", "line_no", "domain", "req_time", F.ln("req_time").alias("lt"))
+    req = req.checkpoint(eager=True)
     stats = req.groupBy("domain").agg(
         F.count(F.lit(1)).alias("n"), F.avg("lt").alias("m"), F.stddev_pop("lt").alias("s")
     ).filter((F.col("n") >= min_requests) & (F.col("s") > 0))

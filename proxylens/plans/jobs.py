@@ -8,7 +8,6 @@ so a lost executor recomputes from that point, not from the raw log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from proxylens.functions import patterns as P
 from proxylens.functions import sql_text as Q

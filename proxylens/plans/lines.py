@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from proxylens.functions import patterns as P
 from proxylens.functions import sql_text as Q
@@ -108,8 +107,8 @@ DEDUPE_LOG_LINES_SQL = "SELECT DISTINCT log_file, line_no, received_at, line FRO
 
 _OUTCOME_SQL = f"""
     SELECT log_file, line_no,
-           CASE WHEN contains(line, 'velmora') THEN 'excluded'
-                WHEN NOT regexp_matches(line, '{Q.STRICT}') THEN 'unmatched'
+           CASE WHEN coalesce(contains(line, 'velmora'), false) THEN 'excluded'
+                WHEN line IS NULL OR NOT regexp_matches(line, '{Q.STRICT}') THEN 'unmatched'
                 WHEN regexp_extract(regexp_extract(line, '{Q.STRICT}', 2), '{P.URL_DOMAIN}', 1) = '' THEN 'empty_domain'
                 WHEN {Q.rankable(f"regexp_extract(regexp_extract(line, '{Q.STRICT}', 2), '{P.URL_DOMAIN}', 1)")} IS NULL
                      THEN 'unrankable_domain'

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylens.functions import columns as C
+from proxylens.functions import patterns as P
 from proxylens.operators import extract as X
 from proxylens.operators import filters
-from proxylens.operators import summarize as S
-from proxylens.functions import patterns as P
 from proxylens.sources import summary_text as ST
 from proxylens.sources import tables as T
+from proxylens.workspace import checkpoint_root
 
 
 def cluster_domains(summary: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
@@ -78,10 +78,9 @@ def labelled_requests(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) ->
     ).filter((F.col("category").rlike(r"^\d+$")) & (F.col("domain") != ""))
 
 
-def held_out(df: DataFrame, share: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Deterministic split by a hash of the source line: one part in ``share`` is held out."""
-    bucket = F.pmod(F.xxhash64("log_file", "line_no"), F.lit(share))
-    return df.filter(bucket != 0), df.filter(bucket == 0)
+def fold_of(folds: int = 2):
+    """Fold of a request, from a hash of its source line (copies of a line share a fold)."""
+    return F.pmod(F.xxhash64("log_file", "line_no"), F.lit(folds))
 
 
 def train_category_model(train: DataFrame, features: int = 1 << 14):
@@ -111,16 +110,28 @@ def predict_categories(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def category_classifier(spark: SparkSession, tables: str) -> DataFrame:
-    """Held-out requests with their logged and predicted web category.
+def cross_fitted_categories(rows: DataFrame, folds: int = 2) -> DataFrame:
+    """Every labelled request with a category predicted by a model that never saw it.
 
-    The model learns from four fifths of the requests (split by a hash of the
-    source line) and predicts the rest; accuracy is the share of rows whose
-    two categories agree.
+    The requests are split into ``folds`` by a hash of their source line; each
+    fold is scored by a model trained on the other folds, so all rows get an
+    out-of-sample prediction and the share of agreeing rows is a held-out
+    accuracy.
     """
-    rows = labelled_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"))
-    train, test = held_out(rows)
-    return predict_categories(train_category_model(train), test)
+    scored = None
+    for k in range(folds):
+        part = predict_categories(train_category_model(rows.filter(fold_of(folds) != k)), rows.filter(fold_of(folds) == k))
+        scored = part if scored is None else scored.unionByName(part)
+    return scored
+
+
+def category_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """Every labelled request with its logged and its predicted web category (cross-fitted)."""
+    checkpoint_root(spark)
+    # Each fold is read twice (training, scoring): the small labelled rows are
+    # checkpointed so the log is parsed once.
+    rows = labelled_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line")).checkpoint(eager=True)
+    return cross_fitted_categories(rows)
 
 
 # ---------------------------------------------------------------------------

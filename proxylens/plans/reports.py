@@ -8,7 +8,6 @@ rendered after the limit, so only the reported rows are formatted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from proxylens.functions import patterns as P
 from proxylens.functions import sql_text as Q

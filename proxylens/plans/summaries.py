@@ -9,7 +9,6 @@ from proxylens.functions import columns as C
 from proxylens.functions import patterns as P
 from proxylens.functions import sql_text as Q
 from proxylens.operators import extract as X
-from proxylens.operators import filters
 from proxylens.operators import formatting as fmt
 from proxylens.operators import ranking as R
 from proxylens.operators import summarize as S

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proxylens.functions import sql_text as Q
-from proxylens.operators import summarize as S
 from proxylens.sources import summary_text as ST
 from proxylens.sources import tables as T
 from proxylens.sources.versioned import VersionedTable

@@ -4,7 +4,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from proxylens.plans import jobs, reports
 from proxylens.sources import summary_text as ST

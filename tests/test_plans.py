@@ -1,6 +1,5 @@
 """The physical plans stay the ones the design relies on."""
 
-import os
 
 from proxylens.plans import reports
 

@@ -3,7 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
 
 from proxylens.operators import quality
 from proxylens.plans import reports

@@ -1,7 +1,6 @@
 """Summaries, merging, summary text and ranking on rows the tests build."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import lines_df
 from proxylens.operators import ranking as R
