@@ -22,8 +22,8 @@ def with_scaled_size_upper(
     return summary.withColumn(out_col, C.scaled_size(size_col, scale, upper=True))
 
 
-def report_text(report: DataFrame) -> DataFrame:
-    """Strict report rows as printed lines: ``domain, size, time, visits``."""
+def report_lines(report: DataFrame) -> DataFrame:
+    """Strict report rows as numbered printed lines: ``rank`` and ``domain, size, time, visits``."""
     line = F.concat_ws(
         ", ",
         F.col("domain"),
@@ -34,17 +34,6 @@ def report_text(report: DataFrame) -> DataFrame:
     return report.select("rank", line.alias("line"))
 
 
-def report_csv_text(report: DataFrame) -> DataFrame:
-    """Tolerant report rows as comma-separated text; null is an empty field."""
-    fields = F.array(
-        F.col("domain"),
-        F.col("visits").cast("string"),
-        F.col("avg_size"),
-        C.double_text("avg_req_time"),
-    )
-    return report.select(F.array_join(fields, ",", "").alias("line"))
-
-
 SCALED_SIZE_FUNCTION = "scaled_size"
 
 

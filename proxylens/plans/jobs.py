@@ -94,7 +94,7 @@ def run_lenient_job(
     refuse_existing(spark, output_path)
     lines = text_logs.read_log(spark, input_path)
     report = reports.lenient_report(lines, pattern, unit, n)
-    ST.write_lines(fmt.report_csv_text(report), output_path)
+    ST.write_report_csv(report, output_path)
     return report
 
 
@@ -141,7 +141,7 @@ def render_report_csv(spark: SparkSession, tables: str, unit: str = "K") -> Data
     """The tolerant top-ten report written as comma-separated lines into a new folder."""
     report = reports.lenient_report(T.proxy_lines(spark, tables), unit=unit)
     path = fresh_path(spark, "report-csv")
-    ST.write_lines(fmt.report_csv_text(report), path)
+    ST.write_report_csv(report, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

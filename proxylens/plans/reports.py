@@ -61,6 +61,44 @@ def lenient_report(
     return fmt.with_scaled_size_upper(top, unit).select(*LENIENT_REPORT_COLUMNS)
 
 
+LENIENT_REPORT_SQL_TEXT = r"""
+WITH cut AS (
+  SELECT substring_index(line, '\t', 1) AS line FROM {view}
+),
+kept AS (
+  SELECT line FROM cut WHERE line IS NOT NULL AND NOT line RLIKE concat('^(?:', :pattern, ')\\z')
+),
+parsed AS (
+  SELECT CASE WHEN m THEN try_cast(regexp_extract(line, p, 1) AS DOUBLE) END AS size_bytes,
+         CASE WHEN m THEN regexp_extract(line, p, 2) END AS domain,
+         CASE WHEN m THEN try_cast(regexp_extract(line, p, 3) AS DOUBLE) END AS req_time
+  FROM (SELECT line, :request AS p, line RLIKE :request AS m FROM kept)
+)
+SELECT domain, count(size_bytes) AS visits, scaled_size(avg(size_bytes), :unit) AS avg_size,
+       avg(req_time) AS avg_req_time
+FROM parsed GROUP BY domain
+ORDER BY visits DESC, domain ASC NULLS LAST
+LIMIT :n
+"""
+
+
+def lenient_report_sql(
+    spark: SparkSession, view: str, pattern: str = P.DEFAULT_EXCLUDE_PATTERN, unit: str | None = "", n: int = P.DEFAULT_TOP_N
+) -> DataFrame:
+    """The tolerant report as one parameterised SQL statement over a view of lines.
+
+    For SQL users: the same result as ``lenient_report``, with the exclusion
+    pattern, unit and row count bound as named parameters and sizes rendered
+    by the registered ``scaled_size`` function.
+    """
+    fmt.register_scaled_size(spark)
+    request = "^(?:" + P.LENIENT_REQUEST + r")\z"
+    return spark.sql(
+        LENIENT_REPORT_SQL_TEXT.format(view=view),
+        args={"pattern": pattern, "unit": unit, "n": n, "request": request},
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reports over the stored tables (spark, folder)
 

@@ -121,7 +121,7 @@ def scaled_size_sql(spark: SparkSession, tables: str, scale: str = "M") -> DataF
 def report_lines(spark: SparkSession, tables: str, n: int = P.DEFAULT_TOP_N) -> DataFrame:
     """The top stored domains as numbered report lines, sizes in bytes."""
     top = fmt.with_scaled_size(R.top_domains(_totals(spark, tables), n), "")
-    return fmt.report_text(top)
+    return fmt.report_lines(top)
 
 
 def render_summary_text(spark: SparkSession, tables: str) -> DataFrame:

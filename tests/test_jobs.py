@@ -87,3 +87,11 @@ def test_strict_and_lenient_agree_on_clean_lines(spark):
     strict = {r.domain: (r.avg_bytes, r.avg_req_time, r.visits) for r in reports.strict_summary(clean).collect()}
     lenient = {r.domain: (r.avg_bytes, r.avg_req_time, r.visits) for r in reports.lenient_summary(clean).collect()}
     assert strict == lenient
+
+
+def test_lenient_report_as_sql(spark):
+    lines = spark.createDataFrame([(x,) for x in LINES], "line string")
+    lines.createOrReplaceTempView("test_lines")
+    via_sql = [tuple(r) for r in reports.lenient_report_sql(spark, "test_lines", unit="K").collect()]
+    via_api = [tuple(r) for r in reports.lenient_report(lines, unit="K").collect()]
+    assert via_sql == via_api
