@@ -29,12 +29,28 @@ RUNNING_SCHEMA = "domain STRING, sum_bytes DOUBLE, sum_req_time DOUBLE, visits B
 REPORT_SCHEMA = "rank INT, domain STRING, avg_size STRING, avg_req_time DOUBLE, visits BIGINT"
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Proxy lines arriving as Parquet files anywhere below ``landing``, oldest files first."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", "true")
+def read_line_stream(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Proxy lines arriving as files anywhere below ``landing``, oldest files first.
+
+    ``parquet`` files carry ``log_file, line_no, received_at, line``. Raw
+    ``text`` log files (plain or compressed) give one row per line, with the
+    file's path as ``log_file`` and its modification time as ``received_at``;
+    ``line_no`` is null because a split text file has no line numbers.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+    if file_format == "text":
+        raw = reader.format("text").load(landing)
+        return raw.select(
+            F.col("_metadata.file_path").alias("log_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            F.col("value").alias("line"),
+        )
+    return reader.schema(LINES_SCHEMA).parquet(landing)
 
 
 def read_summary_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -117,6 +133,7 @@ def stream_domain_totals(
     report_folder: str | None = None,
     unit: str | None = "K",
     n: int = P.DEFAULT_TOP_N,
+    file_format: str = "parquet",
 ) -> StreamingQuery:
     """Keeps the strict per-domain summary in ``store`` current as lines arrive.
 
@@ -136,7 +153,7 @@ def stream_domain_totals(
                 reports.report_from_summary(means(table.rows()), unit, n).write.parquet(out)
 
     query = (
-        read_line_stream(spark, landing, files_per_batch)
+        read_line_stream(spark, landing, files_per_batch, file_format)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -107,3 +107,13 @@ def test_summary_rollup_with_quarantine(spark, scratch):
     assert got == {"a": (175.0, 40.0, 4), "b": (5.0, 5.0, 2)}
     reasons = sorted(r.reason for r in spark.read.parquet(rej).collect())
     assert reasons == ["empty", "no_domain", "pipe_in_domain"]
+
+
+def test_domain_totals_from_raw_text_files(spark, scratch):
+    landing, store, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "ckpt"))
+    os.makedirs(landing)
+    for w, rows in enumerate(WAVES):
+        with open(os.path.join(landing, f"access-{w}.log"), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    stream.stream_domain_totals(spark, landing, store, ckpt, file_format="text", files_per_batch=1)
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 2)))
