@@ -120,13 +120,45 @@ def header_gateway(line: str | Column) -> Column:
 # Number rendering
 
 
+TWO_POW_53 = 9007199254740992.0
+
+
+def _shortest_integral_text(x: Column) -> Column:
+    """Java-style text of a whole-number double 2^53 <= |x| < 2^63 with the fewest digits.
+
+    Its exact digits come from a cast to a long (exact for whole numbers in
+    that range); for p = 1..17 significant digits the nearest p-digit decimal
+    is tried and the first that reads back as ``x`` is laid out as ``d.dddE<n>``.
+    """
+    a = F.abs(x)
+    digits = a.cast("bigint").cast("string")
+    n = F.length(digits)
+
+    def candidate(p: Column) -> Column:
+        up = F.when(F.substring(digits, p + 1, 1) >= F.lit("5"), 1).otherwise(0)
+        rounded = (F.substring(digits, F.lit(1), p).cast("decimal(38,0)") + up).cast("string")
+        reads_back = F.concat(rounded, F.repeat(F.lit("0"), n - p)).cast("double") == a
+        return F.struct(reads_back.alias("ok"), rounded.alias("d"), p.alias("p"))
+
+    best = F.filter(F.transform(F.sequence(F.lit(1), F.lit(17)), candidate), lambda c: c["ok"])[0]
+    d = F.regexp_replace(best["d"], "0+$", "")
+    exponent = n - 1 + F.length(best["d"]) - best["p"]
+    mantissa = F.concat(F.substring(d, 1, 1), F.lit("."), F.coalesce(F.nullif(F.substring(d, 2, 64), F.lit("")), F.lit("0")))
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, mantissa, F.lit("E"), exponent.cast("string"))
+
+
 def double_text(value: str | Column) -> Column:
-    """A double as Java prints it: plain between 10^-3 and 10^7, else with an exponent.
+    """A double as its shortest round-trip decimal, laid out as Java prints doubles.
 
-    Spark renders doubles with Java's own algorithm, which gives the shortest
-    decimal that reads back to the same double for every value below 2^53.
+    Plain between 10^-3 and 10^7 (``8.0``), otherwise ``d.dddE<n>``. Spark's
+    cast gives exactly that below 2^53; above, the JVM can print more digits
+    than needed, so whole numbers up to 2^63 are rendered from their exact
+    digits instead. Larger magnitudes keep the JVM's text.
     """
-    return col(value).cast("string")
+    v = col(value)
+    large = (F.abs(v) >= F.lit(TWO_POW_53)) & (F.abs(v) < F.lit(9.223372036854775e18))
+    return F.when(large, _shortest_integral_text(v)).otherwise(v.cast("string"))
 
 
 def _unit_case(scale: Column, choose) -> Column:

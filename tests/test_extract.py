@@ -148,3 +148,35 @@ def test_null_and_odd_lines_are_classified(spark):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(rows)], "id int, line string")
     got = {r.id: r.outcome for r in quality.classify_lines(df).collect()}
     assert got == {0: "unmatched", 1: "unmatched", 2: "excluded", 3: "unrankable_domain", 4: "empty_domain", 5: "ranked"}
+
+
+def java_layout(x):
+    """Python's shortest repr laid out as Java prints doubles (brute-force reference)."""
+    if x == 0:
+        return "0.0"
+    sign = "-" if x < 0 else ""
+    mant, _, exp = repr(abs(x)).partition("e")
+    whole, _, frac = mant.partition(".")
+    digits = (whole + frac).lstrip("0")
+    point = len(whole.lstrip("0")) + int(exp or 0) if whole.strip("0") else int(exp or 0) - (len(frac) - len(frac.lstrip("0")))
+    digits = digits.rstrip("0") or "0"
+    if 1e-3 <= abs(x) < 1e7:
+        if point <= 0:
+            return sign + "0." + "0" * (-point) + digits
+        if point >= len(digits):
+            return sign + digits + "0" * (point - len(digits)) + ".0"
+        return sign + digits[:point] + "." + digits[point:]
+    return sign + digits[0] + "." + (digits[1:] or "0") + "E" + str(point - 1)
+
+
+def test_double_text_is_shortest_round_trip(spark):
+    import random
+
+    rng = random.Random(3)
+    values = [rng.uniform(10**e, 10**(e + 1)) for e in range(-6, 19) for _ in range(40)]
+    values += [float(rng.randint(2**53, 2**62)) for _ in range(300)] + [1e7, 1e-3, 8363.0 / 1024**3, 2.0**53, 1e16]
+    # Above 2^63 the JVM's own text is kept.
+    values = [v for v in values if abs(v) < 2.0**63]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", C.double_text("x").alias("s")).collect():
+        assert r.s == java_layout(r.x), r.x

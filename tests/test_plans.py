@@ -11,7 +11,7 @@ def test_top_sites_plan_has_one_shuffle_and_no_python(spark, sf001):
     assert "TakeOrderedAndProject" in text
     assert text.count("Exchange hashpartitioning") == 1
     assert "Python" not in text and "ArrowEval" not in text
-    assert text.count("regexp_replace") == 1
+    assert text.count("regexp_replace(line") == 1
 
 
 def test_scan_prunes_columns_and_pushes_exclusion(spark, sf001):
