@@ -61,8 +61,16 @@ def read_summary_file_stream(spark: SparkSession, landing: str, files_per_batch:
     return reader.load(landing).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
-def _finish(query: StreamingQuery) -> StreamingQuery:
-    query.awaitTermination()
+def _start(writer, every: str | None, path: str | None = None) -> StreamingQuery:
+    """Starts a stream: drain the files present now (``every`` None) or run on a processing-time trigger.
+
+    A draining run waits until it is done; a continuous run returns the
+    running query, which the caller stops.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    query = writer.trigger(**trigger).start(path)
+    if every is None:
+        query.awaitTermination()
     return query
 
 
@@ -134,14 +142,16 @@ def stream_domain_totals(
     unit: str | None = "K",
     n: int = P.DEFAULT_TOP_N,
     file_format: str = "parquet",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keeps the strict per-domain summary in ``store`` current as lines arrive.
 
     Each micro-batch is summarised on its own (partial aggregation, one row
     per domain) and merged into the stored rows with visit weights. With
     ``report_folder`` the updated top-``n`` report is also written after every
-    batch, into ``report_folder/batch=<id>``. Runs until the files present at
-    start are processed (``availableNow``); call again when more arrive.
+    batch, into ``report_folder/batch=<id>``. Without ``every`` it processes
+    the files present at start and returns; with ``every`` (such as
+    ``"1 minute"``) it keeps running on that trigger.
     """
     table = VersionedTable(spark, store, RUNNING_SCHEMA)
 
@@ -152,14 +162,12 @@ def stream_domain_totals(
             if not path_exists(spark, out):
                 reports.report_from_summary(means(table.rows()), unit, n).write.parquet(out)
 
-    query = (
+    writer = (
         read_line_stream(spark, landing, files_per_batch, file_format)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    return _finish(query)
+    return _start(writer, every)
 
 
 def domain_totals_table(spark: SparkSession, store: str) -> DataFrame:
@@ -181,6 +189,7 @@ def stream_line_quarantine(
     checkpoint: str,
     token: str = P.DEFAULT_EXCLUDE_TOKEN,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Appends every arriving line the strict report cannot use to ``quarantine`` with its reason.
 
@@ -188,13 +197,8 @@ def stream_line_quarantine(
     """
     lines = read_line_stream(spark, landing, files_per_batch).select("log_file", "line_no", "line")
     rejected = quality.rejected_lines(lines, token, keep=["log_file", "line_no"])
-    query = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(quarantine)
-    )
-    return _finish(query)
+    writer = rejected.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _start(writer, every, quarantine)
 
 
 def stream_hourly_windows(
@@ -205,6 +209,7 @@ def stream_hourly_windows(
     token: str = P.DEFAULT_EXCLUDE_TOKEN,
     lateness: str = "2 hours",
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Per-hour strict domain summaries by header time (read as UTC), closed after a watermark.
 
@@ -226,14 +231,8 @@ def stream_hourly_windows(
         )
         .select(F.col("w.start").alias("hour"), "domain", "avg_bytes", "avg_req_time", "visits")
     )
-    query = (
-        windowed.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(output)
-    )
-    return _finish(query)
+    writer = windowed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _start(writer, every, output)
 
 
 def stream_summary_rollup(
@@ -243,6 +242,7 @@ def stream_summary_rollup(
     quarantine: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Merges saved summary files as they land into running per-domain totals.
 
@@ -257,14 +257,12 @@ def stream_summary_rollup(
             ST.summary_rejects(batch).write.parquet(out)
         _apply_batch(table, summary_sums(ST.parse_summary_lines(batch, keep=[])), batch_id)
 
-    query = (
+    writer = (
         read_summary_file_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    return _finish(query)
+    return _start(writer, every)
 
 
 def rollup_table(spark: SparkSession, store: str) -> DataFrame:

@@ -95,3 +95,15 @@ def test_lenient_report_as_sql(spark):
     via_sql = [tuple(r) for r in reports.lenient_report_sql(spark, "test_lines", unit="K").collect()]
     via_api = [tuple(r) for r in reports.lenient_report(lines, unit="K").collect()]
     assert via_sql == via_api
+
+
+def test_command_line_top_sites(spark, scratch, capsys):
+    from proxylens.__main__ import main
+
+    folder, out = os.path.join(scratch, "logs"), os.path.join(scratch, "out")
+    write_logs(folder)
+    assert main(["top-sites", folder, out, "--unit", "K"]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["a.example, 0.09765625Kb, 10.0, 5", "B.example, 0.29296875Kb, 30.0, 3", "b.example, 0.1953125Kb, 20.0, 3"]
+    assert main(["report", f"{out}/ranking", "--unit", "K"]) == 0
+    assert capsys.readouterr().out.splitlines() == printed

@@ -117,3 +117,16 @@ def test_domain_totals_from_raw_text_files(spark, scratch):
             f.write("\n".join(rows) + "\n")
     stream.stream_domain_totals(spark, landing, store, ckpt, file_format="text", files_per_batch=1)
     assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 2)))
+
+
+def test_continuous_trigger_keeps_totals_current(spark, scratch):
+    landing, store, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "ckpt"))
+    land(spark, landing, 0)
+    query = stream.stream_domain_totals(spark, landing, store, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(spark, landing, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 1)))
