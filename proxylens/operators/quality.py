@@ -56,3 +56,15 @@ def outcome_counts(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> Da
     counts = classified.agg(*[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
     pairs = ", ".join(f"'{o}', `{o}`" for o in OUTCOMES)
     return counts.selectExpr(f"stack({len(OUTCOMES)}, {pairs}) AS (outcome, lines)")
+
+
+def outcome_counts_by(lines: DataFrame, keys: dict, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
+    """Line count per key and outcome (only the outcomes that occur).
+
+    ``keys`` maps output names to columns computed from each line. One
+    aggregation with a partial step per task; a key holding most lines costs
+    one row per task and outcome before the shuffle.
+    """
+    staged = lines.select(*[c.alias(k) for k, c in keys.items()], "line")
+    classified = classify_lines(staged, token)
+    return classified.groupBy(*keys, "outcome").agg(F.count(F.lit(1)).alias("lines"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proxylens.functions import columns as C
 from proxylens.functions import patterns as P
 from proxylens.functions import sql_text as Q
 from proxylens.operators import extract as X
@@ -82,6 +83,16 @@ def line_outcome_counts(spark: SparkSession, tables: str, token: str = P.DEFAULT
     return quality.outcome_counts(T.proxy_lines(spark, tables), token)
 
 
+def line_outcomes_by_gateway(spark: SparkSession, tables: str, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
+    """Lines per gateway and strict-report outcome, to find gateways that ship unusable lines.
+
+    The gateway is the second space-separated token of a line (null for a
+    line without one).
+    """
+    counts = quality.outcome_counts_by(T.proxy_lines(spark, tables), {"gateway": C.header_gateway("line")}, token)
+    return counts.select("gateway", "outcome", "lines")
+
+
 # Reference SQL (DuckDB) for the line-level queries.
 
 FIRST_TAB_FIELD_SQL = "SELECT log_file, line_no, split_part(line, chr(9), 1) AS line FROM proxy_lines"
@@ -106,7 +117,7 @@ REQUESTS_AS_SUMMARIES_SQL = f"""
 DEDUPE_LOG_LINES_SQL = "SELECT DISTINCT log_file, line_no, received_at, line FROM proxy_lines"
 
 _OUTCOME_SQL = f"""
-    SELECT log_file, line_no,
+    SELECT log_file, line_no, line,
            CASE WHEN coalesce(contains(line, 'velmora'), false) THEN 'excluded'
                 WHEN line IS NULL OR NOT regexp_matches(line, '{Q.STRICT}') THEN 'unmatched'
                 WHEN regexp_extract(regexp_extract(line, '{Q.STRICT}', 2), '{P.URL_DOMAIN}', 1) = '' THEN 'empty_domain'
@@ -123,3 +134,9 @@ LINE_OUTCOME_COUNTS_SQL = f"""
     FROM (VALUES ('excluded'), ('unmatched'), ('empty_domain'), ('unrankable_domain'), ('ranked')) k(outcome)
     LEFT JOIN ({_OUTCOME_SQL}) o ON o.outcome = k.outcome GROUP BY k.outcome
 """
+
+LINE_OUTCOMES_BY_GATEWAY_SQL = f"""
+    SELECT CASE WHEN len(string_split(line, ' ')) >= 2 THEN string_split(line, ' ')[2] END AS gateway,
+           outcome, count(*) AS lines
+    FROM ({_OUTCOME_SQL}) o GROUP BY 1, 2
+"""

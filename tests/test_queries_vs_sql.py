@@ -23,6 +23,7 @@ CASES = {
     "dedupe_log_lines": (lines.dedupe_log_lines, lines.DEDUPE_LOG_LINES_SQL),
     "rejected_lines": (lines.rejected_lines, lines.REJECTED_LINES_SQL),
     "line_outcome_counts": (lines.line_outcome_counts, lines.LINE_OUTCOME_COUNTS_SQL),
+    "line_outcomes_by_gateway": (lines.line_outcomes_by_gateway, lines.LINE_OUTCOMES_BY_GATEWAY_SQL),
     "summarize_domains": (summaries.summarize_domains, summaries.SUMMARIZE_DOMAINS_SQL),
     "summarize_domains_lenient": (summaries.summarize_domains_lenient, summaries.SUMMARIZE_DOMAINS_LENIENT_SQL),
     "merge_saved_summaries": (summaries.merge_saved_summaries, summaries.MERGE_SAVED_SUMMARIES_SQL),
