@@ -19,3 +19,20 @@ def test_scan_prunes_columns_and_pushes_exclusion(spark, sf001):
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<line:string>" in text
     assert "StringContains(line,velmora)" in text
+
+
+def test_text_report_plan(spark, scratch):
+    import os
+
+    from proxylens.sources import text_logs
+
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+    for i in range(12):
+        with open(os.path.join(folder, f"access-{i}.log"), "w") as f:
+            f.write(f'h size="{i}" url="http://d{i % 3}.example/x" fullreqtime="{i}"\n' * 50)
+    df = reports.strict_report(text_logs.read_log(spark, folder), unit="K")
+    assert [r.visits for r in df.collect()] == [200, 200, 200]
+    text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "TakeOrderedAndProject" in text and "Python" not in text
