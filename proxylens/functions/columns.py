@@ -40,7 +40,7 @@ def packed_request(line: str | Column, pattern: str, full_match: bool) -> Column
 def unpack_request(packed: Column) -> list[Column]:
     """Size text, time text and url (or domain) text of a packed match."""
     parts = F.split(packed, '"', 3)
-    return [parts[0], parts[1], parts[2]]
+    return [F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3)]
 
 
 def checked_double(text: Column, what: str) -> Column:
@@ -96,8 +96,9 @@ def header_time_from(text: Column, zone: str | None = None) -> Column:
     the wall-clock time is read in that zone and the result is an instant.
     """
     digits = F.split(text, "[-:]")
-    ok = text.rlike(r"^\d{4}:\d{2}:\d{2}-\d{2}:\d{2}:\d{2}$") & (digits[5].cast("int") < 60)
-    parts = [digits[i].cast("int") for i in range(5)] + [digits[5].cast("decimal(8,6)")]
+    part = [F.try_element_at(digits, F.lit(i + 1)) for i in range(6)]
+    ok = text.rlike(r"^\d{4}:\d{2}:\d{2}-\d{2}:\d{2}:\d{2}$") & (part[5].try_cast("int") < 60)
+    parts = [p.try_cast("int") for p in part[:5]] + [part[5].try_cast("decimal(8,6)")]
     if zone is None:
         return F.when(ok, F.try_make_timestamp_ntz(*parts))
     return F.when(ok, F.try_make_timestamp(*parts, timezone=F.lit(zone)))
