@@ -15,7 +15,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The folder must be visible to every executor, so on a cluster it has to be
     configured. Only a local-mode session without the setting gets a fresh
-    folder of its own, which is then recorded in the session.
+    folder of its own, recorded as the context's checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
@@ -25,7 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="proxylens-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
