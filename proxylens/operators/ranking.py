@@ -2,7 +2,7 @@
 
 The ranking order is visits descending, then domain ascending by UTF-8 bytes
 (Spark's default binary string order: upper case before lower case, '' first).
-Nothing here collects data to the driver or funnels a whole table through one
+Nothing here collects data to Spark's driver or funnels a whole table through one
 task: positions come from a range-partitioned sort plus per-partition offsets,
 and top-n keeps at most n rows per task before the final merge.
 """

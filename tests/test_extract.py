@@ -40,7 +40,7 @@ CASES = [
 ]
 
 
-def test_reference_mapper_case(spark):
+def test_full_line_gives_one_request(spark):
     out = X.extract_domain_requests(lines_df(spark, [FULL_LINE]), keep=[]).collect()
     assert [(r.domain, r.size_bytes, r.req_time) for r in out] == [("www.example.com", 8363.0, 762134.0)]
 

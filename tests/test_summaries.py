@@ -10,7 +10,7 @@ from proxylens.sources import summary_text as ST
 SUMMARY = "domain string, avg_bytes double, avg_req_time double, visits bigint"
 
 
-def test_merge_reference_case(spark):
+def test_merge_of_equal_means(spark):
     df = spark.createDataFrame([("www.example.com", 1024.0, 360.0, 1), ("www.example.com", 1024.0, 360.0, 3)], SUMMARY)
     assert [tuple(r) for r in S.merge_summaries(df).collect()] == [("www.example.com", 1024.0, 360.0, 4)]
 
