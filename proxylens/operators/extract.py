@@ -106,20 +106,20 @@ def parse_full_requests(lines: DataFrame, line_col: str = "line", keep: list[str
         keep = [c for c in lines.columns if c != line_col]
     line = F.col(line_col)
     # The header pattern runs once; its parts are cut from the short header text.
-    staged = lines.select(*keep, line, F.regexp_extract(line, P.HEADER, 0).alias("__hdr")).filter(F.col("__hdr") != "")
+    staged = lines.select(*keep, line, F.regexp_extract(line, P.HEADER, 0).alias("__hdr"))
     hdr = F.col("__hdr")
     tokens = F.split(hdr, " ")
-    proc = tokens[2]
+    proc = F.try_element_at(tokens, F.lit(3))
     body = F.substring(F.col(line_col), F.length(hdr), F.lit(1 << 30))
     parsed = staged.select(
         *keep,
-        C.header_time_from(tokens[0]).alias("event_time"),
-        tokens[1].alias("gateway"),
+        C.header_time_from(F.try_element_at(tokens, F.lit(1))).alias("event_time"),
+        F.try_element_at(tokens, F.lit(2)).alias("gateway"),
         F.substring_index(proc, "[", 1).alias("process"),
         F.regexp_extract(proc, r"\[(\d+)\]", 1).try_cast("bigint").alias("pid"),
         F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 1).alias("__keys"),
         F.regexp_extract_all(body, F.lit(P.KEY_VALUE), 2).alias("__values"),
-    ).filter(F.col("event_time").isNotNull())
+    )
     keys, values = F.col("__keys"), F.col("__values")
     # A repeated key keeps its last value: walk the keys from the end, keep
     # each first sighting and look its value up at that position. Lines
@@ -130,4 +130,10 @@ def parse_full_requests(lines: DataFrame, line_col: str = "line", keep: list[str
     fields = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_arrays(keys, values)).otherwise(
         F.map_from_arrays(uniq, vals)
     )
-    return parsed.select(*keep, "event_time", "gateway", "process", "pid", fields.alias("fields"))
+    # Lines without a valid header (no header text, or an impossible time) are
+    # dropped by a generator that emits zero or one record, so the header work
+    # is not repeated in a pushed-down filter.
+    names = [*keep, "event_time", "gateway", "process", "pid"]
+    record = F.struct(*[F.col(c) for c in names], fields.alias("fields"))
+    kept = F.when(F.col("event_time").isNotNull(), F.array(record)).otherwise(F.slice(F.array(record), 1, 0))
+    return parsed.select(F.inline(kept))
