@@ -7,7 +7,7 @@ does not parse into nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proxylens.functions import columns as C
@@ -17,7 +17,11 @@ _PACKED = "__request"
 
 
 def extract_requests(
-    lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, domain: bool = False
+    lines: DataFrame,
+    line_col: str = "line",
+    keep: list[str] | None = None,
+    domain: bool = False,
+    line_fields: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Strict reading: typed size, url and request time for every line that parses.
 
@@ -27,26 +31,32 @@ def extract_requests(
     with a non-numeric size or time fails the job.
 
     Output: the ``keep`` columns (all other input columns by default, without
-    ``line_col``) plus ``size_bytes``, ``url`` and ``req_time``, and
-    ``domain`` (see ``url_domain``) when asked for.
+    ``line_col``) plus ``size_bytes``, ``url`` and ``req_time``, ``domain``
+    (see ``url_domain``) when asked for, and the ``line_fields``: columns
+    computed from the input row for matching lines only. They are evaluated
+    inside the generator, so filters on them stay above it and never repeat
+    their work.
     """
     if keep is None:
         keep = [c for c in lines.columns if c != line_col]
     packed = C.packed_request(line_col, P.STRICT_REQUEST, full_match=False)
-    staged = lines.select(*keep, F.col(line_col), packed.alias(_PACKED))
+    extra_inputs = [c for c in lines.columns if c not in keep and c != line_col] if line_fields else []
+    staged = lines.select(*keep, *extra_inputs, F.col(line_col), packed.alias(_PACKED))
     size_txt, time_txt, url = C.unpack_request(F.col(_PACKED))
     fields = [
         C.checked_double(size_txt, "size").alias("size_bytes"),
         url.alias("url"),
         C.checked_double(time_txt, "fullreqtime").alias("req_time"),
     ]
-    schema = "size_bytes:double,url:string,req_time:double"
     if domain:
         fields.append(C.url_domain(url).alias("domain"))
-        schema += ",domain:string"
+    for name, expr in (line_fields or {}).items():
+        fields.append(expr.alias(name))
+    record = F.struct(*fields)
+    record_type = staged.select(record.alias("r")).schema["r"].dataType.simpleString()
     matched = F.col(_PACKED) != F.col(line_col)
-    empty = F.array().cast(f"array<struct<{schema}>>")
-    return staged.select(*keep, F.inline(F.when(matched, F.array(F.struct(*fields))).otherwise(empty)))
+    empty = F.array().cast(f"array<{record_type}>")
+    return staged.select(*keep, F.inline(F.when(matched, F.array(record)).otherwise(empty)))
 
 
 def with_domain(df: DataFrame, url_col: str = "url", out_col: str = "domain") -> DataFrame:
@@ -54,11 +64,14 @@ def with_domain(df: DataFrame, url_col: str = "url", out_col: str = "domain") ->
     return df.withColumn(out_col, C.url_domain(url_col))
 
 
-def extract_domain_requests(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Strict requests keyed by domain: ``keep`` columns, ``domain``, ``size_bytes``, ``req_time``."""
-    req = extract_requests(lines, line_col, keep, domain=True)
-    keep = [c for c in req.columns if c not in ("size_bytes", "url", "req_time", "domain")]
-    return req.select(*keep, "domain", "size_bytes", "req_time")
+def extract_domain_requests(
+    lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, line_fields: dict[str, Column] | None = None
+) -> DataFrame:
+    """Strict requests keyed by domain: ``keep`` columns, ``line_fields``, ``domain``, ``size_bytes``, ``req_time``."""
+    req = extract_requests(lines, line_col, keep, domain=True, line_fields=line_fields)
+    extra = list(line_fields or {})
+    keep = [c for c in req.columns if c not in ("size_bytes", "url", "req_time", "domain", *extra)]
+    return req.select(*keep, *extra, "domain", "size_bytes", "req_time")
 
 
 def first_tab_field(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -18,17 +18,17 @@ from proxylens.sources import tables as T
 def keyed_requests(
     lines: DataFrame, keys: dict[str, Column], token: str | None = P.DEFAULT_EXCLUDE_TOKEN, keep_token: bool = False
 ) -> DataFrame:
-    """Strict requests of ``lines`` with extra key columns computed from each line.
+    """Strict requests of ``lines`` with extra key columns computed from each row.
 
     Lines holding ``token`` are dropped (or, with ``keep_token``, only those
-    are kept). The keys are computed next to the line before the request
-    pattern runs, in the same scan.
+    are kept). The keys are computed for matching lines only, inside the
+    request generator, so a filter on a key (such as dropping lines without
+    a valid header time) does not repeat the key's work below it.
     """
     src = lines
     if token is not None:
         src = filters.keep_containing(src, token) if keep_token else filters.exclude_containing(src, token)
-    staged = src.select(*[c.alias(k) for k, c in keys.items()], "line")
-    return X.extract_domain_requests(staged, keep=list(keys))
+    return X.extract_domain_requests(src, keep=[], line_fields=keys)
 
 
 def _strict_by(spark: SparkSession, tables: str, keys: dict[str, Column], drop_null_keys: bool = False) -> DataFrame:
