@@ -83,7 +83,11 @@ def rankable_domain(domain: str | Column) -> Column:
 
 
 def field_value(line: str | Column, key: str) -> Column:
-    """Value of the first `` key="..."`` pair of a line, null when absent."""
+    """Value of the first `` key="..."`` pair of a line, null when absent.
+
+    The pattern starts with a literal, which the regex engine finds quickly;
+    a presence test plus an extraction beats one anchored lazy search.
+    """
     pattern = " " + key + r'="([^"]*)"'
     c = col(line)
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))

@@ -40,8 +40,10 @@ def extract_requests(
     if keep is None:
         keep = [c for c in lines.columns if c != line_col]
     packed = C.packed_request(line_col, P.STRICT_REQUEST, full_match=False)
-    extra_inputs = [c for c in lines.columns if c not in keep and c != line_col] if line_fields else []
-    staged = lines.select(*keep, *extra_inputs, F.col(line_col), packed.alias(_PACKED))
+    # Line fields are computed in the projection under the generator, where
+    # common subexpressions are shared, and passed through it by reference.
+    extras = {f"__field_{i}": expr for i, expr in enumerate((line_fields or {}).values())}
+    staged = lines.select(*keep, *[e.alias(n) for n, e in extras.items()], F.col(line_col), packed.alias(_PACKED))
     size_txt, time_txt, url = C.unpack_request(F.col(_PACKED))
     fields = [
         C.checked_double(size_txt, "size").alias("size_bytes"),
@@ -50,8 +52,8 @@ def extract_requests(
     ]
     if domain:
         fields.append(C.url_domain(url).alias("domain"))
-    for name, expr in (line_fields or {}).items():
-        fields.append(expr.alias(name))
+    for name, ref in zip(line_fields or {}, extras):
+        fields.append(F.col(ref).alias(name))
     record = F.struct(*fields)
     record_type = staged.select(record.alias("r")).schema["r"].dataType.simpleString()
     matched = F.col(_PACKED) != F.col(line_col)

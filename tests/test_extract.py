@@ -180,3 +180,10 @@ def test_double_text_is_shortest_round_trip(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for r in df.select("x", C.double_text("x").alias("s")).collect():
         assert r.s == java_layout(r.x), r.x
+
+
+def test_field_value_first_pair(spark):
+    rows = ['a x="1" srcip="10.0.0.1" srcip="10.0.0.2"', 'srcip="9" b', 'a srcip="" b', "a xsrcip=\"5\"", None]
+    df = spark.createDataFrame([(r,) for r in rows], "line string")
+    got = [r[0] for r in df.select(C.field_value("line", "srcip")).collect()]
+    assert got == ["10.0.0.1", None, "", None, None]
