@@ -14,6 +14,15 @@ STRICT_REQUEST = r'.*size="(.*?)".*url="(.*?)" .*fullreqtime="(.*?)".*'
 # the text between ``http://`` or ``https://`` and the next ``/``.
 LENIENT_REQUEST = r'.*size="(.*?)".*url="(?:http|https)://(.*?)/.*".*fullreqtime="(.*?)".*'
 
+# The same whole-line match with less backtracking: after the domain's "/",
+# if any later quote is followed by a usable fullreqtime, the first quote is
+# too, and the greedy part before fullreqtime still picks the same (last)
+# occurrence, so every capture is unchanged. The class leaves out the line
+# terminators that ``.`` does not match, so the two agree on any text.
+LENIENT_REQUEST_FIRST_QUOTE = (
+    r'.*size="(.*?)".*url="(?:http|https)://(.*?)/[^"\r\n\u0085\u2028\u2029]*".*fullreqtime="(.*?)".*'
+)
+
 # Domain of a url for the strict reading: the text after a lower-case
 # ``http://`` or ``https://`` up to the next ``/``; no match gives ''.
 URL_DOMAIN = r"^https?://([^/]*)/"

@@ -93,7 +93,7 @@ def extract_requests_lenient(lines: DataFrame, line_col: str = "line", keep: lis
     cut = F.substring_index(F.col(line_col), "\t", 1)
     staged = lines.select(*keep, cut.alias(line_col))
     staged = staged.select(
-        *keep, F.col(line_col), C.packed_request(line_col, P.LENIENT_REQUEST, full_match=True).alias(_PACKED)
+        *keep, F.col(line_col), C.packed_request(line_col, P.LENIENT_REQUEST_FIRST_QUOTE, full_match=True).alias(_PACKED)
     )
     size_txt, time_txt, domain = C.unpack_request(F.col(_PACKED))
     matched = F.col(_PACKED) != F.col(line_col)

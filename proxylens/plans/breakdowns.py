@@ -105,7 +105,7 @@ def profile_visits(
         "line",
         cut.alias("cut"),
         F.when(strict_on, C.packed_request(line, P.STRICT_REQUEST, full_match=False)).alias("ps"),
-        F.when(lenient_on, C.packed_request(cut, P.LENIENT_REQUEST, full_match=True)).alias("pl"),
+        F.when(lenient_on, C.packed_request(cut, P.LENIENT_REQUEST_FIRST_QUOTE, full_match=True)).alias("pl"),
     )
     ps, pl = F.col("ps"), F.col("pl")
     strict_domain = F.when(ps != F.col("line"), C.url_domain(C.unpack_request(ps)[2]))

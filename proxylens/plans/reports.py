@@ -92,7 +92,7 @@ def lenient_report_sql(
     by the registered ``scaled_size`` function.
     """
     fmt.register_scaled_size(spark)
-    request = "^(?:" + P.LENIENT_REQUEST + r")\z"
+    request = "^(?:" + P.LENIENT_REQUEST_FIRST_QUOTE + r")\z"
     return spark.sql(
         LENIENT_REPORT_SQL_TEXT.format(view=view),
         args={"pattern": pattern, "unit": unit, "n": n, "request": request},

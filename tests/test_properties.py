@@ -39,3 +39,24 @@ def test_partition_count_changes_nothing(spark, rows, parts):
     one = reports.strict_report(df.coalesce(1), unit="K").collect()
     many = reports.strict_report(df.repartition(parts), unit="K").collect()
     assert one == many
+
+
+FRAGMENTS = st.lists(
+    st.sampled_from(['size="', 'url="', "http://", "https://", "fullreqtime=", '"', "/", " ", "a", "1", 'x="', "\t", "\n", "\u0085"]),
+    max_size=30,
+)
+
+
+@settings(max_examples=150, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(FRAGMENTS, min_size=1, max_size=30))
+def test_first_quote_form_of_tolerant_pattern_is_equivalent(spark, parts):
+    from pyspark.sql import functions as F
+
+    from proxylens.functions import columns as C
+    from proxylens.functions import patterns as P
+
+    # Made-up fragments of request lines, shuffled into odd shapes.
+    df = spark.createDataFrame([("".join(p),) for p in parts], "line string")
+    a = C.packed_request("line", P.LENIENT_REQUEST, full_match=True)
+    b = C.packed_request("line", P.LENIENT_REQUEST_FIRST_QUOTE, full_match=True)
+    assert df.filter(~a.eqNullSafe(b)).count() == 0
