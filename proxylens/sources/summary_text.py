@@ -102,11 +102,6 @@ def read_summary_exact(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_lines(lines: DataFrame, path: str, line_col: str = "line") -> None:
-    """Saves one text line per row under a new folder ``path``; an existing one is refused."""
-    lines.select(line_col).write.mode("errorifexists").text(path)
-
-
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Saves a tolerant report (``domain, visits, avg_size, avg_req_time``) as comma-separated text.
 

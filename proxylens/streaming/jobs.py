@@ -179,7 +179,7 @@ def latest_report(spark: SparkSession, report_folder: str) -> DataFrame:
     """The report written after the latest batch by ``stream_domain_totals``."""
     reports_df = spark.read.schema(REPORT_SCHEMA + ", batch INT").parquet(report_folder)
     last = reports_df.agg(F.max("batch").alias("batch"))
-    return reports_df.join(last, "batch").select(*[f.split()[0] for f in REPORT_SCHEMA.split(", ")])
+    return reports_df.join(last, "batch").select(*reports.REPORT_COLUMNS)
 
 
 def stream_line_quarantine(

@@ -107,3 +107,16 @@ def test_command_line_top_sites(spark, scratch, capsys):
     assert printed == ["a.example, 0.09765625Kb, 10.0, 5", "B.example, 0.29296875Kb, 30.0, 3", "b.example, 0.1953125Kb, 20.0, 3"]
     assert main(["report", f"{out}/ranking", "--unit", "K"]) == 0
     assert capsys.readouterr().out.splitlines() == printed
+
+
+def test_first_field_reader_and_domain_column(spark, scratch):
+    from proxylens.operators import extract
+
+    folder = os.path.join(scratch, "tabbed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.log"), "w") as f:
+        f.write('size="1"\turl="http://a.example/x" fullreqtime="2"\nno tab here\n\n')
+    got = [r.line for r in text_logs.read_log_first_field(spark, folder).collect()]
+    assert got == ['size="1"', "no tab here", ""]
+    urls = spark.createDataFrame([("http://A.example:81/x",), ("https://b.example",), (None,)], "url string")
+    assert [r.domain for r in extract.with_domain(urls).collect()] == ["A.example:81", "", None]
