@@ -6,6 +6,8 @@ whole-stage code generation and never leaves the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,29 @@ def packed_request(line: str | Column, pattern: str, full_match: bool) -> Column
     return F.when(possible, F.regexp_replace(c, anchored, '$1"$3"$2')).otherwise(c)
 
 
+# Characters Java's "." does not match (without flags): a line holding one can
+# never be matched in full by a pattern made of ".*" and literal text.
+LINE_TERMINATORS = ("\n", "\r", "\u0085", "\u2028", "\u2029")
+_PLAIN_TEXT = re.compile(r"[^\\.^$|?*+()\[\]{}\n\r\u0085\u2028\u2029]+")
+
+
+def full_match(text: str | Column, pattern: str) -> Column:
+    """Whether ``pattern`` matches the whole text (Java semantics).
+
+    The common shape ``.*<plain text>.*`` is answered with substring tests:
+    it matches exactly when the text contains the plain text and no line
+    terminator. Any other pattern is anchored at both ends and run as a regex.
+    """
+    c = col(text)
+    inner = pattern[2:-2] if pattern.startswith(".*") and pattern.endswith(".*") else ""
+    if inner and _PLAIN_TEXT.fullmatch(inner):
+        has_terminator = None
+        for t in LINE_TERMINATORS:
+            has_terminator = c.contains(t) if has_terminator is None else has_terminator | c.contains(t)
+        return c.contains(inner) & ~has_terminator
+    return c.rlike("^(?:" + pattern + r")\z")
+
+
 def unpack_request(packed: Column) -> list[Column]:
     """Size text, time text and url (or domain) text of a packed match."""
     parts = F.split(packed, '"', 3)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proxylens.functions import columns as C
+
 
 def exclude_containing(lines: DataFrame, token: str, line_col: str = "line") -> DataFrame:
     """Drops lines holding ``token`` anywhere (header, user, url or any field).
@@ -20,12 +22,8 @@ def keep_containing(lines: DataFrame, token: str, line_col: str = "line") -> Dat
 
 
 def exclude_matching(lines: DataFrame, pattern: str, line_col: str = "line") -> DataFrame:
-    """Drops lines that ``pattern`` matches in full, and null lines.
-
-    ``rlike`` finds a match anywhere, so the pattern is anchored at both ends.
-    """
-    full = "^(?:" + pattern + r")\z"
-    return lines.filter(F.col(line_col).isNotNull() & ~F.col(line_col).rlike(full))
+    """Drops lines that ``pattern`` matches in full, and null lines (see ``full_match``)."""
+    return lines.filter(F.col(line_col).isNotNull() & ~C.full_match(line_col, pattern))
 
 
 def dedupe_lines(lines: DataFrame, keys: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:

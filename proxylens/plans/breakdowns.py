@@ -100,7 +100,7 @@ def profile_visits(
     line = F.col("line")
     cut = F.substring_index(line, "\t", 1)
     strict_on = ~line.contains(F.lit(token))
-    lenient_on = cut.isNotNull() & ~cut.rlike("^(?:" + pattern + r")\z")
+    lenient_on = cut.isNotNull() & ~C.full_match(cut, pattern)
     staged = lines.select(
         "line",
         cut.alias("cut"),

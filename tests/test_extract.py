@@ -187,3 +187,13 @@ def test_field_value_first_pair(spark):
     df = spark.createDataFrame([(r,) for r in rows], "line string")
     got = [r[0] for r in df.select(C.field_value("line", "srcip")).collect()]
     assert got == ["10.0.0.1", None, "", None, None]
+
+
+@pytest.mark.parametrize("pattern", [".*intranet.*", ".*a b.*", ".*x.y.*", ".*(?:intranet).*", "intranet", ".*intr[a]net.*"])
+def test_full_match_agrees_with_the_regex(spark, pattern):
+    # Made-up lines, some with line terminators inside.
+    rows = ["intranet", "xx intranet yy", "intranet\n", "a\u2028intranet", "Intranet", "", "a b", "xay", "x.y", "no\rmatch intranet"]
+    df = spark.createDataFrame([(r,) for r in rows], "line string")
+    fast = [r[0] for r in df.select(C.full_match("line", pattern)).collect()]
+    regex = [r[0] for r in df.select(F.col("line").rlike("^(?:" + pattern + r")\z")).collect()]
+    assert fast == regex
