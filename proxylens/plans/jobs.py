@@ -152,6 +152,14 @@ DOMAIN_SUMMARY_JOB_SQL = f"""
     FROM ({Q.strict_requests('proxy_lines', "NOT contains(line, 'velmora')")}) r GROUP BY domain
 """
 
+RENDER_REPORT_CSV_SQL = f"""
+    SELECT coalesce(domain, '') || ',' || CAST(visits AS VARCHAR) || ',' || coalesce(avg_size, '') || ','
+           || coalesce({Q.java_double('avg_req_time')}, '') AS line
+    FROM ({reports.TOP_SITES_REPORT_LENIENT_SQL}) r
+"""
+
+REPORT_FROM_RANKING_JOB_SQL = reports.REPORT_FROM_SAVED_RANKING_SQL
+
 RANKING_JOB_SQL = f"""
     SELECT row_number() OVER (ORDER BY visits DESC, domain) AS position, domain, avg_bytes, avg_req_time, visits
     FROM ({Q.summary_lines()}) s

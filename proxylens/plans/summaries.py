@@ -210,6 +210,11 @@ def _scaled_sizes_sql(upper: bool) -> str:
     return " UNION ALL ".join(parts)
 
 
+TOP_DOMAINS_LENIENT_SQL = """
+    SELECT domain, visits, avg_bytes, avg_req_time FROM domain_totals
+    ORDER BY visits DESC, domain ASC NULLS LAST LIMIT 10
+"""
+
 SCALED_SIZES_SQL = _scaled_sizes_sql(False)
 SCALED_SIZES_UPPER_SQL = _scaled_sizes_sql(True)
 

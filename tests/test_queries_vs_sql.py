@@ -10,6 +10,10 @@ from proxylens.plans import breakdowns, estimates, jobs, lines, reports, summari
 CASES = {
     "top_sites_report": (reports.top_sites_report, reports.TOP_SITES_REPORT_SQL),
     "top_sites_report_deduplicated": (reports.top_sites_report_deduplicated, reports.TOP_SITES_REPORT_DEDUPLICATED_SQL),
+    "top_sites_report_lenient": (reports.top_sites_report_lenient, reports.TOP_SITES_REPORT_LENIENT_SQL),
+    "render_report_csv": (jobs.render_report_csv, jobs.RENDER_REPORT_CSV_SQL),
+    "report_from_ranking_job": (jobs.report_from_ranking_job, jobs.REPORT_FROM_RANKING_JOB_SQL),
+    "top_domains_lenient": (summaries.top_domains_lenient, summaries.TOP_DOMAINS_LENIENT_SQL),
     "report_from_saved_ranking": (reports.report_from_saved_ranking, reports.REPORT_FROM_SAVED_RANKING_SQL),
     "report_from_merged_summaries": (reports.report_from_merged_summaries, reports.REPORT_FROM_MERGED_SUMMARIES_SQL),
     "domain_summary_job": (jobs.domain_summary_job, jobs.DOMAIN_SUMMARY_JOB_SQL),
@@ -54,8 +58,8 @@ CASES = {
     "slow_request_outliers": (estimates.slow_request_outliers, estimates.SLOW_REQUEST_OUTLIERS_SQL),
 }
 
-# Tie order at a top-n cut is fixed by the domain in both engines, so these
-# compare exactly as well.
+# Where ties at a top-n cut may go either way, both engines order them by
+# domain (nulls last), so these compare exactly as well.
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
