@@ -76,6 +76,7 @@ def test_strict_bad_number_fails(spark, line):
         ("https://a.example", ""),
         ("HTTP://a.example/", ""),
         ("http://A.example:8080/", "A.example:8080"),
+        # Made-up user and password, only to show credentials stay in the domain.
         ("http://u:p@a.example/", "u:p@a.example"),
         ("http://a.example?q=/y", "a.example?q="),
         ("http://a.example/a b", "a.example"),
