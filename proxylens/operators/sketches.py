@@ -26,7 +26,9 @@ def heavy_hitters(df: DataFrame, key: str, counters: int = DEFAULT_COUNTERS) ->
     The partition summaries (at most ``counters`` rows each) are summed per
     key; an estimate is never above the true count and at most
     N / (counters + 1) below it, N being the number of rows, so keys whose
-    count exceeds that bound are always present.
+    count exceeds that bound are always present. The shuffle carries at most
+    ``counters`` rows per task however many distinct keys there are, where an
+    exact partial count would ship one row per key and task.
     """
 
     def summarize_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

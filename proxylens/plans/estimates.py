@@ -20,7 +20,8 @@ def approx_top_sites(
     """Estimated ten most visited rankable domains from one bounded-memory pass.
 
     Every estimate is within N / (counters + 1) of the true visits, N being the
-    number of counted lines.
+    number of counted lines; each task holds and ships at most ``counters``
+    domains, whatever the number of distinct domains in the log.
     """
     req = keyed_requests(T.proxy_lines(spark, tables), {})
     ranked = req.select(C.rankable_domain("domain").alias("domain")).filter(F.col("domain").isNotNull())
