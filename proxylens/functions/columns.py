@@ -153,15 +153,31 @@ def header_gateway(line: str | Column) -> Column:
 TWO_POW_53 = 9007199254740992.0
 
 
+def _exact_integral_digits(a: Column) -> Column:
+    """Decimal digits of a whole-number double 2^53 <= a < 10^38, exactly.
+
+    ``a`` is q * 2^k with q < 2^63 a whole number (dividing by a power of two
+    is exact), so q is exact as a long, 2^k is exact as a decimal built from
+    shifts, and their decimal product is ``a`` digit for digit.
+    """
+    k = F.greatest(F.floor(F.log2(a)) - 61, F.lit(0)).cast("int")
+    q = (a / F.pow(F.lit(2.0), k)).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    low = F.call_function("shiftleft", one, F.least(k, F.lit(62))).cast("decimal(20,0)")
+    high = F.call_function("shiftleft", one, F.greatest(k - 62, F.lit(0))).cast("decimal(20,0)")
+    exact = F.try_multiply(q.cast("decimal(20,0)"), F.try_multiply(low, high))
+    return exact.cast("decimal(38,0)").cast("string")
+
+
 def _shortest_integral_text(x: Column) -> Column:
-    """Java-style text of a whole-number double 2^53 <= |x| < 2^63 with the fewest digits.
+    """Java-style text of a whole-number double 2^53 <= |x| < 10^38 with the fewest digits.
 
-    Its exact digits come from a cast to a long (exact for whole numbers in
-    that range); for p = 1..17 significant digits the nearest p-digit decimal
-    is tried and the first that reads back as ``x`` is laid out as ``d.dddE<n>``.
+    For p = 1..17 significant digits the nearest p-digit decimal to the exact
+    value is tried; the first that reads back as ``x`` is laid out as
+    ``d.dddE<n>``.
     """
     a = F.abs(x)
-    digits = a.cast("bigint").cast("string")
+    digits = _exact_integral_digits(a)
     n = F.length(digits)
 
     def candidate(p: Column) -> Column:
@@ -183,11 +199,11 @@ def double_text(value: str | Column) -> Column:
 
     Plain between 10^-3 and 10^7 (``8.0``), otherwise ``d.dddE<n>``. Spark's
     cast gives exactly that below 2^53; above, the JVM can print more digits
-    than needed, so whole numbers up to 2^63 are rendered from their exact
+    than needed, so whole numbers up to 10^38 are rendered from their exact
     digits instead. Larger magnitudes keep the JVM's text.
     """
     v = col(value)
-    large = (F.abs(v) >= F.lit(TWO_POW_53)) & (F.abs(v) < F.lit(9.223372036854775e18))
+    large = (F.abs(v) >= F.lit(TWO_POW_53)) & (F.abs(v) < F.lit(1e38))
     return F.when(large, _shortest_integral_text(v)).otherwise(v.cast("string"))
 
 
