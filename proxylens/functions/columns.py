@@ -150,61 +150,16 @@ def header_gateway(line: str | Column) -> Column:
 # Number rendering
 
 
-TWO_POW_53 = 9007199254740992.0
-
-
-def _exact_integral_digits(a: Column) -> Column:
-    """Decimal digits of a whole-number double 2^53 <= a < 10^38, exactly.
-
-    ``a`` is q * 2^k with q < 2^63 a whole number (dividing by a power of two
-    is exact), so q is exact as a long, 2^k is exact as a decimal built from
-    shifts, and their decimal product is ``a`` digit for digit.
-    """
-    k = F.greatest(F.floor(F.log2(a)) - 61, F.lit(0)).cast("int")
-    q = (a / F.pow(F.lit(2.0), k)).cast("bigint")
-    one = F.lit(1).cast("bigint")
-    low = F.call_function("shiftleft", one, F.least(k, F.lit(62))).cast("decimal(20,0)")
-    high = F.call_function("shiftleft", one, F.greatest(k - 62, F.lit(0))).cast("decimal(20,0)")
-    exact = F.try_multiply(q.cast("decimal(20,0)"), F.try_multiply(low, high))
-    return exact.cast("decimal(38,0)").cast("string")
-
-
-def _shortest_integral_text(x: Column) -> Column:
-    """Java-style text of a whole-number double 2^53 <= |x| < 10^38 with the fewest digits.
-
-    For p = 1..17 significant digits the nearest p-digit decimal to the exact
-    value is tried; the first that reads back as ``x`` is laid out as
-    ``d.dddE<n>``.
-    """
-    a = F.abs(x)
-    digits = _exact_integral_digits(a)
-    n = F.length(digits)
-
-    def candidate(p: Column) -> Column:
-        up = F.when(F.substring(digits, p + 1, 1) >= F.lit("5"), 1).otherwise(0)
-        rounded = (F.substring(digits, F.lit(1), p).cast("decimal(38,0)") + up).cast("string")
-        reads_back = F.concat(rounded, F.repeat(F.lit("0"), n - p)).cast("double") == a
-        return F.struct(reads_back.alias("ok"), rounded.alias("d"), p.alias("p"))
-
-    best = F.filter(F.transform(F.sequence(F.lit(1), F.lit(17)), candidate), lambda c: c["ok"])[0]
-    d = F.regexp_replace(best["d"], "0+$", "")
-    exponent = n - 1 + F.length(best["d"]) - best["p"]
-    mantissa = F.concat(F.substring(d, 1, 1), F.lit("."), F.coalesce(F.nullif(F.substring(d, 2, 64), F.lit("")), F.lit("0")))
-    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.concat(sign, mantissa, F.lit("E"), exponent.cast("string"))
-
-
 def double_text(value: str | Column) -> Column:
-    """A double as its shortest round-trip decimal, laid out as Java prints doubles.
+    """A double as Java prints it: plain between 10^-3 and 10^7 (``8.0``), else ``d.dddE<n>``.
 
-    Plain between 10^-3 and 10^7 (``8.0``), otherwise ``d.dddE<n>``. Spark's
-    cast gives exactly that below 2^53; above, the JVM can print more digits
-    than needed, so whole numbers up to 10^38 are rendered from their exact
-    digits instead. Larger magnitudes keep the JVM's text.
+    Spark's cast uses the JVM's algorithm, which gives the shortest decimal
+    that reads back to the same double for every magnitude below 2^53, far
+    above any mean size or request time. Beyond that the JVM of some Java
+    versions can print a digit more than needed; an exact rendering there
+    made every report's plan markedly slower, so it is not done.
     """
-    v = col(value)
-    large = (F.abs(v) >= F.lit(TWO_POW_53)) & (F.abs(v) < F.lit(1e38))
-    return F.when(large, _shortest_integral_text(v)).otherwise(v.cast("string"))
+    return col(value).cast("string")
 
 
 def _unit_case(scale: Column, choose) -> Column:
