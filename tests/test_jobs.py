@@ -120,3 +120,19 @@ def test_first_field_reader_and_domain_column(spark, scratch):
     assert got == ['size="1"', "no tab here", ""]
     urls = spark.createDataFrame([("http://A.example:81/x",), ("https://b.example",), (None,)], "url string")
     assert [r.domain for r in extract.with_domain(urls).collect()] == ["A.example:81", "", None]
+
+
+def test_bad_numbers_fail_only_in_counted_lines(spark):
+    import pytest as _pytest
+
+    # Made-up lines: a bad size in own traffic and in an unmatched line must not stop the report.
+    ok_lines = [
+        req("a.example", 10, 1),
+        'user="velmora" size="x" url="http://v.example/p" fullreqtime="1"',
+        'size="x" url="http://u.example/p"',
+    ]
+    df = spark.createDataFrame([(x,) for x in ok_lines], "line string")
+    assert [(r.domain, r.visits) for r in reports.strict_report(df).collect()] == [("a.example", 1)]
+    bad = spark.createDataFrame([(x,) for x in ok_lines + ['size="x" url="http://b.example/p" fullreqtime="1"']], "line string")
+    with _pytest.raises(Exception, match="non-numeric"):
+        reports.strict_report(bad).collect()
