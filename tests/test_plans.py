@@ -36,3 +36,13 @@ def test_text_report_plan(spark, scratch):
     text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert text.count("Exchange hashpartitioning") == 1
     assert "TakeOrderedAndProject" in text and "Python" not in text
+
+
+def test_spread_only_when_a_scan_has_fewer_partitions_than_cores(spark):
+    from proxylens.sources import tables
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    assert tables.spread_for_parsing(few).rdd.getNumPartitions() == cores
+    many = spark.range(100).repartition(cores * 2)
+    assert tables.spread_for_parsing(many) is many
