@@ -81,17 +81,22 @@ def first_tab_field(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn(line_col, F.substring_index(F.col(line_col), "\t", 1))
 
 
-def extract_requests_lenient(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
+def extract_requests_lenient(
+    lines: DataFrame, line_col: str = "line", keep: list[str] | None = None, already_cut: bool = False
+) -> DataFrame:
     """Tolerant reading: one row per line with ``size_bytes``, ``domain`` and ``req_time``.
 
-    The line is cut at its first tab and matched in full. The domain is the
-    captured text between the scheme and the next ``/``, as it is. Bad numbers
-    become null and a line that does not match gives three nulls.
+    The line is cut at its first tab (unless ``already_cut``) and matched in
+    full. The domain is the captured text between the scheme and the next
+    ``/``, as it is. Bad numbers become null and a line that does not match
+    gives three nulls.
     """
     if keep is None:
         keep = [c for c in lines.columns if c != line_col]
-    cut = F.substring_index(F.col(line_col), "\t", 1)
-    staged = lines.select(*keep, cut.alias(line_col))
+    if already_cut:
+        staged = lines.select(*keep, F.col(line_col))
+    else:
+        staged = lines.select(*keep, F.substring_index(F.col(line_col), "\t", 1).alias(line_col))
     staged = staged.select(
         *keep, F.col(line_col), C.packed_request(line_col, P.LENIENT_REQUEST_FIRST_QUOTE, full_match=True).alias(_PACKED)
     )

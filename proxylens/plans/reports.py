@@ -50,7 +50,7 @@ def lenient_summary(lines: DataFrame, pattern: str = P.DEFAULT_EXCLUDE_PATTERN,
     """Tolerant per-domain summary: lines cut at the first tab, full-match exclusion."""
     cut = X.first_tab_field(lines.select(line_col), line_col)
     kept = filters.exclude_matching(cut, pattern, line_col)
-    return S.summarize_domains_lenient(X.extract_requests_lenient(kept, line_col, keep=[]))
+    return S.summarize_domains_lenient(X.extract_requests_lenient(kept, line_col, keep=[], already_cut=True))
 
 
 def lenient_report(
