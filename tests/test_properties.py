@@ -50,8 +50,6 @@ FRAGMENTS = st.lists(
 @settings(max_examples=150, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(FRAGMENTS, min_size=1, max_size=30))
 def test_first_quote_form_of_tolerant_pattern_is_equivalent(spark, parts):
-    from pyspark.sql import functions as F
-
     from proxylens.functions import columns as C
     from proxylens.functions import patterns as P
 

@@ -4,7 +4,6 @@ import os
 import re
 
 import duckdb
-from pyspark.sql import functions as F
 
 from oracle import duck
 from proxylens.functions import sql_text as Q
