@@ -57,3 +57,20 @@ def test_merging_in_parts_equals_merging_at_once(spark, scratch):
     store.upsert(batches.filter(batches.day == datetime.date(2024, 5, 2)), base=stored(spark))
     parts = as_dict(store.upsert(batches))
     assert parts == whole
+
+
+def test_uncommitted_version_is_ignored(spark, scratch):
+    import os
+
+    from proxylens.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t", "domain string, visits bigint")
+    table.commit(spark.createDataFrame([("a", 1)], "domain string, visits bigint"), spark.createDataFrame([("b1",)], "applied string"))
+    # A later write that stopped before its commit marker: a folder without _SUCCESS.
+    os.makedirs(f"{scratch}/t/v=0000000001.interrupted/kind=rows")
+    assert [n for n, _ in table.committed_versions()] == [0]
+    assert [tuple(r) for r in table.rows().collect()] == [("a", 1)]
+    assert [r.applied for r in table.applied().collect()] == ["b1"]
+    table.commit(spark.createDataFrame([("a", 2)], "domain string, visits bigint"), table.applied())
+    assert [n for n, _ in table.committed_versions()] == [0, 1]
+    assert [tuple(r) for r in table.rows().collect()] == [("a", 2)]
