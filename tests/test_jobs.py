@@ -136,3 +136,11 @@ def test_bad_numbers_fail_only_in_counted_lines(spark):
     bad = spark.createDataFrame([(x,) for x in ok_lines + ['size="x" url="http://b.example/p" fullreqtime="1"']], "line string")
     with _pytest.raises(Exception, match="non-numeric"):
         reports.strict_report(bad).collect()
+
+
+def test_lenient_job_refuses_existing_output(spark, scratch):
+    folder, out = os.path.join(scratch, "logs"), os.path.join(scratch, "csv")
+    write_logs(folder)
+    os.makedirs(out)
+    with pytest.raises(FileExistsError):
+        jobs.run_lenient_job(spark, folder, out, unit="K")

@@ -74,3 +74,12 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     table.commit(spark.createDataFrame([("a", 2)], "domain string, visits bigint"), table.applied())
     assert [n for n, _ in table.committed_versions()] == [0, 1]
     assert [tuple(r) for r in table.rows().collect()] == [("a", 2)]
+
+
+def test_initialize_refuses_a_store_with_versions(spark, scratch):
+    import pytest
+
+    store = totals.TotalsStore(spark, f"{scratch}/store")
+    store.initialize(stored(spark))
+    with pytest.raises(FileExistsError):
+        store.initialize(stored(spark))
