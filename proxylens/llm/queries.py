@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from proxylens.llm import decontaminate, exact_dedup, licence_scan, line_spread, main_text, mixing, ngram_join, toxicity, url_rules
+from proxylens.llm import (
+    decontaminate, exact_dedup, licence_scan, line_spread, main_text, mixing, ngram_join, pseudo_likelihood, toxicity, url_rules,
+)
 from proxylens.sources.tables import read_table
 
 #: Host, path and verdict of the URL rules in use.
@@ -66,3 +68,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among documents that share nine tenths of their three-word runs."""
     return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words_each=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a network trained on all of them."""
+    return pseudo_likelihood.score_texts(read_table(spark, folder, "documents"))
