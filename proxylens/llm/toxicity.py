@@ -117,11 +117,13 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
     """``documents`` with a column ``name``: the probability that the whole text is toxic; empty texts score too."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(x) for x in texts], dtype="float64")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = ToxicityModel(*shared.value)
+        for texts in batches:
+            yield pd.Series([own.score(x) for x in texts], dtype="float64")
 
     return documents.withColumn(name, score(F.col(text_col)))
 
