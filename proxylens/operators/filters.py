@@ -26,11 +26,10 @@ def exclude_matching(lines: DataFrame, pattern: str, line_col: str = "line") ->
     return lines.filter(F.col(line_col).isNotNull() & ~C.full_match(line_col, pattern))
 
 
-def dedupe_lines(lines: DataFrame, keys: tuple[str, ...] = ("log_file", "line_no")) -> DataFrame:
-    """One row per file line: re-delivered copies share file and line number.
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """One row per file line: re-delivered copies are equal in every column.
 
-    Copies are equal in every column, so the kept copy does not matter.
-    ``dropDuplicates`` aggregates partially before its shuffle, so a chunk
-    delivered many times is collapsed on the map side.
+    Comparing whole rows needs no sort, and each task drops its own copies
+    before the shuffle.
     """
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()

@@ -47,7 +47,9 @@ def top_sites_by_day(spark: SparkSession, tables: str, n: int = P.DEFAULT_TOP_N)
 
 def hourly_domain_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Strict summary per hour of header time and domain, the empty domain included."""
-    hour = F.date_trunc("hour", C.header_time("line")).cast("timestamp_ntz")
+    # Built from the header's own digits: truncating would go through the session's time zone.
+    start = C.header_time_from(F.concat(F.substring("line", 1, 13), F.lit(":00:00")))
+    hour = F.when(C.header_time("line").isNotNull(), start)
     return _strict_by(spark, tables, {"hour": hour}, drop_null_keys=True)
 
 
@@ -82,7 +84,7 @@ def late_arrivals(spark: SparkSession, tables: str, threshold_seconds: int = 360
     lag_micros = F.unix_micros("received_at") - F.unix_micros("event_time")
     late = timed.filter(F.col("event_time").isNotNull() & (lag_micros > threshold_seconds * 1_000_000))
     # Copies are equal in every column: de-duplicate the few late rows, not the whole table.
-    return filters.dedupe_lines(late).select(
+    return late.distinct().select(
         "log_file", "line_no", "event_time", "received_at", F.floor(lag_micros / 1_000_000).alias("lag_seconds")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,8 @@ def approx_distinct_domains_by_day(spark: SparkSession, tables: str) -> DataFram
 
 URL_PAIR = r'\surl="([^"]*)"'
 REDIRECT_PAIR = r'redirect_url="([^"]*)"'
+#: Rounds of redirect steps after which the pairs found so far are merged into one frame.
+MERGE_ROUNDS = 16
 
 
 def redirect_edges(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
@@ -79,20 +83,19 @@ def redirect_edges(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> Da
     return edges.filter((F.col("source") != "") & (F.col("target") != "")).distinct()
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``(source, target)`` pair joined by a path, with ``hops`` = fewest edges.
 
     Breadth-first expansion: each round joins the newest pairs with the edges
     on their end node and keeps pairs not reached before (anti join). Rounds
     stop when nothing new appears, after as many rounds as the longest
-    shortest path. Each round's result is checkpointed to the shared folder so
-    the lineage does not grow with the number of rounds.
+    shortest path. Each round writes only its own new pairs to the shared
+    folder; every ``MERGE_ROUNDS`` rounds the pairs so far become one frame.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("source").alias("mid"), F.col("target").alias("next")).checkpoint(eager=True)
-    reached = edges.select("source", "target", F.lit(1).alias("hops")).checkpoint(eager=True)
-    frontier = reached
-    for hop in range(2, max_rounds + 1):
+    reached = frontier = edges.select("source", "target", F.lit(1).alias("hops")).checkpoint(eager=True)
+    for hop in itertools.count(2):
         step = frontier.join(e, frontier["target"] == e["mid"]).select(
             frontier["source"], e["next"].alias("target")
         ).distinct()
@@ -100,8 +103,9 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         new = new.checkpoint(eager=True)
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint(eager=True)
-        frontier = new
+        reached, frontier = reached.unionByName(new), new
+        if hop % MERGE_ROUNDS == 0:
+            reached = reached.checkpoint(eager=True)
     return reached.select("source", "target", F.col("hops").cast("int"))
 
 
