@@ -31,7 +31,12 @@ def packed_request(line: str | Column, pattern: str, full_match: bool) -> Column
     the captures back even when the url holds quotes. A match always removes
     the key names, so a matched result never equals its line.
     """
-    anchored = "^(?:" + pattern + ")" + (r"\z" if full_match else "")
+    if full_match:
+        anchored = "^(?:" + pattern + r")\z"
+    else:
+        # A search tries the start of the text and then the text after each line
+        # terminator, which "." does not cross; what surrounds the match is dropped.
+        anchored = r"^(?:(?s:.*?)[\n\r\x{85}\x{2028}\x{2029}])??(?:" + pattern + r")(?s:.*)\z"
     c = col(line)
     # Every request pattern needs these three keys; checking for them first
     # spares the backtracking search on lines that cannot match.
@@ -101,10 +106,12 @@ def rankable_domain(domain: str | Column) -> Column:
     """The domain a save-and-reload round trip keeps, or null when it is lost.
 
     A domain survives when splitting it on runs of ``|`` gives exactly one
-    non-empty piece; that piece is the domain read back.
+    non-empty piece; that piece is the domain read back. Only domains that hold
+    a pipe are split.
     """
-    pieces = pipe_pieces(domain)
-    return F.when(F.size(pieces) == 1, pieces[0])
+    d = col(domain)
+    pieces = pipe_pieces(d)
+    return F.when(d.contains("|"), F.when(F.size(pieces) == 1, pieces[0])).otherwise(F.nullif(d, F.lit("")))
 
 
 def field_value(line: str | Column, key: str) -> Column:

@@ -198,3 +198,11 @@ def test_full_match_agrees_with_the_regex(spark, pattern):
     fast = [r[0] for r in df.select(C.full_match("line", pattern)).collect()]
     regex = [r[0] for r in df.select(F.col("line").rlike("^(?:" + pattern + r")\z")).collect()]
     assert fast == regex
+
+
+@pytest.mark.parametrize("mark", ["\u0085", "\u2028", "\u2029"])
+def test_strict_request_beside_line_separators(spark, mark):
+    request = 'size="7" url="http://a.example/x" fullreqtime="3"'
+    lines = [f"head{mark}more {request}", f"{request} tail{mark}rest", f'size="7"{mark} url="http://a.example/x" fullreqtime="3"', f"{request}{mark}{request.replace('a.ex', 'b.ex')}"]
+    got = X.extract_domain_requests(lines_df(spark, lines), keep=["line"]).collect()
+    assert sorted((lines.index(r["line"]), r["domain"]) for r in got) == [(0, "a.example"), (1, "a.example"), (3, "a.example")]
