@@ -1,6 +1,7 @@
 """The physical plans stay the ones the design relies on."""
 
 
+from proxylens.functions import columns as C
 from proxylens.plans import reports
 
 
@@ -38,11 +39,9 @@ def test_text_report_plan(spark, scratch):
     assert "TakeOrderedAndProject" in text and "Python" not in text
 
 
-def test_spread_only_when_a_scan_has_fewer_partitions_than_cores(spark):
-    from proxylens.sources import tables
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    assert tables.spread_for_parsing(few).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores * 2)
-    assert tables.spread_for_parsing(many) is many
+def test_only_domains_with_a_pipe_are_split(spark):
+    df = spark.createDataFrame([("a.example",), ("",), (None,), ("|b.example",), ("c|d",), ("|",)], "domain string")
+    got = [r[0] for r in df.select(C.rankable_domain("domain")).collect()]
+    assert got == ["a.example", None, None, "b.example", None, None]
+    text = df.select(C.rankable_domain("domain"))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("Contains") < text.index("split")
