@@ -153,15 +153,16 @@ def forecast_next_day(daily: DataFrame, totals: DataFrame) -> DataFrame:
     """Next-day visits per domain from a least-squares trend over its daily visits.
 
     The fit is closed-form from per-domain sums (one aggregation, no group is
-    gathered). Days without a summary count as zero visits between a
-    domain's first and last day. With a single day the forecast is that
-    day's visits; the stored totals give the long-run daily mean, which is
+    gathered). All domains are forecast for the same day, the one after the
+    last summarised day; from a domain's first day on, days without a summary
+    count as zero visits. With a single day the forecast is that day's visits; the stored totals give the long-run daily mean, which is
     blended in when the history is short. Forecasts are never negative.
     """
     d = daily.withColumn("x", F.datediff("day", F.lit("1970-01-01")).cast("double"))
+    last_day = d.agg(F.max("x")).first()[0]
     stats = d.groupBy("domain").agg(
         F.min("x").alias("x0"),
-        F.max("x").alias("x1"),
+        F.lit(last_day).cast("double").alias("x1"),
         F.sum("visits").cast("double").alias("sy"),
         F.sum(F.col("x") * F.col("visits")).alias("sxy"),
     )

@@ -20,7 +20,7 @@ def test_forecast_follows_a_linear_trend(spark):
     daily = spark.createDataFrame([("a", d, 10 + 5 * i) for i, d in enumerate(days)] + [("b", days[0], 4)], "domain string, day date, visits long")
     totals = spark.createDataFrame([], "domain string, avg_bytes double, avg_req_time double, visits long, first_seen date, last_seen date")
     got = {r.domain: (r.forecast_day, round(r.forecast_visits, 6), r.history_days) for r in models.forecast_next_day(daily, totals).collect()}
-    assert got == {"a": (datetime.date(2024, 1, 8), 45.0, 7), "b": (datetime.date(2024, 1, 2), 4.0, 1)}
+    assert got == {"a": (datetime.date(2024, 1, 8), 45.0, 7), "b": (datetime.date(2024, 1, 8), 0.0, 7)}
 
 
 def test_forecast_fills_missing_days_with_zero(spark):
