@@ -159,8 +159,8 @@ def stream_domain_totals(
         _apply_batch(table, line_sums(batch, token), batch_id)
         if report_folder is not None:
             out = f"{report_folder.rstrip('/')}/batch={batch_id:010d}"
-            if not path_exists(spark, out):
-                reports.report_from_summary(means(table.rows()), unit, n).write.parquet(out)
+            if not path_exists(spark, f"{out}/_SUCCESS"):  # a batch stopped while writing is written again
+                reports.report_from_summary(means(table.rows()), unit, n).write.mode("append").parquet(out)
 
     writer = (
         read_line_stream(spark, landing, files_per_batch, file_format)
@@ -179,7 +179,7 @@ def latest_report(spark: SparkSession, report_folder: str) -> DataFrame:
     """The report written after the latest batch by ``stream_domain_totals``."""
     reports_df = spark.read.schema(REPORT_SCHEMA + ", batch INT").parquet(report_folder)
     last = reports_df.agg(F.max("batch").alias("batch"))
-    return reports_df.join(last, "batch").select(*reports.REPORT_COLUMNS)
+    return reports_df.join(last, "batch").select(*reports.REPORT_COLUMNS).distinct().orderBy("rank")
 
 
 def stream_line_quarantine(
@@ -253,8 +253,8 @@ def stream_summary_rollup(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         out = f"{quarantine.rstrip('/')}/batch={batch_id:010d}"
-        if not path_exists(spark, out):
-            ST.summary_rejects(batch).write.parquet(out)
+        if not path_exists(spark, f"{out}/_SUCCESS"):  # a batch stopped while writing is written again
+            ST.summary_rejects(batch).write.mode("append").parquet(out)
         _apply_batch(table, summary_sums(ST.parse_summary_lines(batch, keep=[])), batch_id)
 
     writer = (
