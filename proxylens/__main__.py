@@ -1,7 +1,7 @@
 """Command line: run the report jobs with ``spark-submit`` or ``python -m proxylens``.
 
-    python -m proxylens top-sites INPUT OUTPUT [--unit K] [--token velmora] [--top 10]
-    python -m proxylens lenient   INPUT OUTPUT --unit K [--pattern '.*velmora.*'] [--top 10]
+    python -m proxylens top-sites INPUT OUTPUT --token TOKEN [--unit K] [--top 10] [--shards 10]
+    python -m proxylens lenient   INPUT OUTPUT --pattern '.*TOKEN.*' [--unit K] [--top 10]
     python -m proxylens report    RANKING_FOLDER [--unit G] [--top 10]
 
 ``top-sites`` saves every domain summary to OUTPUT/summary and the whole
@@ -35,13 +35,14 @@ def main(argv: list[str] | None = None) -> int:
     top.add_argument("input")
     top.add_argument("output")
     top.add_argument("--unit", default="")
-    top.add_argument("--token", default=P.DEFAULT_EXCLUDE_TOKEN)
+    top.add_argument("--token", required=True, help="lines that hold it are left out")
+    top.add_argument("--shards", type=int, default=P.DEFAULT_SHARDS)
     top.add_argument("--top", type=int, default=P.DEFAULT_TOP_N)
     lenient = sub.add_parser("lenient", help="tolerant report job, saved as comma-separated text")
     lenient.add_argument("input")
     lenient.add_argument("output")
     lenient.add_argument("--unit", default=None)
-    lenient.add_argument("--pattern", default=P.DEFAULT_EXCLUDE_PATTERN)
+    lenient.add_argument("--pattern", required=True, help="lines it matches in full are left out")
     lenient.add_argument("--top", type=int, default=P.DEFAULT_TOP_N)
     report = sub.add_parser("report", help="top rows of a saved ranking folder")
     report.add_argument("folder")
@@ -51,9 +52,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"proxylens {args.command}").getOrCreate()
     if args.command == "top-sites":
-        _print_report(jobs.run_top_sites_job(spark, args.input, args.output, args.unit, args.token, args.top))
+        _print_report(jobs.run_top_sites_job(spark, args.input, args.output, args.token, args.unit, args.top, args.shards))
     elif args.command == "lenient":
-        jobs.run_lenient_job(spark, args.input, args.output, args.unit, args.pattern, args.top).collect()
+        jobs.run_lenient_job(spark, args.input, args.output, args.pattern, args.unit, args.top).collect()
     else:
         _print_report(jobs.report_from_ranking_folder(spark, args.folder, args.unit, args.top))
     return 0

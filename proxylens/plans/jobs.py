@@ -17,7 +17,7 @@ from proxylens.plans import reports
 from proxylens.sources import summary_text as ST
 from proxylens.sources import tables as T
 from proxylens.sources import text_logs
-from proxylens.workspace import fresh_path, path_exists
+from proxylens.workspace import checkpoint_root, fresh_path, path_exists
 
 SUMMARY = ["domain", "avg_bytes", "avg_req_time", "visits"]
 
@@ -60,22 +60,26 @@ def run_top_sites_job(
     spark: SparkSession,
     input_path: str,
     output_path: str,
+    token: str,
     unit: str | None = "",
-    token: str = P.DEFAULT_EXCLUDE_TOKEN,
     n: int = P.DEFAULT_TOP_N,
+    shards: int = P.DEFAULT_SHARDS,
 ) -> DataFrame:
     """The strict report job over raw log text files.
 
     Reads plain or compressed files below ``input_path`` (names starting with
     ``_`` or ``.`` skipped), saves every domain summary to
     ``output_path/summary`` and the whole unscaled ranking to
-    ``output_path/ranking``, and returns the top-``n`` report in ``unit``. The
-    log is scanned once; the report starts from the saved summary.
+    ``output_path/ranking`` in ``shards`` ordered files, and returns the
+    top-``n`` report in ``unit``, without lines that hold ``token``. The log is
+    scanned once; the report starts from the saved summary. Missing settings
+    and an existing output fail before the scan.
     """
+    checkpoint_root(spark)
     refuse_existing(spark, output_path)
     lines = text_logs.read_log(spark, input_path)
     summary = save_summary(reports.strict_summary(lines, token), f"{output_path}/summary")
-    save_ranking(R.keep_rankable(summary), f"{output_path}/ranking")
+    save_ranking(R.keep_rankable(summary), f"{output_path}/ranking", shards)
     return reports.report_from_summary(summary, unit, n)
 
 
@@ -83,17 +87,19 @@ def run_lenient_job(
     spark: SparkSession,
     input_path: str,
     output_path: str,
+    pattern: str,
     unit: str | None,
-    pattern: str = P.DEFAULT_EXCLUDE_PATTERN,
     n: int = P.DEFAULT_TOP_N,
 ) -> DataFrame:
     """The tolerant report job: reads lines as tab-separated text, saves the report as CSV text.
 
-    Returns the report rows read back from the saved lines' source plan.
+    Lines that ``pattern`` matches in full are left out. The report is computed
+    once, kept in the shared checkpoint folder, saved and returned.
     """
+    checkpoint_root(spark)
     refuse_existing(spark, output_path)
     lines = text_logs.read_log(spark, input_path)
-    report = reports.lenient_report(lines, pattern, unit, n)
+    report = reports.lenient_report(lines, pattern, unit, n).checkpoint()
     ST.write_report_csv(report, output_path)
     return report
 

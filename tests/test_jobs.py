@@ -52,7 +52,7 @@ def test_read_log_files(spark, scratch):
 def test_top_sites_job_round_trip(spark, scratch):
     folder, out = os.path.join(scratch, "logs"), os.path.join(scratch, "out")
     write_logs(folder)
-    report = jobs.run_top_sites_job(spark, folder, out, unit="K").collect()
+    report = jobs.run_top_sites_job(spark, folder, out, "velmora", unit="K").collect()
     assert [(r.rank, r.domain, r.visits, r.avg_size) for r in report] == [
         (1, "a.example", 5, "0.09765625Kb"),
         (2, "B.example", 3, "0.29296875Kb"),
@@ -69,13 +69,13 @@ def test_top_sites_job_round_trip(spark, scratch):
     again = jobs.report_from_ranking_folder(spark, f"{out}/ranking", "K").collect()
     assert again == report
     with pytest.raises(FileExistsError):
-        jobs.run_top_sites_job(spark, folder, out)
+        jobs.run_top_sites_job(spark, folder, out, "velmora")
 
 
 def test_lenient_job_writes_csv(spark, scratch):
     folder, out = os.path.join(scratch, "logs"), os.path.join(scratch, "csv")
     write_logs(folder)
-    jobs.run_lenient_job(spark, folder, out, unit="K").collect()
+    jobs.run_lenient_job(spark, folder, out, ".*velmora.*", unit="K").collect()
     text = sorted(r.value for r in spark.read.text(out).collect())
     assert "c|d.example,9,9.765625E-4KB,1.0" in text
     assert ",0,," in text
@@ -102,7 +102,7 @@ def test_command_line_top_sites(spark, scratch, capsys):
 
     folder, out = os.path.join(scratch, "logs"), os.path.join(scratch, "out")
     write_logs(folder)
-    assert main(["top-sites", folder, out, "--unit", "K"]) == 0
+    assert main(["top-sites", folder, out, "--unit", "K", "--token", "velmora"]) == 0
     printed = capsys.readouterr().out.splitlines()
     assert printed == ["a.example, 0.09765625Kb, 10.0, 5", "B.example, 0.29296875Kb, 30.0, 3", "b.example, 0.1953125Kb, 20.0, 3"]
     assert main(["report", f"{out}/ranking", "--unit", "K"]) == 0
@@ -143,4 +143,4 @@ def test_lenient_job_refuses_existing_output(spark, scratch):
     write_logs(folder)
     os.makedirs(out)
     with pytest.raises(FileExistsError):
-        jobs.run_lenient_job(spark, folder, out, unit="K")
+        jobs.run_lenient_job(spark, folder, out, ".*velmora.*", unit="K")
