@@ -183,10 +183,14 @@ def _around_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, per
     near = look_up(members, centres, "centre", "size", F.col("id"), "inner", members.count())
     near = near.join(sets.withColumnRenamed("shingles", "ours"), "id").select("centre", "id", "theirs", "ours")
     near = saved(near.mapInPandas(compare, "centre long, id long, n long, far boolean, apart binary, prefix array<long>"), "apart")
-    parts = near.select("centre", "id", "n", "far", F.explode("prefix").alias("shingle"))
-    a, b = (parts.select("centre", "shingle", F.col("id").alias(x), F.col("far").alias(f"far_{x}"), F.col("n").alias(f"n{x}")) for x in "ab")
-    similar = (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")) & (~F.col("far_b") | (F.col("a") < F.col("b")))
-    pairs = a.filter("far_a").join(b, ["centre", "shingle"]).filter(similar & (F.col("a") != F.col("b")))
+    parts = near.select("centre", "id", "n", "far", (F.octet_length("apart") / 5).cast("long").alias("d"), F.posexplode("prefix").alias("at", "shingle"))
+    parts = parts.withColumn("left", F.col("d") - F.col("at"))
+    a, b = (parts.select("centre", "shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "far", "d", "left"))) for x in "ab")
+    # Linked pairs share half of what their differences exceed the slack by; at the first shared one, so much must be left.
+    beyond = F.col("d_a") + F.col("d_b") - F.floor((100 - percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    similar = (2 * F.least("left_a", "left_b") >= beyond) & (~F.col("far_b") | (F.col("id_a") < F.col("id_b")))
+    pairs = a.filter("far_a").join(b, ["centre", "shingle"]).filter(similar & (F.col("id_a") != F.col("id_b")))
+    pairs = pairs.select("centre", *(F.col(f"{c}_{x}").alias(f"{y}{x}") for c, y in (("id", ""), ("n", "n")) for x in "ab"))
     pairs = pairs.select("centre", "a", "b", "na", "nb").distinct()
     sides = [near.select("centre", F.col("id").alias(x), F.col("apart").alias(f"x{x}")) for x in "ab"]
     pairs = pairs.join(sides[0], ["centre", "a"]).join(sides[1], ["centre", "b"])
