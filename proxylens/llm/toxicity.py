@@ -11,6 +11,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from proxylens.llm.shared import saved
+
 #: Confirmed toxic texts and unlabelled texts that the classifier is fitted on, at most.
 TOXIC_TEXTS, UNLABELLED_TEXTS = 4_000, 16_000
 #: Slots for hashed features.
@@ -54,47 +56,51 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_non_negative(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 300, rate: float = 0.1, sparse: float = 2e-4) -> ToxicityModel:
+def fit_non_negative(slots: np.ndarray, places: list[np.ndarray], toxic: np.ndarray, prior: float, rounds: int = 300, rate: float = 0.1, sparse: float = 2e-4) -> ToxicityModel:
     """Minimises the non-negative risk prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic)), logistic loss.
 
-    ``prior`` is the share of toxic texts in unlabelled text. Where the bracket falls below zero, its gradient is
-    turned round, which keeps the classifier from learning the unlabelled texts by heart. Soft thresholding sets
-    weights without evidence to zero, so long texts do not gather noise.
+    ``slots`` carry evidence, ``places`` says for each text which of them it has, and ``toxic`` whether the text is
+    confirmed. ``prior`` is the share of toxic texts in unlabelled text. Where the bracket falls below zero, its
+    gradient is turned round, which keeps the classifier from learning the unlabelled texts by heart. Soft
+    thresholding sets weights without evidence to zero, so long texts do not gather noise.
     """
-    counts = np.bincount(np.concatenate([*toxic, np.zeros(0, np.int32)]), minlength=SLOTS)
-    usual = np.bincount(np.concatenate([*unlabelled, np.zeros(0, np.int32)]), minlength=SLOTS) / max(len(unlabelled), 1)
-    used = np.flatnonzero((counts >= LEAST_TEXTS) & (counts >= LEAST_LIFT * usual * len(toxic)))
     base = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
-    if not len(used) or not unlabelled:
+    if not len(slots) or toxic.all():
         return ToxicityModel({}, float(base))
-    place = np.full(SLOTS, -1)
-    place[used] = np.arange(len(used))
-    kept = [p[p >= 0] for p in (place[x] for x in [*toxic, *unlabelled])]
-    rows, columns = np.repeat(np.arange(len(kept)), [len(x) for x in kept]), np.concatenate(kept)
-    positive = np.arange(len(kept)) < len(toxic)
-    share = np.where(positive, prior / len(toxic), 1 / len(unlabelled))
-    weights, bias, speed, speed_b = np.zeros(len(used)), base, np.full(len(used), 1e-8), 1e-8
+    rows, columns = np.repeat(np.arange(len(places)), [len(x) for x in places]), np.concatenate(places)
+    share = np.where(toxic, prior / toxic.sum(), 1 / (~toxic).sum())
+    weights, bias, speed, speed_b = np.zeros(len(slots)), base, np.full(len(slots), 1e-8), 1e-8
     for _ in range(rounds):
-        z = bias + np.bincount(rows, weights[columns], len(kept))
+        z = bias + np.bincount(rows, weights[columns], len(places))
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        negative_risk = np.where(positive, -share, share) @ np.logaddexp(0, z)
-        pull = np.where(positive, -share, share) * p  # of the bracket
-        slope = np.where(positive, share * (p - 1), 0) + pull if negative_risk >= 0 else -pull
-        grad, grad_b = np.bincount(columns, slope[rows], len(used)), slope.sum()
+        negative_risk = np.where(toxic, -share, share) @ np.logaddexp(0, z)
+        pull = np.where(toxic, -share, share) * p  # of the bracket
+        slope = np.where(toxic, share * (p - 1), 0) + pull if negative_risk >= 0 else -pull
+        grad, grad_b = np.bincount(columns, slope[rows], len(slots)), slope.sum()
         speed, speed_b = speed + grad**2, speed_b + grad_b**2
         step = rate / np.sqrt(speed)
         weights = weights - step * grad
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step * sparse, 0)
         bias -= rate * grad_b / np.sqrt(speed_b)
     found = np.flatnonzero(weights)
-    return ToxicityModel(dict(zip(used[found].tolist(), weights[found].tolist())), float(bias))
+    return ToxicityModel(dict(zip(slots[found].tolist(), weights[found].tolist())), float(bias))
+
+
+def evident_slots(sample: DataFrame) -> np.ndarray:
+    """Slots of ``sample`` (toxic, slots) that are much more common in toxic texts than in the others, in order."""
+    toxic, others = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
+    counts = sample.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    lifted = F.col("t") * float(others) >= LEAST_LIFT * toxic * (F.col("n") - F.col("t"))
+    found = counts.filter((F.col("t") >= LEAST_TEXTS) & lifted).select("slot").toPandas()  # fewer than SLOTS
+    return np.sort(found["slot"].to_numpy(np.int64))
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Fits the classifier on ``labels`` (the id, ``toxic``) whose value is 1, and on other texts as unlabelled.
 
     At most ``TOXIC_TEXTS`` and ``UNLABELLED_TEXTS`` texts, chosen by a hash of their ids, are taken. The share of
-    toxic texts is that among all labelled rows. Rows with a null id or label are left out.
+    toxic texts is that among all labelled rows. Rows with a null id or label are left out. Only the slots that carry
+    evidence reach the driver.
     """
     known = labels.filter("toxic is not null").select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["_id"])
     total, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -107,12 +113,20 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_i
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "slots": [text_features(x).tobytes() for x in batch["text"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "slots": [text_features(x) for x in batch["text"]]})
+
+    sample = saved(chosen.select("text", "toxic").mapInPandas(features, "toxic int, slots array<int>"), "toxicity-sample")
+    slots = evident_slots(sample)
+    shared = sample.sparkSession.sparkContext.broadcast(slots)
+
+    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(shared.value, x, assume_unique=True)).astype(np.int32).tobytes() for x in batch["slots"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "places": places})
 
-    rows = chosen.select("text", "toxic").mapInPandas(features, "toxic int, slots binary").toPandas()
-    slots = [np.frombuffer(x, np.int32) for x in rows["slots"]]
-    toxic = [x for x, y in zip(slots, rows["toxic"]) if y]
-    return fit_non_negative(toxic, [x for x, y in zip(slots, rows["toxic"]) if not y], n_toxic / max(total, 1))
+    rows = sample.mapInPandas(evidence, "toxic int, places binary").toPandas()
+    places = [np.frombuffer(x, np.int32) for x in rows["places"]]
+    return fit_non_negative(slots, places, rows["toxic"].to_numpy(bool), n_toxic / max(total, 1))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
