@@ -3,9 +3,10 @@
 Every version is one Spark write holding the table rows and the ledger rows
 (keys of the inputs already applied: batch folders, stream batch ids) as two
 partitions, ``kind=rows`` and ``kind=ledger``. The write's commit marker makes
-a version visible, so rows and ledger always change together. Readers take the
-highest committed version; an interrupted write leaves an uncommitted folder
-that nobody reads.
+a version visible, so rows and ledger always change together. A version is
+either whole or an addition to the versions before it. Readers take the latest
+whole version and the additions after it; an interrupted write leaves an
+uncommitted folder that nobody reads.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Stands in the folder names of versions that add to earlier ones.
+ADDITION = ".add."
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
@@ -46,22 +50,32 @@ class VersionedTable:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
+    def current_folders(self) -> list[str]:
+        """Folders of the latest whole version and of the additions after it."""
+        folders = [folder for _, folder in self.committed_versions()]
+        whole = [i for i, folder in enumerate(folders) if ADDITION not in folder.rsplit("/", 1)[-1]]
+        return folders[whole[-1] if whole else 0 :]
+
     def _read(self, kind: str) -> DataFrame:
-        cur = self.current_version()
-        if cur is None:
+        folders = self.current_folders()
+        if not folders:
             return self.spark.createDataFrame([], self.stored)
-        return self.spark.read.schema(self.stored).parquet(cur[1]).filter(F.col("kind") == kind)
+        read = self.spark.read.schema(self.stored).option("basePath", self.root).parquet(*folders)
+        return read.filter(F.col("kind") == kind)
 
     def rows(self) -> DataFrame:
         """The current table rows."""
         return self._read("rows").select(*self.schema.fieldNames())
 
     def applied(self) -> DataFrame:
-        """The ``applied`` keys recorded in the current version."""
+        """The ``applied`` keys recorded in the current version and its additions."""
         return self._read("ledger").select("applied")
 
-    def commit(self, rows: DataFrame, applied: DataFrame) -> int:
-        """Writes a new version from ``rows`` and the full ``applied`` ledger; returns its number."""
+    def commit(self, rows: DataFrame, applied: DataFrame, add: bool = False) -> int:
+        """Writes a new version from ``rows`` and the ``applied`` ledger; returns its number.
+
+        With ``add`` both are added to what the table holds; otherwise they replace it.
+        """
         cur = self.current_version()
         number = 0 if cur is None else cur[0] + 1
         names = self.schema.fieldNames()
@@ -71,6 +85,6 @@ class VersionedTable:
             F.col("applied").cast("string"),
             F.lit("ledger").alias("kind"),
         )
-        path = f"{self.root}/v={number:010d}.{uuid.uuid4().hex}"
+        path = f"{self.root}/v={number:010d}{ADDITION if add else '.'}{uuid.uuid4().hex}"
         table.unionByName(ledger).write.mode("errorifexists").partitionBy("kind").parquet(path)
         return number

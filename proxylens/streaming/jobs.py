@@ -26,6 +26,8 @@ from proxylens.workspace import path_exists
 
 LINES_SCHEMA = "log_file STRING, line_no BIGINT, received_at TIMESTAMP, line STRING"
 RUNNING_SCHEMA = "domain STRING, sum_bytes DOUBLE, sum_req_time DOUBLE, visits BIGINT"
+#: Batches that a store keeps apart before it merges them into one row per domain.
+MERGE_AFTER = 50
 REPORT_SCHEMA = "rank INT, domain STRING, avg_size STRING, avg_req_time DOUBLE, visits BIGINT"
 
 
@@ -94,14 +96,13 @@ def summary_sums(summaries: DataFrame) -> DataFrame:
     )
 
 
-def add_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Stored per-domain sums plus a batch's sums.
+def total_sums(sums: DataFrame) -> DataFrame:
+    """One row per domain from the sums of several batches.
 
     Sums are additive, so the running table gives the same means however the
     stream is cut into batches, and with whole-number inputs they are exact.
-    The union is aggregated per domain with a partial step on every task.
     """
-    return stored.unionByName(new).groupBy("domain").agg(
+    return sums.groupBy("domain").agg(
         F.sum("sum_bytes").alias("sum_bytes"),
         F.sum("sum_req_time").alias("sum_req_time"),
         F.sum("visits").cast("bigint").alias("visits"),
@@ -118,16 +119,25 @@ def means(sums: DataFrame) -> DataFrame:
     )
 
 
-def _already_applied(table: VersionedTable, batch_id: int) -> bool:
-    return not table.applied().filter(F.col("applied") == str(batch_id)).isEmpty()
-
-
 def _apply_batch(table: VersionedTable, batch_sums: DataFrame, batch_id: int) -> bool:
-    """Adds one batch's sums into ``table`` unless the batch id is in its ledger."""
-    if _already_applied(table, batch_id):
+    """Adds one batch's sums to ``table`` unless they are there already.
+
+    The ledger names the stream and its batches. A store that another stream
+    has filled is refused: batch numbers of two streams do not compare. A batch
+    writes only its own domains; every ``MERGE_AFTER`` batches all are merged.
+    """
+    spark = batch_sums.sparkSession
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    applied = [row["applied"].rpartition("/") for row in table.applied().collect()]  # at most MERGE_AFTER rows
+    if any(owner != stream for owner, _, _ in applied):
+        raise ValueError(f"{table.root} belongs to another stream; use its checkpoint or a new store")
+    if any(int(number) >= batch_id for _, _, number in applied):
         return False
-    ledger = table.applied().unionByName(batch_sums.sparkSession.createDataFrame([(str(batch_id),)], "applied STRING"))
-    table.commit(add_sums(table.rows(), batch_sums), ledger)
+    ledger = spark.createDataFrame([(f"{stream}/{batch_id}",)], "applied STRING")
+    if len(applied) < MERGE_AFTER:
+        table.commit(batch_sums, ledger, add=True)
+    else:
+        table.commit(total_sums(table.rows().unionByName(batch_sums)), ledger)
     return True
 
 
@@ -147,7 +157,8 @@ def stream_domain_totals(
     """Keeps the strict per-domain summary in ``store`` current as lines arrive.
 
     Each micro-batch is summarised on its own (partial aggregation, one row
-    per domain) and merged into the stored rows with visit weights. With
+    per domain) and its sums are added to the stored ones. A store belongs to
+    the stream of its ``checkpoint``; any other is refused. With
     ``report_folder`` the updated top-``n`` report is also written after every
     batch, into ``report_folder/batch=<id>``. Without ``every`` it processes
     the files present at start and returns; with ``every`` (such as
@@ -160,7 +171,7 @@ def stream_domain_totals(
         if report_folder is not None:
             out = f"{report_folder.rstrip('/')}/batch={batch_id:010d}"
             if not path_exists(spark, f"{out}/_SUCCESS"):  # a batch stopped while writing is written again
-                reports.report_from_summary(means(table.rows()), unit, n).write.mode("append").parquet(out)
+                reports.report_from_summary(means(total_sums(table.rows())), unit, n).write.mode("append").parquet(out)
 
     writer = (
         read_line_stream(spark, landing, files_per_batch, file_format)
@@ -172,7 +183,7 @@ def stream_domain_totals(
 
 def domain_totals_table(spark: SparkSession, store: str) -> DataFrame:
     """The current per-domain summary kept by ``stream_domain_totals``."""
-    return means(VersionedTable(spark, store, RUNNING_SCHEMA).rows())
+    return means(total_sums(VersionedTable(spark, store, RUNNING_SCHEMA).rows()))
 
 
 def latest_report(spark: SparkSession, report_folder: str) -> DataFrame:
@@ -267,5 +278,5 @@ def stream_summary_rollup(
 
 def rollup_table(spark: SparkSession, store: str) -> DataFrame:
     """The running totals kept by ``stream_summary_rollup``."""
-    return means(VersionedTable(spark, store, RUNNING_SCHEMA).rows())
+    return means(total_sums(VersionedTable(spark, store, RUNNING_SCHEMA).rows()))
 

@@ -3,9 +3,12 @@
 import datetime
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from proxylens.operators import quality
 from proxylens.plans import reports
+from proxylens.sources.versioned import VersionedTable
 from proxylens.streaming import jobs as stream
 
 
@@ -50,13 +53,38 @@ def test_domain_totals_survive_restart(spark, scratch):
     # Nothing new: a rerun changes nothing.
     stream.stream_domain_totals(spark, landing, store, ckpt, files_per_batch=1, report_folder=rep)
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
-    # Replaying the same batch ids from a lost checkpoint is skipped by the ledger.
-    stream.stream_domain_totals(spark, landing, store, os.path.join(scratch, "ckpt2"), files_per_batch=1)
+    # A stop after the store's commit but before the stream's own: the batch is replayed and changes nothing.
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    stream.stream_domain_totals(spark, landing, store, ckpt, files_per_batch=1, report_folder=rep)
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
     latest = [tuple(r) for r in stream.latest_report(spark, rep).collect()]
     assert latest == [tuple(r) for r in reports.strict_report(all_lines(spark, 2), unit="K").collect()]
 
 
+def test_store_refuses_another_stream(spark, scratch):
+    landing, other, store = (os.path.join(scratch, n) for n in ("in", "other", "store"))
+    land(spark, landing, 0)
+    land(spark, other, 1)
+    stream.stream_domain_totals(spark, landing, store, os.path.join(scratch, "ckpt"))
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        stream.stream_domain_totals(spark, other, store, os.path.join(scratch, "ckpt2"))
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 0)))
+
+
+def test_batches_write_their_own_domains_until_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "MERGE_AFTER", 2)
+    landing, store, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "ckpt"))
+    table, stored = VersionedTable(spark, store, stream.RUNNING_SCHEMA), []
+    for wave in range(3):
+        land(spark, landing, wave)
+        stream.stream_domain_totals(spark, landing, store, ckpt)
+        stored.append((len(table.current_folders()), table.rows().count()))
+        assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, wave)))
+    own = [reports.strict_summary(spark.createDataFrame([(x,) for x in w], "line string")).count() for w in WAVES]
+    assert stored == [(1, own[0]), (2, own[0] + own[1]), (1, reports.strict_summary(all_lines(spark, 2)).count())]
+
+
 def test_quarantine_is_exactly_once(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("in", "q", "ckpt"))
     frames = [land(spark, landing, 0)]
