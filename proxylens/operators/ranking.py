@@ -168,17 +168,20 @@ def group_by_visits(summary: DataFrame) -> DataFrame:
     common count), so instead of a window over each group this uses the global
     position, which spreads a big group over many range partitions: the
     position of a group's first row is subtracted from each row's position.
-    The per-group table has one row per distinct visit count, which is at most
-    the square root of twice the total visits.
+    A group's start and size meet its rows shard by shard, so no task gets more
+    of a group than its shards hold.
     """
-    positioned = with_global_position(summary, ranking_order(), "__pos")
-    starts = positioned.groupBy("visits").agg(
-        F.min("__pos").alias("__start"), F.count(F.lit(1)).alias("group_size")
+    shards = max(int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    positioned = positions_from_shards(checkpointed_shards(summary, ranking_order(), shards))
+    pieces = positioned.groupBy("shard", "visits").agg(F.min("position").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    group = Window.partitionBy("visits")  # one row per shard
+    starts = pieces.select(
+        "shard", "visits", F.min("__first").over(group).alias("__start"), F.sum("__rows").over(group).alias("group_size")
     )
-    joined = positioned.join(starts, "visits")
+    joined = positioned.join(starts, ["shard", "visits"])
     return joined.select(
         "domain",
         "visits",
-        (F.col("__pos") - F.col("__start") + 1).alias("tie_position"),
+        (F.col("position") - F.col("__start") + 1).alias("tie_position"),
         F.col("group_size").cast("bigint"),
     )

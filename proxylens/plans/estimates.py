@@ -118,36 +118,43 @@ def redirect_closure(spark: SparkSession, tables: str) -> DataFrame:
 # Outliers
 
 
-def slow_request_outliers(
-    spark: SparkSession, tables: str, min_requests: int = 30, threshold: float = 3.0
-) -> DataFrame:
-    """Requests whose log request time lies more than ``threshold`` deviations above their domain's mean.
+#: A domain is busy from one request in this many on, so there are no more busy domains than that.
+BUSY_PART = 1000
+
+
+def slow_outliers(requests: DataFrame, min_requests: int = 30, threshold: float = 3.0) -> DataFrame:
+    """Rows of ``requests`` whose log request time lies more than ``threshold`` deviations above their domain's mean.
 
-    The parsed requests are checkpointed once. Per-domain statistics are one
-    aggregate (partial on every task); they meet the requests in a join on the
-    domain, which adaptive execution turns into a broadcast when the
-    statistics are small and splits when a domain is hot.
+    The requests are checkpointed once. Per-domain statistics are one aggregate
+    (partial on every task). Those of busy domains, at most ``BUSY_PART`` rows,
+    are broadcast, so their requests stay where they are; only the other
+    requests are shuffled to their domain's statistics.
     """
-    req = keyed_requests(
-        T.proxy_lines(spark, tables).select("log_file", "line_no", "line"),
-        {"log_file": F.col("log_file"), "line_no": F.col("line_no")},
-    )
-    # Two passes need the requests (statistics, then scoring): the small
-    # request tuples are checkpointed so the log is parsed once.
-    checkpoint_root(spark)
-    req = req.filter(F.col("req_time") > 0).select("log_file", "line_no", "domain", "req_time", F.ln("req_time").alias("lt"))
+    checkpoint_root(requests.sparkSession)
+    req = requests.filter(F.col("req_time") > 0).select("log_file", "line_no", "domain", "req_time", F.ln("req_time").alias("lt"))
     req = req.checkpoint(eager=True)
     stats = req.groupBy("domain").agg(
         F.count(F.lit(1)).alias("n"), F.avg("lt").alias("m"), F.stddev_pop("lt").alias("s")
-    ).filter((F.col("n") >= min_requests) & (F.col("s") > 0))
+    ).checkpoint(eager=True)
+    is_busy = F.col("n") >= max(req.count() / BUSY_PART, 1)
+    busy = F.broadcast(stats.filter(is_busy))
+    others = req.join(busy.select("domain"), "domain", "left_anti").join(stats.filter(~is_busy), "domain")
     z = (F.col("lt") - F.col("m")) / F.col("s")
     return (
-        req.join(stats, "domain")
+        req.join(busy, "domain")
+        .unionByName(others)
+        .filter((F.col("n") >= min_requests) & (F.col("s") > 0))
         .select("log_file", "line_no", "domain", "req_time", z.alias("z"))
         .filter(F.col("z") > threshold)
     )
 
 
+def slow_request_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests of the log that took far longer than their domain's usually do."""
+    keys = {"log_file": F.col("log_file"), "line_no": F.col("line_no")}
+    return slow_outliers(keyed_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"), keys))
+
+
 # Reference SQL (DuckDB).
 
 _KEPT = "NOT contains(line, 'velmora')"
