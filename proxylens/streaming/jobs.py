@@ -146,7 +146,7 @@ def stream_domain_totals(
     landing: str,
     store: str,
     checkpoint: str,
-    token: str = P.DEFAULT_EXCLUDE_TOKEN,
+    token: str,
     files_per_batch: int | None = None,
     report_folder: str | None = None,
     unit: str | None = "K",
@@ -198,7 +198,7 @@ def stream_line_quarantine(
     landing: str,
     quarantine: str,
     checkpoint: str,
-    token: str = P.DEFAULT_EXCLUDE_TOKEN,
+    token: str,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -217,7 +217,7 @@ def stream_hourly_windows(
     landing: str,
     output: str,
     checkpoint: str,
-    token: str = P.DEFAULT_EXCLUDE_TOKEN,
+    token: str,
     lateness: str = "2 hours",
     files_per_batch: int | None = None,
     every: str | None = None,

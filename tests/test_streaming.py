@@ -44,19 +44,19 @@ def test_domain_totals_survive_restart(spark, scratch):
     landing, store, ckpt, rep = (os.path.join(scratch, n) for n in ("in", "store", "ckpt", "reports"))
     land(spark, landing, 0)
     land(spark, landing, 1)
-    stream.stream_domain_totals(spark, landing, store, ckpt, files_per_batch=1, report_folder=rep)
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
     assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 1)))
     land(spark, landing, 2)
-    stream.stream_domain_totals(spark, landing, store, ckpt, files_per_batch=1, report_folder=rep)
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
     expected = as_dict(reports.strict_summary(all_lines(spark, 2)))
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
     # Nothing new: a rerun changes nothing.
-    stream.stream_domain_totals(spark, landing, store, ckpt, files_per_batch=1, report_folder=rep)
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
     # A stop after the store's commit but before the stream's own: the batch is replayed and changes nothing.
     for name in ("2", ".2.crc"):
         os.remove(os.path.join(ckpt, "commits", name))
-    stream.stream_domain_totals(spark, landing, store, ckpt, files_per_batch=1, report_folder=rep)
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
     latest = [tuple(r) for r in stream.latest_report(spark, rep).collect()]
     assert latest == [tuple(r) for r in reports.strict_report(all_lines(spark, 2), unit="K").collect()]
@@ -66,9 +66,9 @@ def test_store_refuses_another_stream(spark, scratch):
     landing, other, store = (os.path.join(scratch, n) for n in ("in", "other", "store"))
     land(spark, landing, 0)
     land(spark, other, 1)
-    stream.stream_domain_totals(spark, landing, store, os.path.join(scratch, "ckpt"))
+    stream.stream_domain_totals(spark, landing, store, os.path.join(scratch, "ckpt"), "velmora")
     with pytest.raises(StreamingQueryException, match="belongs to another stream"):
-        stream.stream_domain_totals(spark, other, store, os.path.join(scratch, "ckpt2"))
+        stream.stream_domain_totals(spark, other, store, os.path.join(scratch, "ckpt2"), "velmora")
     assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 0)))
 
 
@@ -78,7 +78,7 @@ def test_batches_write_their_own_domains_until_merged(spark, scratch, monkeypatc
     table, stored = VersionedTable(spark, store, stream.RUNNING_SCHEMA), []
     for wave in range(3):
         land(spark, landing, wave)
-        stream.stream_domain_totals(spark, landing, store, ckpt)
+        stream.stream_domain_totals(spark, landing, store, ckpt, "velmora")
         stored.append((len(table.current_folders()), table.rows().count()))
         assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, wave)))
     own = [reports.strict_summary(spark.createDataFrame([(x,) for x in w], "line string")).count() for w in WAVES]
@@ -88,11 +88,11 @@ def test_batches_write_their_own_domains_until_merged(spark, scratch, monkeypatc
 def test_quarantine_is_exactly_once(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("in", "q", "ckpt"))
     frames = [land(spark, landing, 0)]
-    stream.stream_line_quarantine(spark, landing, out, ckpt)
+    stream.stream_line_quarantine(spark, landing, out, ckpt, "velmora")
     frames.append(land(spark, landing, 1))
     frames.append(land(spark, landing, 2))
-    stream.stream_line_quarantine(spark, landing, out, ckpt)
-    stream.stream_line_quarantine(spark, landing, out, ckpt)
+    stream.stream_line_quarantine(spark, landing, out, ckpt, "velmora")
+    stream.stream_line_quarantine(spark, landing, out, ckpt, "velmora")
     got = sorted((r.log_file, r.line_no, r.reason) for r in spark.read.parquet(out).collect())
     batch = frames[0].unionByName(frames[1]).unionByName(frames[2])
     want = sorted(tuple(r) for r in quality.rejected_lines(batch, keep=["log_file", "line_no"]).collect())
@@ -111,7 +111,7 @@ def test_hourly_windows_drop_late_lines(spark, scratch):
             "log_file string, line_no bigint, received_at timestamp, line string",
         )
         df.coalesce(1).write.parquet(os.path.join(landing, name))
-    stream.stream_hourly_windows(spark, landing, out, ckpt, lateness="2 hours", files_per_batch=1)
+    stream.stream_hourly_windows(spark, landing, out, ckpt, "velmora", lateness="2 hours", files_per_batch=1)
     got = sorted((str(r.hour), r.domain, r.visits, r.avg_bytes) for r in spark.read.parquet(out).collect())
     # The hour-0 line of the last wave arrives after the watermark passed the end of hour 0: dropped.
     assert ("2024-01-01 00:00:00", "a.example", 2, 15.0) in got
@@ -143,14 +143,14 @@ def test_domain_totals_from_raw_text_files(spark, scratch):
     for w, rows in enumerate(WAVES):
         with open(os.path.join(landing, f"access-{w}.log"), "w") as f:
             f.write("\n".join(rows) + "\n")
-    stream.stream_domain_totals(spark, landing, store, ckpt, file_format="text", files_per_batch=1)
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", file_format="text", files_per_batch=1)
     assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 2)))
 
 
 def test_continuous_trigger_keeps_totals_current(spark, scratch):
     landing, store, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "ckpt"))
     land(spark, landing, 0)
-    query = stream.stream_domain_totals(spark, landing, store, ckpt, every="1 second")
+    query = stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", every="1 second")
     try:
         query.processAllAvailable()
         land(spark, landing, 1)
