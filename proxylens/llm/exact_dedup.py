@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from proxylens.llm.shared import look_up, saved
 
@@ -55,6 +55,11 @@ def merged_counts(filters: DataFrame, bits: int, least: int) -> DataFrame:
     return filters.groupBy("quotient").applyInPandas(merge, "print long, n long")
 
 
+def bare_text(text: Column) -> Column:
+    """``text`` without ASCII white space; null is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
+
+
 def exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: which document of its group of equal texts stays.
 
@@ -64,8 +69,8 @@ def exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     digest of all their bytes, so no text is shuffled. Rows repeated with the same id each count in the group and
     are marked alike. Returns ``doc_id, keep_id, group_size, kept, text_sha256``; an empty table gives none.
     """
-    bare = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+", "")
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.length(text_col), F.lit(0)).alias("chars"), bare.alias("bare"))
+    chars = F.coalesce(F.length(text_col), F.lit(0))
+    texts = documents.select(F.col(id_col).alias("doc_id"), chars.alias("chars"), bare_text(F.col(text_col)).alias("bare"))
     facts = saved(texts.select("doc_id", "chars", F.unhex(F.sha2("bare", 256)).alias("digest"), F.xxhash64("bare").alias("print")), "digests")
     total = facts.count()
     bits = max(4, int(np.ceil(np.log2(max(total, 1) / BLOCK_ROWS))))
@@ -88,14 +93,18 @@ def exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 def drop_exact_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``documents`` with one row of each group of equal texts (see ``exact_copies``), all columns unchanged.
 
-    Of rows repeated with the same id and text, one stays.
+    Of rows repeated with the same id and text, one stays. Where rows with the same id have different texts, each
+    text is judged on its own.
     """
     judged = saved(exact_copies(documents, id_col, text_col), "judged")
-    gone = judged.filter(~F.col("kept")).select(F.col("doc_id").alias("_gone_id")).distinct()
-    twice = judged.filter("kept and group_size > 1").groupBy("doc_id").count().filter("count > 1")
-    twice = saved(twice.select(F.col("doc_id").alias("_twice_id")), "repeated-ids")
+    ids = saved(judged.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("stays")).filter("rows > 1 or not stays"), "unclear-ids")
+    gone = ids.filter("rows = 1").select(F.col("doc_id").alias("_gone_id"))
+    twice = ids.filter("rows > 1").select(F.col("doc_id").alias("_twice_id"))
     left = documents.join(gone, documents[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
     if twice.isEmpty():
         return left
     same_id = left[id_col].eqNullSafe(twice["_twice_id"])
-    return left.join(twice, same_id, "left_anti").union(left.join(twice, same_id, "left_semi").dropDuplicates([id_col]))
+    again = left.join(twice, same_id, "left_semi").withColumn("_text_digest", F.sha2(bare_text(F.col(text_col)), 256))
+    stays = judged.filter("kept").join(twice, judged["doc_id"].eqNullSafe(twice["_twice_id"]), "left_semi").select(F.col("doc_id").alias("_kept_id"), "text_sha256")
+    again = again.join(stays, again[id_col].eqNullSafe(stays["_kept_id"]) & (again["_text_digest"] == stays["text_sha256"]), "left_semi")
+    return left.join(twice, same_id, "left_anti").union(again.dropDuplicates([id_col, "_text_digest"]).drop("_text_digest"))

@@ -42,6 +42,12 @@ def test_one_exact_copy_stays(spark):
     assert exact_dedup.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_loses_only_the_copy(spark):
+    rows = [(1, "a b", "s", "k"), (2, "ab", "s", "k"), (2, "other", "s", "k"), (None, "ab", "s", "k"), (None, "alone", "s", "k")]
+    left = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, DOCS))
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == {(1, "a b"), (2, "other"), (None, "alone")}
+
+
 def brute_components(texts, size, percent):
     sets = {}
     for i, text in texts.items():
