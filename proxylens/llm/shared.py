@@ -48,25 +48,27 @@ def _smallest_neighbours(links: DataFrame, name: str) -> tuple[DataFrame, int]:
     return look_up(both, least, "a", "n", F.col("b"), "inner", both.count())
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id of ``links`` (a, b) either has one link to a smaller id or is linked to by larger ones only."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.filter(F.col("up") + F.col("down") > 1).isEmpty()
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``id, group``: for every id in ``links`` (a, b: long), the smallest id reachable from it.
 
-    Alternates two steps until nothing changes: link all larger neighbours of an id to its smallest neighbour, then
-    all smaller ones. Chains shrink by half at each pass, and hubs are spread over tasks.
+    Alternates two steps until every group is a star around its smallest id: link all larger neighbours of an id to
+    its smallest neighbour, then all smaller ones. Chains shrink by half at each pass, and hubs are spread over tasks.
     """
     checkpoint_root(links.sparkSession)
     links = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         large = _smallest_neighbours(links, "large").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = saved(large.filter("a <> b").distinct(), "large")
         least = saved(large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")), "small")
         small = look_up(large, least, "a", "n", F.col("b"), "inner", large.count())
         small = small.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
         links = saved(small.filter("a <> b").distinct(), "links")
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            break
-        state = now
     ids = links.select(F.col("a").alias("id"), F.col("b").alias("group"))
     return ids.union(links.select(F.col("b").alias("id"), F.col("b").alias("group")).distinct())
