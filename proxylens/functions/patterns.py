@@ -47,8 +47,8 @@ KEY_VALUE = r'\s([A-Za-z0-9_-]+)="([^"]*)"'
 SIZE_UNITS = {"K": (1024.0, "Kb"), "M": (1024.0**2, "Mb"), "G": (1024.0**3, "Gb")}
 BYTES_SUFFIX = "b"
 
-# Token that marks the organisation's own traffic in the bundled examples; every
-# job takes the token as a parameter.
+# Token that marks the organisation's own traffic in the stored tables. Only the reports
+# over those tables fall back on it; whatever takes lines or log files asks for the token.
 DEFAULT_EXCLUDE_TOKEN = "velmora"
 DEFAULT_EXCLUDE_PATTERN = ".*velmora.*"
 DEFAULT_TOP_N = 10

@@ -12,7 +12,7 @@ from proxylens.functions import patterns as P
 OUTCOMES = ["excluded", "unmatched", "empty_domain", "unrankable_domain", "ranked"]
 
 
-def classify_lines(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, line_col: str = "line") -> DataFrame:
+def classify_lines(lines: DataFrame, token: str, line_col: str = "line") -> DataFrame:
     """Adds ``outcome`` and the strict ``domain`` (null unless the line parsed) to every line.
 
     The request pattern runs once, in a projection below a one-row generator,
@@ -39,14 +39,14 @@ def classify_lines(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, line_
     return staged.select(*keep, F.inline(F.array(row)))
 
 
-def rejected_lines(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, keep: list[str] | None = None) -> DataFrame:
+def rejected_lines(lines: DataFrame, token: str, keep: list[str] | None = None) -> DataFrame:
     """Lines the strict report does not count, with the first reason that drops them."""
     keep = keep if keep is not None else [c for c in lines.columns if c != "line"]
     classified = classify_lines(lines, token)
     return classified.filter(F.col("outcome") != "ranked").select(*keep, F.col("outcome").alias("reason"))
 
 
-def outcome_counts(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
+def outcome_counts(lines: DataFrame, token: str) -> DataFrame:
     """Line count per outcome, all five outcomes present.
 
     One global aggregation with a conditional count per outcome (partial on
@@ -58,7 +58,7 @@ def outcome_counts(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> Da
     return counts.selectExpr(f"stack({len(OUTCOMES)}, {pairs}) AS (outcome, lines)")
 
 
-def outcome_counts_by(lines: DataFrame, keys: dict, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
+def outcome_counts_by(lines: DataFrame, keys: dict, token: str) -> DataFrame:
     """Line count per key and outcome (only the outcomes that occur).
 
     ``keys`` maps output names to columns computed from each line. One

@@ -15,9 +15,7 @@ from proxylens.operators import summarize as S
 from proxylens.sources import tables as T
 
 
-def keyed_requests(
-    lines: DataFrame, keys: dict[str, Column], token: str | None = P.DEFAULT_EXCLUDE_TOKEN, keep_token: bool = False
-) -> DataFrame:
+def keyed_requests(lines: DataFrame, keys: dict[str, Column], token: str | None, keep_token: bool = False) -> DataFrame:
     """Strict requests of ``lines`` with extra key columns computed from each row.
 
     Lines holding ``token`` are dropped (or, with ``keep_token``, only those
@@ -32,7 +30,7 @@ def keyed_requests(
 
 
 def _strict_by(spark: SparkSession, tables: str, keys: dict[str, Column], drop_null_keys: bool = False) -> DataFrame:
-    req = keyed_requests(T.proxy_lines(spark, tables), keys)
+    req = keyed_requests(T.proxy_lines(spark, tables), keys, P.DEFAULT_EXCLUDE_TOKEN)
     if drop_null_keys:
         for k in keys:
             req = req.filter(F.col(k).isNotNull())
@@ -89,9 +87,7 @@ def late_arrivals(spark: SparkSession, tables: str, threshold_seconds: int = 360
     )
 
 
-def profile_visits(
-    lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, pattern: str = P.DEFAULT_EXCLUDE_PATTERN
-) -> DataFrame:
+def profile_visits(lines: DataFrame, token: str, pattern: str) -> DataFrame:
     """Strict and tolerant visits per domain from one scan: ``domain, strict_visits, lenient_visits``.
 
     Both request patterns run once per line in one projection; a generator
@@ -127,7 +123,7 @@ def profile_visits(
 
 def profile_disagreements(spark: SparkSession, tables: str) -> DataFrame:
     """Domains where the strict and tolerant profiles count different visits on the same log."""
-    counts = profile_visits(T.proxy_lines(spark, tables).select("line"))
+    counts = profile_visits(T.proxy_lines(spark, tables).select("line"), P.DEFAULT_EXCLUDE_TOKEN, P.DEFAULT_EXCLUDE_PATTERN)
     return counts.filter(F.col("strict_visits") != F.col("lenient_visits"))
 
 

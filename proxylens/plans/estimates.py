@@ -25,7 +25,7 @@ def approx_top_sites(
     number of counted lines; each task holds and ships at most ``counters``
     domains, whatever the number of distinct domains in the log.
     """
-    req = keyed_requests(T.proxy_lines(spark, tables), {})
+    req = keyed_requests(T.proxy_lines(spark, tables), {}, P.DEFAULT_EXCLUDE_TOKEN)
     ranked = req.select(C.rankable_domain("domain").alias("domain")).filter(F.col("domain").isNotNull())
     est = sketches.heavy_hitters(ranked, "domain", counters).withColumnRenamed("est_count", "est_visits")
     top = est.orderBy(F.col("est_visits").desc(), F.col("domain").asc()).limit(n)
@@ -35,7 +35,7 @@ def approx_top_sites(
 
 def approx_distinct_clients(spark: SparkSession, tables: str) -> DataFrame:
     """Exact visits and estimated distinct client addresses per domain."""
-    req = keyed_requests(T.proxy_lines(spark, tables), {"client": C.field_value("line", "srcip")})
+    req = keyed_requests(T.proxy_lines(spark, tables), {"client": C.field_value("line", "srcip")}, P.DEFAULT_EXCLUDE_TOKEN)
     req = req.filter(F.col("client").isNotNull())
     return req.groupBy("domain").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -45,7 +45,7 @@ def approx_distinct_clients(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_req_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Exact visits and approximate median and 95th-percentile request time per domain."""
-    req = keyed_requests(T.proxy_lines(spark, tables), {})
+    req = keyed_requests(T.proxy_lines(spark, tables), {}, P.DEFAULT_EXCLUDE_TOKEN)
     agg = req.groupBy("domain").agg(
         F.count(F.lit(1)).alias("visits"), sketches.quantiles("req_time", [0.5, 0.95]).alias("q")
     )
@@ -54,7 +54,7 @@ def approx_req_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_domains_by_day(spark: SparkSession, tables: str) -> DataFrame:
     """Exact visits and estimated distinct domains per day of header time."""
-    req = keyed_requests(T.proxy_lines(spark, tables), {"day": F.to_date(C.header_time("line"))})
+    req = keyed_requests(T.proxy_lines(spark, tables), {"day": F.to_date(C.header_time("line"))}, P.DEFAULT_EXCLUDE_TOKEN)
     req = req.filter(F.col("day").isNotNull())
     return req.groupBy("day").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -71,7 +71,7 @@ REDIRECT_PAIR = r'redirect_url="([^"]*)"'
 MERGE_ROUNDS = 16
 
 
-def redirect_edges(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
+def redirect_edges(lines: DataFrame, token: str) -> DataFrame:
     """Distinct ``source -> target`` domain edges from lines that carry a url and a redirect url."""
     kept = filters.exclude_containing(lines.select("line"), token)
     line = F.col("line")
@@ -111,7 +111,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
 def redirect_closure(spark: SparkSession, tables: str) -> DataFrame:
     """Every domain each domain eventually redirects its visitors to, with the fewest hops."""
-    return transitive_closure(redirect_edges(T.proxy_lines(spark, tables)))
+    return transitive_closure(redirect_edges(T.proxy_lines(spark, tables), P.DEFAULT_EXCLUDE_TOKEN))
 
 
 # ---------------------------------------------------------------------------
@@ -152,7 +152,7 @@ def slow_outliers(requests: DataFrame, min_requests: int = 30, threshold: float
 def slow_request_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Requests of the log that took far longer than their domain's usually do."""
     keys = {"log_file": F.col("log_file"), "line_no": F.col("line_no")}
-    return slow_outliers(keyed_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"), keys))
+    return slow_outliers(keyed_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"), keys, P.DEFAULT_EXCLUDE_TOKEN))
 
 
 # Reference SQL (DuckDB).

@@ -145,7 +145,7 @@ def report_from_ranking_job(spark: SparkSession, tables: str, unit: str = "K", n
 
 def render_report_csv(spark: SparkSession, tables: str, unit: str = "K") -> DataFrame:
     """The tolerant top-ten report written as comma-separated lines into a new folder."""
-    report = reports.lenient_report(T.proxy_lines(spark, tables), unit=unit)
+    report = reports.lenient_report(T.proxy_lines(spark, tables), P.DEFAULT_EXCLUDE_PATTERN, unit=unit)
     path = fresh_path(spark, "report-csv")
     ST.write_report_csv(report, path)
     return spark.read.text(path).withColumnRenamed("value", "line")

@@ -61,7 +61,7 @@ def domain_clusters(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
 PATH_OF_URL = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(/[^?#]*)?"
 
 
-def labelled_requests(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN) -> DataFrame:
+def labelled_requests(lines: DataFrame, token: str) -> DataFrame:
     """Strict requests with ``text`` (domain and path words) and ``category`` (first logged id)."""
     kept = filters.exclude_containing(lines, token)
     staged = kept.select(
@@ -130,7 +130,7 @@ def category_classifier(spark: SparkSession, tables: str) -> DataFrame:
     checkpoint_root(spark)
     # Each fold is read twice (training, scoring): the small labelled rows are
     # checkpointed so the log is parsed once.
-    rows = labelled_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line")).checkpoint(eager=True)
+    rows = labelled_requests(T.proxy_lines(spark, tables).select("log_file", "line_no", "line"), P.DEFAULT_EXCLUDE_TOKEN).checkpoint(eager=True)
     return cross_fitted_categories(rows)
 
 

@@ -27,7 +27,7 @@ LENIENT_REPORT_COLUMNS = ["domain", "visits", "avg_size", "avg_req_time"]
 # Building blocks over a DataFrame of lines
 
 
-def strict_summary(lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, line_col: str = "line") -> DataFrame:
+def strict_summary(lines: DataFrame, token: str, line_col: str = "line") -> DataFrame:
     """Per-domain summary of the lines without ``token``, the empty domain included."""
     kept = filters.exclude_containing(lines.select(line_col), token, line_col)
     return S.summarize_domains(X.extract_domain_requests(kept, line_col, keep=[]))
@@ -40,13 +40,13 @@ def report_from_summary(summary: DataFrame, unit: str | None = "", n: int = P.DE
 
 
 def strict_report(
-    lines: DataFrame, token: str = P.DEFAULT_EXCLUDE_TOKEN, unit: str | None = "", n: int = P.DEFAULT_TOP_N
+    lines: DataFrame, token: str, unit: str | None = "", n: int = P.DEFAULT_TOP_N
 ) -> DataFrame:
     """Raw lines to the strict top-``n`` report: ``rank, domain, avg_size, avg_req_time, visits``."""
     return report_from_summary(strict_summary(lines, token), unit, n)
 
 
-def lenient_summary(lines: DataFrame, pattern: str = P.DEFAULT_EXCLUDE_PATTERN, line_col: str = "line") -> DataFrame:
+def lenient_summary(lines: DataFrame, pattern: str, line_col: str = "line") -> DataFrame:
     """Tolerant per-domain summary: lines cut at the first tab, full-match exclusion."""
     cut = X.first_tab_field(lines.select(line_col), line_col)
     kept = filters.exclude_matching(cut, pattern, line_col)
@@ -54,7 +54,7 @@ def lenient_summary(lines: DataFrame, pattern: str = P.DEFAULT_EXCLUDE_PATTERN,
 
 
 def lenient_report(
-    lines: DataFrame, pattern: str = P.DEFAULT_EXCLUDE_PATTERN, unit: str | None = "", n: int = P.DEFAULT_TOP_N
+    lines: DataFrame, pattern: str, unit: str | None = "", n: int = P.DEFAULT_TOP_N
 ) -> DataFrame:
     """Raw lines to the tolerant report: ``domain, visits, avg_size, avg_req_time``."""
     top = R.top_domains_lenient(lenient_summary(lines, pattern), n)
@@ -83,7 +83,7 @@ LIMIT :n
 
 
 def lenient_report_sql(
-    spark: SparkSession, view: str, pattern: str = P.DEFAULT_EXCLUDE_PATTERN, unit: str | None = "", n: int = P.DEFAULT_TOP_N
+    spark: SparkSession, view: str, pattern: str, unit: str | None = "", n: int = P.DEFAULT_TOP_N
 ) -> DataFrame:
     """The tolerant report as one parameterised SQL statement over a view of lines.
 

@@ -147,7 +147,7 @@ def test_null_and_odd_lines_are_classified(spark):
 
     rows = [None, "", "velmora", 'size="1" url="http://a|b.example/x" fullreqtime="1"', 'size="1" url="ftp://x/" fullreqtime="1"', 'size="1" url="http://ok.example/" fullreqtime="1"']
     df = spark.createDataFrame([(i, x) for i, x in enumerate(rows)], "id int, line string")
-    got = {r.id: r.outcome for r in quality.classify_lines(df).collect()}
+    got = {r.id: r.outcome for r in quality.classify_lines(df, "velmora").collect()}
     assert got == {0: "unmatched", 1: "unmatched", 2: "excluded", 3: "unrankable_domain", 4: "empty_domain", 5: "ranked"}
 
 

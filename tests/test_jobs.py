@@ -84,16 +84,16 @@ def test_lenient_job_writes_csv(spark, scratch):
 
 def test_strict_and_lenient_agree_on_clean_lines(spark):
     clean = spark.createDataFrame([(req(d, s, t),) for d, s, t in [("a.example", 1, 2), ("a.example", 3, 4), ("b.example", 5, 6)]], "line string")
-    strict = {r.domain: (r.avg_bytes, r.avg_req_time, r.visits) for r in reports.strict_summary(clean).collect()}
-    lenient = {r.domain: (r.avg_bytes, r.avg_req_time, r.visits) for r in reports.lenient_summary(clean).collect()}
+    strict = {r.domain: (r.avg_bytes, r.avg_req_time, r.visits) for r in reports.strict_summary(clean, "velmora").collect()}
+    lenient = {r.domain: (r.avg_bytes, r.avg_req_time, r.visits) for r in reports.lenient_summary(clean, ".*velmora.*").collect()}
     assert strict == lenient
 
 
 def test_lenient_report_as_sql(spark):
     lines = spark.createDataFrame([(x,) for x in LINES], "line string")
     lines.createOrReplaceTempView("test_lines")
-    via_sql = [tuple(r) for r in reports.lenient_report_sql(spark, "test_lines", unit="K").collect()]
-    via_api = [tuple(r) for r in reports.lenient_report(lines, unit="K").collect()]
+    via_sql = [tuple(r) for r in reports.lenient_report_sql(spark, "test_lines", ".*velmora.*", unit="K").collect()]
+    via_api = [tuple(r) for r in reports.lenient_report(lines, ".*velmora.*", unit="K").collect()]
     assert via_sql == via_api
 
 
@@ -132,10 +132,10 @@ def test_bad_numbers_fail_only_in_counted_lines(spark):
         'size="x" url="http://u.example/p"',
     ]
     df = spark.createDataFrame([(x,) for x in ok_lines], "line string")
-    assert [(r.domain, r.visits) for r in reports.strict_report(df).collect()] == [("a.example", 1)]
+    assert [(r.domain, r.visits) for r in reports.strict_report(df, "velmora").collect()] == [("a.example", 1)]
     bad = spark.createDataFrame([(x,) for x in ok_lines + ['size="x" url="http://b.example/p" fullreqtime="1"']], "line string")
     with _pytest.raises(Exception, match="non-numeric"):
-        reports.strict_report(bad).collect()
+        reports.strict_report(bad, "velmora").collect()
 
 
 def test_lenient_job_refuses_existing_output(spark, scratch):

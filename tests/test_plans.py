@@ -32,7 +32,7 @@ def test_text_report_plan(spark, scratch):
     for i in range(12):
         with open(os.path.join(folder, f"access-{i}.log"), "w") as f:
             f.write(f'h size="{i}" url="http://d{i % 3}.example/x" fullreqtime="{i}"\n' * 50)
-    df = reports.strict_report(text_logs.read_log(spark, folder), unit="K")
+    df = reports.strict_report(text_logs.read_log(spark, folder), "velmora", unit="K")
     assert [r.visits for r in df.collect()] == [200, 200, 200]
     text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert text.count("Exchange hashpartitioning") == 1

@@ -18,10 +18,10 @@ def line(d, size, time):
 @given(ROWS)
 def test_merging_any_split_equals_whole(spark, rows):
     df = spark.createDataFrame([(line(d, s, t), part) for d, s, t, part in rows], "line string, part int")
-    whole = {r.domain: r for r in reports.strict_summary(df.select("line")).collect()}
+    whole = {r.domain: r for r in reports.strict_summary(df.select("line"), "velmora").collect()}
     parts = None
     for p in range(4):
-        piece = reports.strict_summary(df.filter(df.part == p).select("line"))
+        piece = reports.strict_summary(df.filter(df.part == p).select("line"), "velmora")
         parts = piece if parts is None else parts.unionByName(piece)
     merged = {r.domain: r for r in S.merge_summaries(parts).collect()}
     assert whole.keys() == merged.keys()
@@ -36,8 +36,8 @@ def test_merging_any_split_equals_whole(spark, rows):
 @given(ROWS, st.integers(1, 9))
 def test_partition_count_changes_nothing(spark, rows, parts):
     df = spark.createDataFrame([(line(d, s, t),) for d, s, t, _ in rows], "line string")
-    one = reports.strict_report(df.coalesce(1), unit="K").collect()
-    many = reports.strict_report(df.repartition(parts), unit="K").collect()
+    one = reports.strict_report(df.coalesce(1), "velmora", unit="K").collect()
+    many = reports.strict_report(df.repartition(parts), "velmora", unit="K").collect()
     assert one == many
 
 

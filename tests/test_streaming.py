@@ -45,10 +45,10 @@ def test_domain_totals_survive_restart(spark, scratch):
     land(spark, landing, 0)
     land(spark, landing, 1)
     stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
-    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 1)))
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 1), "velmora"))
     land(spark, landing, 2)
     stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
-    expected = as_dict(reports.strict_summary(all_lines(spark, 2)))
+    expected = as_dict(reports.strict_summary(all_lines(spark, 2), "velmora"))
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
     # Nothing new: a rerun changes nothing.
     stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
@@ -59,7 +59,7 @@ def test_domain_totals_survive_restart(spark, scratch):
     stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", files_per_batch=1, report_folder=rep)
     assert as_dict(stream.domain_totals_table(spark, store)) == expected
     latest = [tuple(r) for r in stream.latest_report(spark, rep).collect()]
-    assert latest == [tuple(r) for r in reports.strict_report(all_lines(spark, 2), unit="K").collect()]
+    assert latest == [tuple(r) for r in reports.strict_report(all_lines(spark, 2), "velmora", unit="K").collect()]
 
 
 def test_store_refuses_another_stream(spark, scratch):
@@ -69,7 +69,7 @@ def test_store_refuses_another_stream(spark, scratch):
     stream.stream_domain_totals(spark, landing, store, os.path.join(scratch, "ckpt"), "velmora")
     with pytest.raises(StreamingQueryException, match="belongs to another stream"):
         stream.stream_domain_totals(spark, other, store, os.path.join(scratch, "ckpt2"), "velmora")
-    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 0)))
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 0), "velmora"))
 
 
 def test_batches_write_their_own_domains_until_merged(spark, scratch, monkeypatch):
@@ -80,9 +80,9 @@ def test_batches_write_their_own_domains_until_merged(spark, scratch, monkeypatc
         land(spark, landing, wave)
         stream.stream_domain_totals(spark, landing, store, ckpt, "velmora")
         stored.append((len(table.current_folders()), table.rows().count()))
-        assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, wave)))
-    own = [reports.strict_summary(spark.createDataFrame([(x,) for x in w], "line string")).count() for w in WAVES]
-    assert stored == [(1, own[0]), (2, own[0] + own[1]), (1, reports.strict_summary(all_lines(spark, 2)).count())]
+        assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, wave), "velmora"))
+    own = [reports.strict_summary(spark.createDataFrame([(x,) for x in w], "line string"), "velmora").count() for w in WAVES]
+    assert stored == [(1, own[0]), (2, own[0] + own[1]), (1, reports.strict_summary(all_lines(spark, 2), "velmora").count())]
 
 
 def test_quarantine_is_exactly_once(spark, scratch):
@@ -95,7 +95,7 @@ def test_quarantine_is_exactly_once(spark, scratch):
     stream.stream_line_quarantine(spark, landing, out, ckpt, "velmora")
     got = sorted((r.log_file, r.line_no, r.reason) for r in spark.read.parquet(out).collect())
     batch = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    want = sorted(tuple(r) for r in quality.rejected_lines(batch, keep=["log_file", "line_no"]).collect())
+    want = sorted(tuple(r) for r in quality.rejected_lines(batch, "velmora", keep=["log_file", "line_no"]).collect())
     assert got == want
     assert ("f0", 4, "unmatched") in got and ("f0", 5, "excluded") in got and ("f1", 2, "unrankable_domain") in got
 
@@ -144,7 +144,7 @@ def test_domain_totals_from_raw_text_files(spark, scratch):
         with open(os.path.join(landing, f"access-{w}.log"), "w") as f:
             f.write("\n".join(rows) + "\n")
     stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", file_format="text", files_per_batch=1)
-    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 2)))
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 2), "velmora"))
 
 
 def test_continuous_trigger_keeps_totals_current(spark, scratch):
@@ -157,4 +157,4 @@ def test_continuous_trigger_keeps_totals_current(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 1)))
+    assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 1), "velmora"))
