@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from proxylens.llm.shared import plain_words, saved
 
@@ -12,6 +12,10 @@ from proxylens.llm.shared import plain_words, saved
 SEEDS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 9))
 #: Seeds of a benchmark up to this number are broadcast (under 100 MB); beyond it both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
+#: Words by which a passage may shift against its item, to either side of a hit.
+SHIFT = 2
+#: A stretch of words is one number: its score in thousandths, times ``LENGTHS``, plus its length.
+LENGTHS = 1 << 20
 
 
 def seed_hashes(table: DataFrame, seeds: Sequence[Sequence[int]]) -> DataFrame:
@@ -24,6 +28,45 @@ def seed_hashes(table: DataFrame, seeds: Sequence[Sequence[int]]) -> DataFrame:
     return placed.drop("_word").select("*", F.explode(F.array(*hashes)).alias("hash")).filter("hash is not null")
 
 
+def best_stretch(item: Column, part: Column, least_words: int, least_same: float) -> Column:
+    """The best stretch of ``least_words`` or more words that ``item`` and ``part`` share; negative if too few are equal.
+
+    ``part`` begins ``SHIFT`` words before the place of the item. An equal word adds 1 - ``least_same`` to the score, any
+    other word takes ``least_same`` from it. For each shift, the best score of every length up to ``least_words`` is
+    carried from word to word, the last one for all longer stretches too. An inserted word moves on to the next shift
+    and counts as a word that differs; at a word left out the stretch goes back by one shift.
+    """
+    share = round(least_same * 1000)
+    equal, other = F.lit((1000 - share) * LENGTHS + 1), F.lit(1 - share * LENGTHS)
+    none = F.array_repeat(F.lit(-(1 << 60)), least_words)
+    shifts = range(2 * SHIFT + 1)
+
+    def longer(stretches: Column, word: Column) -> Column:
+        def add(old: Column) -> Column:
+            longest = F.greatest(F.get(old, F.lit(least_words - 2)), F.get(old, F.lit(least_words - 1)))
+            return F.transform(F.concat(F.array(F.lit(0).cast("long")), F.slice(old, 1, least_words - 2), F.array(longest)), lambda x: x + word)
+
+        return F.get(F.transform(F.array(stretches), add), F.lit(0))  # so that ``stretches`` is computed once
+
+    def best(state: Column) -> Column:
+        return F.greatest(state["best"], *(F.get(state[f"at{k}"], F.lit(least_words - 1)) for k in shifts))
+
+    def step(state: Column, i: Column) -> Column:
+        after = []
+        for k in shifts:
+            before = state[f"at{k}"]
+            if k + 1 in shifts:
+                before = F.zip_with(before, state[f"at{k + 1}"], lambda a, b: F.greatest(a, b))
+            if k:
+                before = F.zip_with(before, longer(state[f"at{k - 1}"], other), lambda a, b: F.greatest(a, b))
+            word = F.when(F.get(item, i) == F.get(part, i + k), equal).otherwise(other)
+            after.append(longer(before, word).alias(f"at{k}"))
+        return F.struct(best(state).alias("best"), *after)
+
+    start = F.struct(F.lit(-(1 << 60)).alias("best"), *(none.alias(f"at{k}") for k in shifts))
+    return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start, step, best)
+
+
 def contaminated_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -36,25 +79,28 @@ def contaminated_passages(
     """Passages of ``benchmark`` (item_id, text) in ``documents``: ``doc_id, item_id, at, length, same``.
 
     Each seed hashes a fixed choice of word positions in every window of the test and training texts, so a hit
-    survives other words at the positions left out. At a hit, item and document are laid side by side in full; the
-    passage counts when at least ``least_words`` words are compared and the share ``least_same`` of them is equal.
-    ``at`` is the word of the document where the item begins. Items shorter than a seed or than ``least_words``
-    and empty or null texts never match. A document is reported once per item and place.
+    survives other words at the positions left out. At a hit, item and document are laid side by side; the passage
+    counts when any stretch of at least ``least_words`` words has the share ``least_same`` of them equal, also where
+    words were inserted or left out. ``length`` and ``same`` are those of the best stretch, and ``at`` is the word of
+    the document where the whole item would begin. Items shorter than a seed or than ``least_words`` and empty or null
+    texts never match. A document is reported once per item and place.
     """
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).filter(F.size("words") >= least_words)
     items = saved(items.distinct(), "items")
     texts = documents.select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("words"))
-    keys = seed_hashes(items, seeds).select("hash", "item_id", F.col("at").alias("item_at"), F.size("words").alias("length"), F.col("words").alias("item"))
+    keys = seed_hashes(items, seeds).select("hash", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
     keys = F.broadcast(keys) if keys.count() <= BROADCAST_SEEDS else keys
     start = F.col("at") - F.col("item_at")
-    part = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length") + F.least(start, F.lit(0)))
-    item = F.slice("item", F.greatest(-start, F.lit(0)) + 1, F.col("length"))
-    found = seed_hashes(texts, seeds).join(keys, "hash").select("doc_id", "item_id", start.alias("at"), "length", item.alias("item"), part.alias("part"))
-    same = F.size(F.filter(F.arrays_zip("part", "item"), lambda x: x["part"] == x["item"]))
-    compared = F.least(F.size("part"), F.size("item"))
-    passages = found.dropDuplicates(["doc_id", "item_id", "at"]).withColumn("compared", compared).withColumn("same", same / compared)
-    passages = passages.filter((F.col("compared") >= least_words) & (F.col("same") >= least_same))
-    return passages.select("doc_id", "item_id", "at", "length", "same")
+    missing = F.greatest(SHIFT - start, F.lit(0))  # places before the document's first word
+    part = F.slice("words", F.greatest(start - SHIFT, F.lit(0)) + 1, F.size("item") + 2 * SHIFT - missing)
+    part = F.concat(F.array_repeat(F.lit(None).cast("string"), missing), part)
+    found = seed_hashes(texts, seeds).join(keys, "hash").select("doc_id", "item_id", start.alias("at"), "item", part.alias("part")).distinct()
+    best = best_stretch(F.col("item"), F.col("part"), least_words, least_same)
+    # A generator of no or one row, so that no filter repeats the comparison.
+    passages = found.select("doc_id", "item_id", "at", F.explode(F.filter(F.array(best), lambda x: x >= 0)).alias("best"))
+    length = F.col("best") % LENGTHS
+    same = F.round(F.shiftright("best", 20) / 1000 + length * least_same) / length
+    return passages.select("doc_id", "item_id", "at", length.cast("int").alias("length"), same.alias("same")).distinct()
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:

@@ -110,6 +110,18 @@ def test_benchmark_passages_with_changed_words(spark):
     assert decontaminate.without_benchmark(docs, benchmark.limit(0)).count() == 14
 
 
+def test_benchmark_passages_quoted_in_part(spark):
+    dice = random.Random(7)
+    long, middle, short = (prose(dice, n).split() for n in (59, 40, 20))
+    texts = [long[15:45], middle[:20] + ["inserted"] + middle[20:], middle[:20] + middle[21:], short[:10] + ["inserted"] + short[10:], short[:9] + short[10:], long[:8] + long[30:38]]
+    docs = spark.createDataFrame([(i, f"{prose(dice, 9 * i)} {' '.join(t)} {prose(dice, 30)}", None, None) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, middle, short))], "item_id long, text string")
+    got = {r["doc_id"]: r["item_ids"] for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
+    assert got == {0: [0], 1: [1], 2: [1], 3: [2], 4: [2]}
+    whole = decontaminate.contaminated_passages(docs, benchmark).filter("doc_id = 1").orderBy("at").first()
+    assert (whole["length"], whole["same"]) == (41, 40 / 41)
+
+
 def test_pseudo_likelihood(spark):
     dice = random.Random(5)
     line = "the cat sat on the mat and then it went home again".split()
