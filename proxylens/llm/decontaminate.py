@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from proxylens.llm.shared import plain_words, saved
 
-#: Word positions that a seed compares; the positions between may differ.
-SEEDS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 9))
+#: Word positions that a seed compares; the positions between may differ. Wherever three tenths of 12 to 15 words are
+#: changed, one of these seeds still fits; the first one finds short runs beside inserted words.
+SEEDS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 2, 5), (0, 1, 3, 6))
 #: Seeds of a benchmark up to this number are broadcast (under 100 MB); beyond it both sides are shuffled.
 BROADCAST_SEEDS = 2_000_000
 #: Words by which a passage may shift against its item, to either side of a hit.
@@ -18,13 +19,15 @@ SHIFT = 2
 LENGTHS = 1 << 20
 
 
+def seed_hash(seed: Sequence[int], at: Column) -> Column:
+    """The hash of the ``words`` that ``seed`` compares when it lies at ``at``."""
+    return F.xxhash64(F.lit(" ".join(map(str, seed))), *(F.get("words", at + i) for i in seed))
+
+
 def seed_hashes(table: DataFrame, seeds: Sequence[Sequence[int]]) -> DataFrame:
     """``table`` (with ``words``) with a row per place ``at`` and seed that fits there, and the ``hash`` of its words."""
     placed = table.select("*", F.posexplode("words").alias("at", "_word"))
-    hashes = [
-        F.when(F.col("at") + F.lit(seed[-1]) < F.size("words"), F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + i) for i in seed)))
-        for k, seed in enumerate(seeds)
-    ]
+    hashes = [F.when(F.col("at") + F.lit(seed[-1]) < F.size("words"), seed_hash(seed, F.col("at"))) for seed in seeds]
     return placed.drop("_word").select("*", F.explode(F.array(*hashes)).alias("hash")).filter("hash is not null")
 
 
@@ -82,20 +85,31 @@ def contaminated_passages(
     survives other words at the positions left out. At a hit, item and document are laid side by side; the passage
     counts when any stretch of at least ``least_words`` words has the share ``least_same`` of them equal, also where
     words were inserted or left out. ``length`` and ``same`` are those of the best stretch, and ``at`` is the word of
-    the document where the whole item would begin. Items shorter than a seed or than ``least_words`` and empty or null
-    texts never match. A document is reported once per item and place.
+    the document where the whole item would begin. Items of fewer words match where the document holds all of them
+    unchanged, so an item of one common word is found in many documents. Empty and null texts never match. A document
+    is reported once per item and place.
     """
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).filter(F.size("words") >= least_words)
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     items = saved(items.distinct(), "items")
+    short = items.filter(F.size("words") < least_words)
+    runs = [tuple(range(r["n"])) for r in short.select(F.size("words").alias("n")).distinct().collect()]  # fewer than ``least_words``
     texts = documents.select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("words"))
-    keys = seed_hashes(items, seeds).select("hash", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
+    keys = seed_hashes(items.filter(F.size("words") >= least_words), seeds)
+    if runs:
+        whole = F.coalesce(*(F.when(F.size("words") == len(run), seed_hash(run, F.lit(0))) for run in runs))
+        keys = keys.unionByName(short.select("*", F.lit(0).alias("at"), whole.alias("hash")))
+    keys = keys.select("hash", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
     keys = F.broadcast(keys) if keys.count() <= BROADCAST_SEEDS else keys
     start = F.col("at") - F.col("item_at")
     missing = F.greatest(SHIFT - start, F.lit(0))  # places before the document's first word
     part = F.slice("words", F.greatest(start - SHIFT, F.lit(0)) + 1, F.size("item") + 2 * SHIFT - missing)
     part = F.concat(F.array_repeat(F.lit(None).cast("string"), missing), part)
-    found = seed_hashes(texts, seeds).join(keys, "hash").select("doc_id", "item_id", start.alias("at"), "item", part.alias("part")).distinct()
+    hits = seed_hashes(texts, dict.fromkeys([*map(tuple, seeds), *runs])).join(keys, "hash")
+    found = hits.select("doc_id", "item_id", start.alias("at"), "item", part.alias("part")).distinct()
     best = best_stretch(F.col("item"), F.col("part"), least_words, least_same)
+    same_run = F.slice("part", SHIFT + 1, F.size("item")) == F.col("item")
+    all_equal = F.size("item").cast("long") * F.lit((1000 - round(least_same * 1000)) * LENGTHS + 1)
+    best = F.when(F.size("item") >= least_words, best).when(same_run, all_equal)
     # A generator of no or one row, so that no filter repeats the comparison.
     passages = found.select("doc_id", "item_id", "at", F.explode(F.filter(F.array(best), lambda x: x >= 0)).alias("best"))
     length = F.col("best") % LENGTHS

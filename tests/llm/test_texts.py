@@ -104,9 +104,9 @@ def test_benchmark_passages_with_changed_words(spark):
     docs = spark.createDataFrame([(i, t, None, "clash") for i, t in enumerate(texts)] * 2, DOCS)
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {r["doc_id"]: r["item_ids"] for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
-    assert got == {0: [0], 1: [1], 2: [2]}
+    assert got == {0: [0], 1: [1], 2: [2], 4: [3]}
     clean = decontaminate.without_benchmark(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == 8
+    assert clean.columns == docs.columns and clean.count() == 6
     assert decontaminate.without_benchmark(docs, benchmark.limit(0)).count() == 14
 
 
@@ -122,6 +122,20 @@ def test_benchmark_passages_quoted_in_part(spark):
     assert (whole["length"], whole["same"]) == (41, 40 / 41)
 
 
+def test_short_benchmark_items(spark):
+    dice = random.Random(8)
+    items = [prose(dice, n).split() for n in [12, 14, 17, 20] * 15] + [["alone"], prose(dice, 4).split(), prose(dice, 11).split()]
+    texts = []
+    for item in items[:60]:
+        changed = set(dice.sample(range(len(item)), len(item) * 3 // 10))
+        texts.append(["changed" if i in changed else w for i, w in enumerate(item)])
+    texts += [*items[60:], items[61][:3] + ["changed"], items[62][:10]]
+    docs = spark.createDataFrame([(i, f"before it {' '.join(t)} after it", None, None) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {r["doc_id"]: r["item_ids"] for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
+    assert got == {i: [i] for i in range(63)}
+
+
 def test_pseudo_likelihood(spark):
     dice = random.Random(5)
     line = "the cat sat on the mat and then it went home again".split()
