@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -12,50 +13,67 @@ from pyspark.sql import DataFrame, functions as F
 
 from proxylens.llm.shared import saved
 
-#: Frequent words with a token of their own, and tokens that the other words share.
+#: Frequent slots with a class of their own, and classes that the other slots share. The network predicts classes.
 FREQUENT, CLASSES = 192, 63
 PAD = FREQUENT + CLASSES
-#: Slots in which words are counted, words seen on each side, and size of the hidden layer.
+#: Slots by which words are dealt to classes, words seen on each side, and size of the hidden layer.
 SLOTS, SIDE, HIDDEN = 1 << 16, 3, 32
+#: The most frequent words, whose counts are broadcast; those of all others are joined.
+COMMON = 1 << 15
 #: A round trains on every ``STRIDE``-th word of every text.
 STRIDE, ROUNDS, BATCH = 16, 2, 4096
 Parameters = dict[str, np.ndarray]
 
 
-class Tokens(dict):
-    """Tokens of words, kept for words seen before. ``slots`` maps a word's slot to its token."""
+def word_id(word: bytes) -> int:
+    """64 bits that stand for a word; the last ones are its slot."""
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
 
-    def __init__(self, slots: np.ndarray) -> None:
-        super().__init__()
-        self.slots = slots
+
+def text_words(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").lower().split()
+
+
+class WordIds(dict):
+    """Ids of words, kept for words seen before."""
 
     def __missing__(self, word: bytes) -> int:
-        found = self[word] = int(self.slots[crc32(word) % SLOTS])
+        found = self[word] = word_id(word)
         return found
 
     def of(self, text: str | None) -> np.ndarray:
         if len(self) > 1_000_000:
             self.clear()
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        return np.fromiter(map(self.__getitem__, words), self.slots.dtype, len(words))
+        words = text_words(text)
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def token_slots(texts: DataFrame) -> np.ndarray:
-    """The token of each slot: the most frequent slots of the whole corpus have their own, the others share."""
+def vocabulary(texts: DataFrame) -> DataFrame:
+    """``word, n``: the id of every word of the corpus and how often it occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = Tokens(np.arange(SLOTS)), np.zeros(SLOTS, np.int64)
+        counts: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, known.of(text), 1)
-        used = np.flatnonzero(counts)
-        yield pd.DataFrame({"slot": used, "n": counts[used]})
+                counts.update(text_words(text))
+            if len(counts) > 500_000:
+                yield pd.DataFrame({"word": [word_id(w) for w in counts], "n": list(counts.values())})
+                counts.clear()
+        yield pd.DataFrame({"word": np.array([word_id(w) for w in counts], np.int64), "n": np.array(list(counts.values()), np.int64)})
+
+    counted = texts.select("text").mapInPandas(count, "word long, n long")
+    return saved(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
 
-    counted = texts.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    frequent = [r["slot"] for r in counted.orderBy(F.desc("n"), "slot").limit(FREQUENT).collect()]
-    slots = (FREQUENT + np.arange(SLOTS) % CLASSES).astype(np.uint8)
-    slots[frequent] = np.arange(len(frequent))
-    return slots
+
+def slot_classes(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each slot, and the logarithm of how many words of the corpus are in that class."""
+    counted = words.groupBy(F.col("word").bitwiseAND(SLOTS - 1).alias("slot")).agg(F.sum("n").alias("n")).collect()  # at most ``SLOTS`` rows
+    counts = np.zeros(SLOTS, np.int64)
+    for r in counted:
+        counts[r["slot"]] = r["n"]
+    classes = (FREQUENT + np.arange(SLOTS) % CLASSES).astype(np.uint8)
+    classes[np.argsort(-counts, kind="stable")[:FREQUENT]] = np.arange(FREQUENT)
+    return classes, np.log(np.maximum(np.bincount(classes, counts, PAD), 1))[classes]
 
 
 def first_parameters(seed: int = 5) -> Parameters:
@@ -144,26 +162,43 @@ def text_scores(p: Parameters, texts: list[np.ndarray]) -> np.ndarray:
 def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, log_probability, per_word``: the masked pseudo-likelihood of every whole text.
 
-    A network with one hidden layer predicts each word from three words on either side. It is trained on the same
-    documents, whose word counts also choose its tokens. Null and empty texts have no words, the sum 0 and a null
-    mean. Repeated rows are scored one by one.
+    A network with one hidden layer predicts the class of each word from three words on either side; within its class,
+    a word is as likely as it is frequent in the corpus. The network is trained on the same documents, and every word
+    of them is in the vocabulary. Null and empty texts have no words, the sum 0 and a null mean. Repeated rows are
+    scored one by one.
     """
+    context = documents.sparkSession.sparkContext
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    slots = documents.sparkSession.sparkContext.broadcast(token_slots(texts))
+    words = vocabulary(texts)
+    frequent = words.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+    common = sorted((r["word"], float(np.log(r["n"]))) for r in frequent) or [(0, 0.0)]
+    tables = context.broadcast((*slot_classes(words), np.array([w for w, _ in common], np.int64), np.array([n for _, n in common])))
     kind = dict(texts.dtypes)["doc_id"]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Tokens(slots.value)
+        known = WordIds()
+        classes, sizes, common, logs = tables.value
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [known.of(x).tobytes() for x in batch["text"]]})
+            rows = []
+            for text in batch["text"]:
+                ids = known.of(text)
+                slots, at = ids & (SLOTS - 1), np.minimum(np.searchsorted(common, ids), len(common) - 1)
+                found = common[at] == ids
+                rows.append((classes[slots].tobytes(), logs[at[found]].sum() - sizes[slots].sum(), ids[~found]))
+            yield pd.DataFrame(rows, columns=["tokens", "within", "rare"]).assign(row=batch["row"], doc_id=batch["doc_id"])
 
-    tokens = saved(texts.mapInPandas(encode, f"doc_id {kind}, tokens binary"), "tokens")
-    model = documents.sparkSession.sparkContext.broadcast(train_network(tokens))
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    tokens = saved(numbered.mapInPandas(encode, f"row long, doc_id {kind}, tokens binary, within double, rare array<long>"), "tokens")
+    model = context.broadcast(train_network(tokens))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             coded = [np.frombuffer(x, np.uint8) for x in batch["tokens"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": [len(x) for x in coded], "log_probability": text_scores(model.value, coded)})
-
-    scored = tokens.mapInPandas(score, f"doc_id {kind}, n_words long, log_probability double")
-    return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")))
+            scores = text_scores(model.value, coded) + batch["within"]
+            yield pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "n_words": [len(x) for x in coded], "known": scores})
+
+    scored = tokens.select("row", "doc_id", "tokens", "within").mapInPandas(score, f"row long, doc_id {kind}, n_words long, known double")
+    # No word here has more than one in ``COMMON`` of all rows, so the join has no hot keys.
+    rare = tokens.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(F.sum(F.log("n")).alias("rare"))
+    scored = scored.join(rare, "row", "left").withColumn("log_probability", F.col("known") + F.coalesce("rare", F.lit(0.0)))
+    return scored.select("doc_id", "n_words", "log_probability", F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")).alias("per_word"))

@@ -149,6 +149,18 @@ def test_pseudo_likelihood(spark):
     assert got[n + 3]["log_probability"] < 0
 
 
+def test_rare_words_are_less_likely_than_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", 100)
+    words = [f"w{i}" for i in range(3000)]
+    of_class = {}
+    for w in words[400:]:  # the words before are frequent enough to fill the classes of single slots
+        of_class.setdefault(pseudo_likelihood.word_id(w.encode()) % pseudo_likelihood.SLOTS % pseudo_likelihood.CLASSES, []).append(w)
+    often, seldom = max(of_class.values(), key=len)[:2]
+    texts = [" ".join(words + 2 * words[:400])] * 3 + [" ".join(w for w in words if w != seldom), often, seldom]
+    got = {r["doc_id"]: r["log_probability"] for r in pseudo_likelihood.score_texts(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)).collect()}
+    assert got[4] - got[5] == pytest.approx(np.log(5 / 4))
+
+
 def test_summed_scores_match_single_windows():
     p = pseudo_likelihood.first_parameters()
     texts = [np.array(x, np.uint8) for x in ([1, 2, 3, 4, 5], [], [7], [9, 9])]
