@@ -20,8 +20,8 @@ PAD = FREQUENT + CLASSES
 SLOTS, SIDE, HIDDEN = 1 << 16, 3, 32
 #: The most frequent words, whose counts are broadcast; those of all others are joined.
 COMMON = 1 << 15
-#: A round trains on every ``STRIDE``-th word of every text.
-STRIDE, ROUNDS, BATCH = 16, 2, 4096
+#: Each round trains on every ``ROUNDS``-th word, beginning one word later than the round before: all words in all.
+ROUNDS, BATCH = 2, 4096
 Parameters = dict[str, np.ndarray]
 
 
@@ -98,18 +98,27 @@ def predict(p: Parameters, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
     hidden = np.tanh(sum(table[w] for table, w in zip(p["around"], windows)))
     scores = hidden @ p["out"] + p["usual"]
     scores -= scores.max(1, keepdims=True)
-    return windows, hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+    return windows, hidden, scores
+
+
+def sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the ``rows`` that belong to each token."""
+    order = np.argsort(tokens, kind="stable")
+    used, first = np.unique(tokens[order], return_index=True)
+    sums = np.zeros((PAD + 1, rows.shape[1]), rows.dtype)
+    sums[used] = np.add.reduceat(rows[order], first)
+    return sums
 
 
 def train_on(p: Parameters, speeds: Parameters, row: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
     """One step of adaptive gradient descent, in place."""
     windows, hidden, logs = predict(p, row, at)
-    error = np.exp(logs)
+    error = np.exp(logs, out=logs)
     error[np.arange(len(at)), row[at]] -= 1
     error /= len(at)
     back = (error @ p["out"].T) * (1 - hidden**2)
-    ones = np.arange(PAD + 1)[:, None]
-    slopes = {"around": np.stack([(ones == w).astype(np.float32) @ back for w in windows]), "out": hidden.T @ error, "usual": error.sum(0)}
+    slopes = {"around": np.stack([sums_by_token(w, back) for w in windows]), "out": hidden.T @ error, "usual": error.sum(0)}
     for name, slope in slopes.items():
         speeds[name] += slope**2
         p[name] -= rate * slope / np.sqrt(speeds[name] + 1e-8)
@@ -132,7 +141,7 @@ def train_network(tokens: DataFrame, rounds: int = ROUNDS) -> Parameters:
             speeds, n = {k: np.zeros_like(v) for k, v in own.items()}, 0
             for batch in batches:
                 row, places = padded([np.frombuffer(x, np.uint8) for x in batch["tokens"]])
-                places = np.random.default_rng(turn).permutation(places[turn * STRIDE // 2 :: STRIDE])
+                places = np.random.default_rng(turn).permutation(places[turn::rounds])
                 for i in range(0, len(places), BATCH):
                     train_on(own, speeds, row, places[i : i + BATCH])
                 n += len(places)

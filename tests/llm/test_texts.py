@@ -161,6 +161,14 @@ def test_rare_words_are_less_likely_than_frequent_ones(spark, monkeypatch):
     assert got[4] - got[5] == pytest.approx(np.log(5 / 4))
 
 
+def test_training_meets_every_word_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(pseudo_likelihood, "train_on", lambda p, speeds, row, at: seen.add(int(row[at].astype(int).sum())))
+    texts = [bytes(range(k, k + 7)) for k in range(0, 210, 7)] + [b"", b"\x05"]
+    pseudo_likelihood.train_network(spark.createDataFrame([(bytearray(t),) for t in texts], "tokens binary"))
+    assert seen.value == sum(map(sum, texts))
+
+
 def test_summed_scores_match_single_windows():
     p = pseudo_likelihood.first_parameters()
     texts = [np.array(x, np.uint8) for x in ([1, 2, 3, 4, 5], [], [7], [9, 9])]
