@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from proxylens.llm.shared import plain_words
+from proxylens.llm.shared import BETWEEN_WORDS, plain_words
 
+#: Creative Commons licences by their short names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Licences that are mostly named, not quoted.
+NAMED = {
+    "Apache-2.0": "Apache License 2.0", "BSD": "BSD License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License",
+    "ISC": "ISC License", "MPL-2.0": "Mozilla Public License 2.0", "EPL-2.0": "Eclipse Public License 2.0", "Zlib": "zlib License",
+    "BSL-1.0": "Boost Software License 1.0", "Artistic-2.0": "Artistic License 2.0", "Unlicense": "Unlicense", "GPL-2.0": "GPL v2", "GPL-3.0": "GPL v3",
+}
+#: GNU licences with the versions in use.
+GNU = (("LGPL", "Lesser General Public License", "2.1"), ("LGPL", "Lesser General Public License", "3"), ("AGPL", "Affero General Public License", "3"))
 #: Name and text of common licence notices.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,15 +46,41 @@ TEMPLATES = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("all-rights-reserved", "All rights reserved."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"CC-{k}-4.0", f"Licensed under CC {k} 4.0.") for k in CREATIVE_COMMONS if k not in ("BY", "BY-SA", "BY-NC")),
+    *((f"CC-{k}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.") for k, name in CREATIVE_COMMONS.items() if k != "BY"),
+    *((f"CC-{k}-3.0", f"This work is licensed under a Creative Commons {name} 3.0 Unported License.") for k, name in CREATIVE_COMMONS.items()),
+    *((k, f"{how} under the {name}.") for k, name in NAMED.items() for how in ("Released", "Licensed")),
+    ("MIT", "Licensed under the MIT License."),
+    *((f"{k}-{v if '.' in v else v + '.0'}", f"This work is licensed under the GNU {name}, version {v}.") for k, name, v in GNU),
+    *((k, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, either version {v} of the License, or (at your option) any later version.") for k, name, v in GNU if v == "3"),
 )
 
 
+def spelled(text: str) -> Column:
+    """The words of a column, with "licence" spelled as "license"."""
+    return plain_words(F.replace(F.lower(text), F.lit("licence"), F.lit("license")))
+
+
 def bigrams(table: DataFrame, text: str) -> DataFrame:
-    """``table`` with a row for each pair of neighbouring words of ``text``: its hash ``pair``, and their number ``n``."""
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    words = table.withColumn("_words", plain_words(spelled)).select("*", F.posexplode("_words").alias("_at", "_word"))
+    """``table`` with a row for each pair of neighbouring words of ``text``: its hash ``pair``."""
+    words = table.withColumn("_words", spelled(text)).select("*", F.posexplode("_words").alias("_at", "_word"))
     after = F.get("_words", F.col("_at") + 1)
-    return words.filter(after.isNotNull()).select(*table.columns, (F.size("_words") - 1).alias("n"), F.xxhash64("_word", after).alias("pair"))
+    return words.filter(after.isNotNull()).select(*table.columns, F.xxhash64("_word", after).alias("pair"))
+
+
+def template_pairs(text: str, least: float) -> tuple[list[str], list[str], int]:
+    """The pairs of words of a template, those of which any match holds at least one, and the number of all pairs.
+
+    A Dice coefficient of ``least`` needs m * least / (2 - least) shared pairs of m, so one more than may be missing
+    cannot all be missing. The longest are taken, because they are rare in other text.
+    """
+    words = [w for w in re.split(BETWEEN_WORDS, text.lower().replace("licence", "license")) if w]
+    every = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    pairs = sorted(dict.fromkeys(every), key=len, reverse=True)
+    needed = math.ceil(len(every) * least / (2 - least) - 1e-9)
+    return pairs, pairs[: len(pairs) - needed + 1], len(every)
 
 
 def licence_passages(
@@ -48,21 +93,31 @@ def licence_passages(
     """Passages that match a licence template: ``doc_id, licence, dice, passage``, the best template of each.
 
     Sentences, and the lines of sentences that run over several, are compared with the templates by the Dice
-    coefficient of their word bigrams, 2 * shared / (passage + template); "licence" and "license" are one word. A
-    coefficient of ``least`` needs passages of similar length, so each only meets the templates whose bounds hold
-    its own number of bigrams. Null and empty texts have no passages. Repeated rows are reported once.
+    coefficient of their word bigrams, 2 * shared / (passage + template); "licence" and "license" are one word. Where
+    a passage as a whole is not close enough, its windows of the template's length are compared, so notices inside
+    longer sentences are found too. Null and empty texts have no passages. Repeated rows are reported once.
     """
     spark = documents.sparkSession
-    known = bigrams(spark.createDataFrame([(k, *x) for k, x in enumerate(templates)], "template int, licence string, words string"), "words")
-    known = known.drop("words").distinct().withColumnRenamed("n", "m")
+    rows = [(k, name, *template_pairs(text, least)) for k, (name, text) in enumerate(templates)]
+    known = spark.createDataFrame(rows, "template int, licence string, known array<string>, telling array<string>, m int")
+    telling = known.select("template", F.explode("telling").alias("both")).withColumn("both", F.split("both", " "))
+    telling = telling.select("template", F.xxhash64(F.col("both")[0], F.col("both")[1]).alias("pair"))
     sentences = documents.select(F.col(id_col).alias("doc_id"), F.explode(F.split(F.col(text_col), r"[.!?:]\s+")).alias("sentence"))
     lines = F.when(F.col("sentence").contains("\n"), F.concat(F.array("sentence"), F.split("sentence", "\n"))).otherwise(F.array("sentence"))
     passages = bigrams(sentences.select("doc_id", F.explode(lines).alias("passage")), "passage")
-    bounds = (F.col("n") >= F.col("m") * (least / (2 - least)) - 1e-9) & (F.col("n") <= F.col("m") * ((2 - least) / least) + 1e-9)
-    # One row per pair of words in a template: as small as the list of templates.
-    met = passages.join(F.broadcast(known), "pair").filter(bounds)
-    shared = met.groupBy("doc_id", "passage", "template", "licence", "n", "m").agg(F.size(F.collect_set("pair")).alias("shared"))
-    close = shared.withColumn("dice", 2 * F.col("shared") / (F.col("n") + F.col("m"))).filter(F.col("dice") >= least)
+    # Both broadcast tables are as small as the list of templates.
+    met = passages.join(F.broadcast(telling), "pair").select("doc_id", "passage", "template").distinct().join(F.broadcast(known), "template")
+    met = met.withColumn("words", spelled("passage")).withColumn("n", F.size("words") - 1)
+    pairs = F.zip_with(F.slice("words", 1, F.col("n")), F.slice("words", 2, F.col("n")), lambda a, b: F.concat_ws(" ", a, b))
+    met = met.select("doc_id", "passage", "licence", "known", "m", F.explode(F.array(pairs)).alias("pairs"))
+
+    def dice(part: Column) -> Column:
+        return 2 * F.size(F.array_intersect(part, F.col("known"))) / (F.size(part) + F.col("m"))
+
+    starts = F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda i: F.array_contains("known", F.get("pairs", i - 1)))
+    inside = F.array_max(F.transform(starts, lambda i: dice(F.slice("pairs", i, F.col("m")))))
+    closest = F.when(dice(F.col("pairs")) >= least, dice(F.col("pairs"))).otherwise(inside)
+    close = met.select("doc_id", "passage", "licence", F.explode(F.array(closest)).alias("dice")).filter(F.col("dice") >= least)
     best = close.groupBy("doc_id", "passage").agg(F.max(F.struct("dice", "licence")).alias("best"))
     return best.select("doc_id", "best.licence", "best.dice", "passage")
 

@@ -41,6 +41,23 @@ def test_licences(spark):
     assert got == {0: ["all-rights-reserved"], 1: ["MIT"], 2: ["MIT"], 7: ["BSD"]}
 
 
+def test_licence_variants_and_notices_in_longer_sentences(spark):
+    wanted = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Released under the ISC License.": "ISC",
+        "(c) 2021 Jane Doe, released under the MIT License.": "MIT",
+        "word " * 5000 + "released under the MIT License " + "word " * 5000: "MIT",
+    }
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(wanted)], DOCS)
+    got = {r["doc_id"]: r["licences"] for r in licence_scan.document_licences(docs).collect()}
+    assert got == {i: [name] for i, name in enumerate(wanted.values())}
+
+
 def test_dice_matches_brute_force(spark):
     text = "This work is licensed under the GNU General Public License, version 2 or later."
     found = licence_scan.licence_passages(spark.createDataFrame([(1, text, None, None)], DOCS), least=0.5).first()
