@@ -24,7 +24,7 @@ BLOCKS = frozenset(
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
-FRAME = frozenset("aside button dialog footer form head header menu nav".split())
+FRAME = frozenset("aside button dialog footer head header menu nav".split())
 #: Words in an element's class, id or role that mark it as something other than main text.
 HINTS = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|masthead|menu|"
@@ -38,16 +38,17 @@ PUNCTUATION = re.compile(r"[.,;:!?،。、，！？]")
 
 
 class Element:
-    """An open or closed element: its name, parent and tag path, and whether it belongs to the page's frame."""
+    """An open or closed element: its name, parent and tag path, whether it is surely frame, and whether its label hints at it."""
 
-    __slots__ = ("name", "parent", "path", "frame")
+    __slots__ = ("name", "parent", "path", "frame", "hinted")
 
     def __init__(self, name: str, attributes: str, parent: Element | None) -> None:
         self.name, self.parent = name, parent
         self.path = f"{parent.path}/{name}" if parent else name
         labels = " ".join("".join(x) for x in LABELS.findall(attributes)) if attributes else ""
-        marked = name not in ("html", "body", "article", "main") and bool(HINTS.search(labels) or HIDDEN.search(attributes))
-        self.frame = bool(parent and parent.frame) or name in FRAME or marked
+        hidden = name not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
+        self.frame = bool(parent and parent.frame) or name in FRAME or hidden
+        self.hinted = name == "form" or bool(HINTS.search(labels))
 
 
 def text_blocks(html: str) -> list[tuple[str, Element]]:
@@ -105,19 +106,40 @@ def content_scores(blocks: list[tuple[str, Element]]) -> np.ndarray:
     return np.bincount(of, fused)[of] / nodes[of]
 
 
+def without_frame(blocks: list[tuple[str, Element]]) -> list[tuple[str, Element]]:
+    """The blocks outside the page's frame.
+
+    A label such as "has-sidebar" can also stand on a wrapper around the main text. So an element is not judged by its
+    label if it holds the longest article or main element or, on pages without article, most of the text.
+    """
+    blocks = [(t, e) for t, e in blocks if not e.frame]
+    sizes: dict[Element, int] = {}
+    for text, element in blocks:
+        for up in _upwards(element):
+            sizes[up] = sizes.get(up, 0) + len(text)
+    total = sum(len(t) for t, _ in blocks)
+    kept = {e for e in sizes if e.name in ("html", "body", "article", "main")}
+    for name in ("article", "main"):
+        named = [e for e in sizes if e.name == name]
+        kept.update(_upwards(max(named, key=lambda e: (not e.hinted, sizes[e]), default=None)))
+    if not any(e.name == "article" for e in sizes):
+        kept.update(e for e in sizes if 2 * sizes[e] > total)
+    return [(t, e) for t, e in blocks if all(up in kept or not up.hinted for up in _upwards(e))]
+
+
 def main_text(html: str | None, least: float = 0.5) -> str:
     """The blocks of the page's main article, joined by an empty line.
 
     Menus, headers, footers and the like are left out by element and label. Of the remaining tag paths, those are
-    content whose score reaches ``least`` times the mean over all text. The smallest element that holds nearly all
-    text of these paths is the article (or the ``article`` or ``main`` element around it), and all its blocks are
-    kept, however short.
+    content whose score reaches ``least`` times the mean over all text, and so are first-level headings. The ``article``
+    or ``main`` element around nearly all text of these paths is the article, or else the smallest element that holds
+    them all, and all its blocks are kept, however short.
     """
-    blocks = [(t, e) for t, e in text_blocks(html or "") if not e.frame]
+    blocks = without_frame(text_blocks(html or ""))
     if not blocks:
         return ""
     sizes, scores = np.array([len(t) for t, _ in blocks]), content_scores(blocks)
-    chosen = scores >= least * np.average(scores, weights=sizes)
+    chosen = (scores >= least * np.average(scores, weights=sizes)) | np.array([e.name == "h1" for _, e in blocks])
     inside: dict[int, int] = {}
     chains = []
     for (_, element), size in zip(blocks, sizes * chosen):
@@ -130,7 +152,8 @@ def main_text(html: str | None, least: float = 0.5) -> str:
     first = chains[int(np.argmax(sizes * chosen))]
     whole = inside[id(first[-1])]
     root = next(e for e in first if inside[id(e)] >= 0.9 * whole)
-    around = next((e for e in _upwards(root) if e.name in ("article", "main")), root)
+    around = next((e for e in _upwards(root) if e.name in ("article", "main")), None)
+    around = around or next(e for e in first if inside[id(e)] == whole)
     return "\n\n".join(t for (t, _), chain in zip(blocks, chains) if any(e is around for e in chain))
 
 

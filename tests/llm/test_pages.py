@@ -19,6 +19,21 @@ def test_article_without_its_surroundings():
     assert main_text.main_text(PAGE) == "\n\n".join(wanted)
 
 
+def test_wrappers_with_misleading_labels_stay():
+    body = "<p>A first paragraph, with some text in it.</p><p>A second one, about as long as that.</p>"
+    wanted = "A first paragraph, with some text in it.\n\nA second one, about as long as that."
+    side = "<div class='sidebar'><p>Read more, here.</p></div>"
+    for page in (f"<article>{body}</article>", body, f"<main>{body}</main>"):
+        assert main_text.main_text(f"<body><div class='content has-sidebar'>{page}</div>{side}</body>") == wanted
+        assert main_text.main_text(f"<body><form id='page'>{page}</form>{side}</body>") == wanted
+
+
+def test_text_beside_the_longest_paragraph_stays():
+    long = "A long paragraph, which goes on, and on. " * 30
+    page = f"<body><div><h1>Heading</h1></div><div><p>{long}</p><p>A short end.</p></div></body>"
+    assert main_text.main_text(page) == f"Heading\n\n{long.strip()}\n\nA short end."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no markup at all", "<p>open <b>ended", "<!-- only a comment", "<nav>menu</nav>", "<article><p>" + "word " * 50_000]
     table = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
