@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from proxylens.llm import (
     decontaminate, exact_dedup, licence_scan, line_spread, main_text, mixing, ngram_join, pseudo_likelihood, toxicity, url_rules,
+    whitening,
 )
 from proxylens.sources.tables import read_table
 
@@ -73,3 +74,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-likelihood under a network trained on all of them."""
     return pseudo_likelihood.score_texts(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions of largest variance, in units of their standard deviations."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
