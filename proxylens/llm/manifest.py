@@ -101,10 +101,9 @@ def build_manifest(leaves: DataFrame) -> Manifest:
 def _descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From each segment's top to the nodes asked for: the digits of a rank choose the child at every level."""
     for batch in batches:
-        rows = []
         for tree, root, top, height, above, records, asked in zip(*(batch[c] for c in ("tree", "root", "digest", "height", "steps", "records", "asked"))):
             children = {record["digest"]: record["children"] for record in records}
-            above = list(above)
+            above, rows = list(above), []
             for request in asked:
                 digest, place, path = top, request["node"] % WIDTH, []
                 for level in reversed(range(height)):
@@ -112,7 +111,7 @@ def _descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     path.append({"left": "".join(run[:own]), "right": "".join(run[own + 1 :])})
                     digest = run[own]
                 rows.append((tree, root, request["node"], digest, path[::-1] + above, request["row"]))
-        yield pd.DataFrame(rows, columns=["tree", "root", "rank", "digest", "steps", "row"])
+            yield pd.DataFrame(rows, columns=["tree", "root", "rank", "digest", "steps", "row"])
 
 
 def prove(manifest: Manifest, tops: DataFrame, asked: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from proxylens.llm import (
-    decontaminate, exact_dedup, licence_scan, line_spread, main_text, mixing, ngram_join, pseudo_likelihood, toxicity, url_rules,
-    whitening,
+    decontaminate, exact_dedup, licence_scan, line_spread, main_text, mixing, ngram_join, pseudo_likelihood, repeated_spans,
+    toxicity, url_rules, whitening,
 )
 from proxylens.sources.tables import read_table
 
@@ -79,3 +79,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding along the eight directions of largest variance, in units of their standard deviations."""
     return whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without windows of 20 words that also start earlier, as counts and a digest."""
+    outputs = {"kept_sha256": F.sha2(F.col("text").cast("binary"), 256)}
+    return repeated_spans.without_repeats(read_table(spark, folder, "documents"), outputs=outputs)
