@@ -125,6 +125,22 @@ def field_value(line: str | Column, key: str) -> Column:
     return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
 
 
+def last_field_value(line: str | Column, key: str, value: str = r'[^"]*') -> Column:
+    """Value of the last ``key="..."`` pair of a line after white space, null when there is none.
+
+    Only pairs whose whole value matches ``value`` count.
+    """
+    pattern = r"(?s)^.*\s" + key + '="(' + value + ')"'
+    c = col(line)
+    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
+
+
+def wall_time(micros: str | Column) -> Column:
+    """Microseconds since 1970 as a date and time without a zone."""
+    seconds = (col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def header_time_from(text: Column, zone: str | None = None) -> Column:
     """A ``yyyy:MM:dd-HH:mm:ss`` text as a timestamp, null unless it is a real date and time.
 

@@ -64,6 +64,12 @@ def pipe_pieces(text: str) -> str:
     return f"list_filter(string_split_regex({text}, '\\|+'), lambda x: x <> '')"
 
 
+def last_field(key: str) -> str:
+    """DuckDB expression: value of the last ``key="..."`` pair of ``line`` after white space, else NULL."""
+    found = f"regexp_extract_all(line, '\\s{key}=\"([^\"]*)\"', 1)"
+    return f"{found}[len({found})]"
+
+
 STRICT = "^(?:" + P.STRICT_REQUEST + ")"
 LENIENT = "^(?:" + P.LENIENT_REQUEST + ")$"
 

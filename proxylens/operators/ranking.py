@@ -147,6 +147,24 @@ def with_global_position(df: DataFrame, order: list[Column], position_col: str =
     return positioned.select(F.col("position").alias(position_col), *df.columns)
 
 
+def with_group_position(df: DataFrame, group: str, order: list[Column], position_col: str, size_col: str | None = None) -> DataFrame:
+    """Adds each row's 1-based position in its ``group`` by ``order``, and the group's row count as ``size_col``.
+
+    A group may hold most rows: rows stay spread over the shards of one sort by group and ``order``, and a group's
+    start and size meet them shard by shard. Rows without a group are dropped.
+    """
+    shards = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = df.filter(F.col(group).isNotNull())
+    placed = positions_from_shards(checkpointed_shards(rows, [F.col(group).asc(), *order], shards))
+    pieces = placed.groupBy("shard", group).agg(F.min("position").alias("__first"), F.count(F.lit(1)).alias("__rows"))
+    whole = Window.partitionBy(group)  # one row per shard
+    starts = pieces.select("shard", group, F.min("__first").over(whole).alias("__start"), F.sum("__rows").over(whole).alias("__size"))
+    found = [(F.col("position") - F.col("__start") + 1).alias(position_col)]
+    if size_col is not None:
+        found.append(F.col("__size").alias(size_col))
+    return placed.join(starts, ["shard", group]).select(*df.columns, *found)
+
+
 def rank_domains(summary: DataFrame, position_col: str = "position") -> DataFrame:
     """Every summary row with its position in the ranking, busiest first."""
     return with_global_position(summary, ranking_order(), position_col)

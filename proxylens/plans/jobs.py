@@ -104,6 +104,22 @@ def run_lenient_job(
     return report
 
 
+def run_ranking_job(spark: SparkSession, input_path: str, output_path: str, token: str, shards: int = P.DEFAULT_SHARDS) -> DataFrame:
+    """Ranks every domain of raw log text files and saves the whole ranking as ``shards`` ordered text files.
+
+    Lines end at LF, CR or CRLF only; other Unicode line separators are text within a line that no ``.`` of the
+    request pattern crosses. Lines with ``token`` are left out; a bad number fails the job, and so does an existing
+    output folder. Returns ``position, shard, domain, avg_bytes, avg_req_time, visits``; shard ``s`` is the file
+    ``part-0000s``.
+    """
+    checkpoint_root(spark)
+    refuse_existing(spark, output_path)
+    summary = reports.strict_summary(text_logs.read_log(spark, input_path), token)
+    placed = R.checkpointed_shards(R.keep_rankable(summary).select(*SUMMARY), R.ranking_order(), shards)
+    ST.write_summary(placed.select(*SUMMARY), output_path)
+    return R.positions_from_shards(placed).select("position", "shard", *SUMMARY)
+
+
 def report_from_ranking_folder(
     spark: SparkSession, path: str, unit: str | None = "", n: int = P.DEFAULT_TOP_N
 ) -> DataFrame:

@@ -93,6 +93,16 @@ def line_outcomes_by_gateway(spark: SparkSession, tables: str, token: str = P.DE
     return counts.select("gateway", "outcome", "lines")
 
 
+def pseudonymised_log(
+    spark: SparkSession, tables: str, token: str = P.DEFAULT_EXCLUDE_TOKEN, secret: str = "k7-lantern"
+) -> DataFrame:
+    """A copy of the log that can be shared: addresses and user names replaced by consistent pseudonyms.
+
+    Lines with ``token`` are left out, because their user names could not be told apart afterwards.
+    """
+    return filters.pseudonymise(filters.exclude_containing(T.proxy_lines(spark, tables), token), secret)
+
+
 # Reference SQL (DuckDB) for the line-level queries.
 
 FIRST_TAB_FIELD_SQL = "SELECT log_file, line_no, split_part(line, chr(9), 1) AS line FROM proxy_lines"
@@ -140,3 +150,15 @@ LINE_OUTCOMES_BY_GATEWAY_SQL = f"""
            outcome, count(*) AS lines
     FROM ({_OUTCOME_SQL}) o GROUP BY 1, 2
 """
+
+_PERSONAL = "[ \\t](?:srcip|user)=\"([^\"]*)"
+PSEUDONYMISED_LOG_SQL = f"""
+    WITH f AS (SELECT *, regexp_extract_all(line, '{_PERSONAL}', 0) AS whole, regexp_extract_all(line, '{_PERSONAL}', 1) AS value,
+                      string_split_regex(line, '{_PERSONAL}') AS between
+               FROM proxy_lines WHERE NOT contains(line, 'velmora'))
+    SELECT log_file, line_no, received_at,
+           between[1] || array_to_string(list_transform(range(1, len(whole) + 1), lambda i:
+               left(whole[i], length(whole[i]) - length(value[i]))
+               || CASE WHEN value[i] = '' THEN '' ELSE sha256('k7-lantern' || value[i]) END || between[i + 1]), '') AS line
+    FROM f
+"""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import same_rows
-from proxylens.plans import breakdowns, estimates, jobs, lines, reports, summaries, totals
+from proxylens.plans import activity, audits, breakdowns, estimates, jobs, lines, reports, request_table, summaries, totals
 
 CASES = {
     "top_sites_report": (reports.top_sites_report, reports.TOP_SITES_REPORT_SQL),
@@ -56,6 +56,15 @@ CASES = {
     "approx_distinct_domains_by_day": (estimates.approx_distinct_domains_by_day, estimates.APPROX_DISTINCT_DOMAINS_BY_DAY_SQL),
     "redirect_closure": (estimates.redirect_closure, estimates.REDIRECT_CLOSURE_SQL),
     "slow_request_outliers": (estimates.slow_request_outliers, estimates.SLOW_REQUEST_OUTLIERS_SQL),
+    "user_sessions": (activity.user_sessions, activity.USER_SESSIONS_SQL),
+    "new_domains_report": (activity.new_domains_report, activity.NEW_DOMAINS_REPORT_SQL),
+    "peak_concurrent_requests": (activity.peak_concurrent_requests, activity.PEAK_CONCURRENT_REQUESTS_SQL),
+    "category_usage_report": (activity.category_usage_report, activity.CATEGORY_USAGE_REPORT_SQL),
+    "daily_rank_changes": (audits.daily_rank_changes, audits.DAILY_RANK_CHANGES_SQL),
+    "audit_saved_summaries": (audits.audit_saved_summaries, audits.AUDIT_SAVED_SUMMARIES_SQL),
+    "parent_domain_report": (audits.parent_domain_report, audits.PARENT_DOMAIN_REPORT_SQL),
+    "pseudonymised_log": (lines.pseudonymised_log, lines.PSEUDONYMISED_LOG_SQL),
+    "request_table_job": (request_table.request_table_job, request_table.REQUEST_TABLE_JOB_SQL),
 }
 
 # Where ties at a top-n cut may go either way, both engines order them by
