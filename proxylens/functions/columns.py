@@ -164,6 +164,12 @@ def header_time(line: str | Column, zone: str | None = None) -> Column:
     return header_time_from(F.substring(col(line), 1, 19), zone)
 
 
+def header_hour(line: str | Column) -> Column:
+    """The full hour of a line's header time without a zone, null where ``header_time`` is."""
+    start = header_time_from(F.concat(F.substring(col(line), 1, 13), F.lit(":00:00")))
+    return F.when(F.substring(col(line), 14, 6).rlike("^:[0-5][0-9]:[0-5][0-9]$"), start)
+
+
 def header_gateway(line: str | Column) -> Column:
     """Second space-separated token of a line: the gateway after the header time."""
     return F.try_element_at(F.split(col(line), " "), F.lit(2))

@@ -45,10 +45,7 @@ def top_sites_by_day(spark: SparkSession, tables: str, n: int = P.DEFAULT_TOP_N)
 
 def hourly_domain_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Strict summary per hour of header time and domain, the empty domain included."""
-    # Built from the header's own digits: truncating would go through the session's time zone.
-    start = C.header_time_from(F.concat(F.substring("line", 1, 13), F.lit(":00:00")))
-    hour = F.when(C.header_time("line").isNotNull(), start)
-    return _strict_by(spark, tables, {"hour": hour}, drop_null_keys=True)
+    return _strict_by(spark, tables, {"hour": C.header_hour("line")}, drop_null_keys=True)
 
 
 def top_sites_by_gateway(spark: SparkSession, tables: str, n: int = P.DEFAULT_TOP_N) -> DataFrame:

@@ -1,10 +1,8 @@
-"""Running per-domain totals kept as a versioned table, merged from saved daily summaries.
+"""Running per-domain totals, merged from saved daily summaries.
 
-The store is a ``VersionedTable``: each version is one Spark write holding the
-totals rows and the list of batch folders merged so far, so totals and ledger
-change together in one step. A rerun after a
-stop starts from the last committed version and skips every batch folder the
-ledger already holds, so no batch is merged twice.
+The summaries merged so far are kept as a Parquet table with one partition per
+batch folder. Merging a batch again replaces its own partition, so no batch
+counts twice, and the totals follow from the first totals and that table.
 """
 
 from __future__ import annotations
@@ -15,11 +13,10 @@ from pyspark.sql import functions as F
 from proxylens.functions import sql_text as Q
 from proxylens.sources import summary_text as ST
 from proxylens.sources import tables as T
-from proxylens.sources.versioned import VersionedTable
-from proxylens.workspace import fresh_path
+from proxylens.workspace import fresh_path, staged
 
 TOTALS_COLUMNS = ["domain", "avg_bytes", "avg_req_time", "visits", "first_seen", "last_seen"]
-TOTALS_SCHEMA = "domain STRING, avg_bytes DOUBLE, avg_req_time DOUBLE, visits BIGINT, first_seen DATE, last_seen DATE"
+MERGED_SCHEMA = "domain STRING, avg_bytes DOUBLE, avg_req_time DOUBLE, visits BIGINT, day DATE, batch STRING"
 SUMMARY_DAY = r"summaries/(\d{4}-\d{2}-\d{2})/"
 
 
@@ -77,56 +74,25 @@ def merge_into_totals(totals: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
 
 
-class TotalsStore:
-    """Running totals as a ``VersionedTable`` whose ledger lists the merged batch folders."""
+def add_batches(batches: DataFrame, merged: str) -> None:
+    """Writes each batch folder's summaries (see ``saved_batches``) as its own partition of the table ``merged``.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root, TOTALS_SCHEMA)
-
-    def totals(self) -> DataFrame:
-        """The current totals, one row per domain."""
-        return self.table.rows()
-
-    def merged_batches(self) -> DataFrame:
-        """The batch folders merged into the current totals."""
-        return self.table.applied().withColumnRenamed("applied", "batch")
-
-    def initialize(self, totals: DataFrame) -> None:
-        """Starts the store from existing totals with an empty ledger."""
-        if self.table.current_version() is not None:
-            raise FileExistsError(f"totals store already holds a version: {self.table.root}")
-        self.table.commit(totals, self.spark.createDataFrame([], "applied STRING"))
+    A batch that the table holds already is replaced; all others stay.
+    """
+    even = batches.hint("rebalance", "batch")
+    even.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(merged)
 
-    def upsert(self, batches: DataFrame, base: DataFrame | None = None) -> DataFrame:
-        """Merges every batch folder of ``batches`` not merged yet; returns the new totals.
 
-        ``batches`` has ``domain, avg_bytes, avg_req_time, visits, day, batch``
-        (see ``saved_batches``). An empty store starts from ``base`` (existing
-        totals kept elsewhere), which is read, not copied, so the first
-        version is written once.
-        """
-        if self.table.current_version() is None and base is not None:
-            current = base.select(*TOTALS_COLUMNS)
-        else:
-            current = self.totals()
-        done = self.merged_batches()
-        fresh = batches.join(done, "batch", "left_anti")
-        merged = merge_into_totals(current, fresh)
-        ledger = done.unionByName(fresh.select("batch").distinct()).withColumnRenamed("batch", "applied")
-        self.table.commit(merged, ledger)
-        return self.totals()
+def current_totals(first: DataFrame, merged: str) -> DataFrame:
+    """The ``first`` totals with all batches of the table ``merged`` merged in."""
+    return merge_into_totals(first, first.sparkSession.read.schema(MERGED_SCHEMA).parquet(merged))
 
 
 def upsert_domain_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Merges all saved daily summaries into the stored running totals.
-
-    A new versioned store below the shared folder starts from the stored
-    totals; every batch folder of the saved summaries is merged and the new
-    committed totals are returned.
-    """
-    store = TotalsStore(spark, fresh_path(spark, "domain-totals"))
-    return store.upsert(saved_batches(T.saved_summaries(spark, tables)), base=T.domain_totals(spark, tables))
+    """Merges all saved daily summaries into the stored running totals, writes the updated table and returns it."""
+    merged = fresh_path(spark, "merged-summaries")
+    add_batches(saved_batches(T.saved_summaries(spark, tables)), merged)
+    return staged(current_totals(T.domain_totals(spark, tables), merged), "domain-totals")
 
 
 UPSERT_DOMAIN_TOTALS_SQL = f"""

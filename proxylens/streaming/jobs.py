@@ -4,8 +4,8 @@ Sources are file streams over landing folders (Parquet files of proxy lines,
 or summary text files). Every job keeps its progress in a checkpoint folder,
 so a restart after a stop reads no file twice and misses none. Sinks are
 either Spark's file sink, which commits each batch exactly once through its
-own log, or a ``VersionedTable`` updated in ``foreachBatch`` whose ledger
-records the stream batch ids already applied, so a replayed batch is skipped.
+own log, or a table with one folder per batch, which a replayed batch writes
+anew. Running totals are sums over those folders.
 """
 
 from __future__ import annotations
@@ -21,13 +21,11 @@ from proxylens.operators import filters
 from proxylens.operators import quality
 from proxylens.plans import reports
 from proxylens.sources import summary_text as ST
-from proxylens.sources.versioned import VersionedTable
-from proxylens.workspace import path_exists
+from proxylens.streaming.batches import save_batch, batch_rows
 
 LINES_SCHEMA = "log_file STRING, line_no BIGINT, received_at TIMESTAMP, line STRING"
 RUNNING_SCHEMA = "domain STRING, sum_bytes DOUBLE, sum_req_time DOUBLE, visits BIGINT"
-#: Batches that a store keeps apart before it merges them into one row per domain.
-MERGE_AFTER = 50
+HEALTH_SCHEMA = "gateway STRING, hour TIMESTAMP_NTZ, requests BIGINT, failed BIGINT, sum_req_time DOUBLE"
 REPORT_SCHEMA = "rank INT, domain STRING, avg_size STRING, avg_req_time DOUBLE, visits BIGINT"
 
 
@@ -119,28 +117,6 @@ def means(sums: DataFrame) -> DataFrame:
     )
 
 
-def _apply_batch(table: VersionedTable, batch_sums: DataFrame, batch_id: int) -> bool:
-    """Adds one batch's sums to ``table`` unless they are there already.
-
-    The ledger names the stream and its batches. A store that another stream
-    has filled is refused: batch numbers of two streams do not compare. A batch
-    writes only its own domains; every ``MERGE_AFTER`` batches all are merged.
-    """
-    spark = batch_sums.sparkSession
-    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    applied = [row["applied"].rpartition("/") for row in table.applied().collect()]  # at most MERGE_AFTER rows
-    if any(owner != stream for owner, _, _ in applied):
-        raise ValueError(f"{table.root} belongs to another stream; use its checkpoint or a new store")
-    if any(int(number) >= batch_id for _, _, number in applied):
-        return False
-    ledger = spark.createDataFrame([(f"{stream}/{batch_id}",)], "applied STRING")
-    if len(applied) < MERGE_AFTER:
-        table.commit(batch_sums, ledger, add=True)
-    else:
-        table.commit(total_sums(table.rows().unionByName(batch_sums)), ledger)
-    return True
-
-
 def stream_domain_totals(
     spark: SparkSession,
     landing: str,
@@ -153,44 +129,87 @@ def stream_domain_totals(
     n: int = P.DEFAULT_TOP_N,
     file_format: str = "parquet",
     every: str | None = None,
+    copies_within: str | None = None,
 ) -> StreamingQuery:
     """Keeps the strict per-domain summary in ``store`` current as lines arrive.
 
     Each micro-batch is summarised on its own (partial aggregation, one row
-    per domain) and its sums are added to the stored ones. A store belongs to
-    the stream of its ``checkpoint``; any other is refused. With
+    per domain) and its sums are stored beside those of earlier ones. A store
+    belongs to the stream of its ``checkpoint``; any other is refused. With
     ``report_folder`` the updated top-``n`` report is also written after every
-    batch, into ``report_folder/batch=<id>``. Without ``every`` it processes
-    the files present at start and returns; with ``every`` (such as
-    ``"1 minute"``) it keeps running on that trigger.
+    batch. Without ``every`` it processes the files present at start and
+    returns; with ``every`` (such as ``"1 minute"``) it keeps running on that
+    trigger.
+
+    With ``copies_within`` (such as ``"1 hour"``) a file line that is
+    delivered again counts once, as long as its copies were received no
+    further apart. The stream remembers file lines for that time only.
     """
-    table = VersionedTable(spark, store, RUNNING_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(table, line_sums(batch, token), batch_id)
+        save_batch(line_sums(batch, token), store, batch_id)
         if report_folder is not None:
-            out = f"{report_folder.rstrip('/')}/batch={batch_id:010d}"
-            if not path_exists(spark, f"{out}/_SUCCESS"):  # a batch stopped while writing is written again
-                reports.report_from_summary(means(total_sums(table.rows())), unit, n).write.mode("append").parquet(out)
+            report = reports.report_from_summary(domain_totals_table(spark, store), unit, n)
+            save_batch(report, report_folder, batch_id)
 
-    writer = (
-        read_line_stream(spark, landing, files_per_batch, file_format)
-        .writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    lines = read_line_stream(spark, landing, files_per_batch, file_format)
+    if copies_within is not None:
+        lines = lines.withWatermark("received_at", copies_within).dropDuplicatesWithinWatermark(["log_file", "line_no"])
+    writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _start(writer, every)
 
 
 def domain_totals_table(spark: SparkSession, store: str) -> DataFrame:
     """The current per-domain summary kept by ``stream_domain_totals``."""
-    return means(total_sums(VersionedTable(spark, store, RUNNING_SCHEMA).rows()))
+    return means(total_sums(batch_rows(spark, store, RUNNING_SCHEMA)))
 
 
 def latest_report(spark: SparkSession, report_folder: str) -> DataFrame:
     """The report written after the latest batch by ``stream_domain_totals``."""
-    reports_df = spark.read.schema(REPORT_SCHEMA + ", batch INT").parquet(report_folder)
-    last = reports_df.agg(F.max("batch").alias("batch"))
-    return reports_df.join(last, "batch").select(*reports.REPORT_COLUMNS).distinct().orderBy("rank")
+    written = batch_rows(spark, report_folder, REPORT_SCHEMA)
+    last = written.agg(F.max("batch").alias("batch"))
+    return written.join(last, "batch").select(*reports.REPORT_COLUMNS).orderBy("rank")
+
+
+def gateway_hours(lines: DataFrame) -> DataFrame:
+    """``gateway, hour, requests, failed, sum_req_time`` of lines with a header time, a gateway, a status and a time.
+
+    The last ``statuscode`` and ``fullreqtime`` pairs count, and both have to be digits. A status of 500 to 599 is a
+    failure.
+    """
+    line = F.col("line")
+    digits = lambda key: F.when(C.last_field_value(line, key).rlike("^[0-9]+$"), C.last_field_value(line, key))
+    timed = lines.filter(line.rlike("^[^ ]{19} [^ ]+ ")).select(
+        C.header_gateway(line).alias("gateway"),
+        C.header_hour(line).alias("hour"),
+        digits("statuscode").cast("decimal(38,0)").between(500, 599).alias("failed"),
+        digits("fullreqtime").cast("double").alias("req_time"),
+    )
+    return timed.dropna().groupBy("gateway", "hour").agg(
+        F.count("*").alias("requests"), F.count_if("failed").alias("failed"), F.sum("req_time").alias("sum_req_time")
+    )
+
+
+def stream_gateway_health(
+    spark: SparkSession, landing: str, board: str, checkpoint: str, files_per_batch: int | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Keeps an hourly board of requests, server errors and mean request time per gateway as lines arrive.
+
+    A line counts in the hour of its header time however late it arrives, and once however often it is delivered.
+    So the stream remembers every file line it has seen; for long streams set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps them on disk.
+    """
+    lines = read_line_stream(spark, landing, files_per_batch).dropDuplicates(["log_file", "line_no"])
+    write = lambda batch, batch_id: save_batch(gateway_hours(batch), board, batch_id)
+    return _start(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), every)
+
+
+def gateway_health_board(spark: SparkSession, board: str) -> DataFrame:
+    """The current board of ``stream_gateway_health``: ``gateway, hour, requests, failed, avg_req_time``."""
+    added = batch_rows(spark, board, HEALTH_SCHEMA).groupBy("gateway", "hour").agg(
+        F.sum("requests").alias("requests"), F.sum("failed").alias("failed"), F.sum("sum_req_time").alias("time")
+    )
+    return added.select("gateway", "hour", "requests", "failed", (F.col("time") / F.col("requests")).alias("avg_req_time"))
 
 
 def stream_line_quarantine(
@@ -219,6 +238,7 @@ def stream_hourly_windows(
     checkpoint: str,
     token: str,
     lateness: str = "2 hours",
+    ahead: str = "10 minutes",
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -227,11 +247,15 @@ def stream_hourly_windows(
     The watermark trails the latest header time seen by ``lateness``; an hour
     is written once the watermark passes its end, and lines arriving after
     that are dropped. The state holds one row per open hour and domain.
+
+    A header time of more than ``ahead`` after the line was received comes
+    from a wrong clock. Such lines are left out: one of them would move the
+    watermark past hours that are still open.
     """
-    lines = read_line_stream(spark, landing, files_per_batch).select("line")
-    lines = lines.filter(~F.col("line").contains(F.lit(token)))
-    staged = lines.select(C.header_time("line", zone="UTC").alias("event_time"), "line")
-    req = X.extract_domain_requests(staged, keep=["event_time"]).filter(F.col("event_time").isNotNull())
+    lines = filters.exclude_containing(read_line_stream(spark, landing, files_per_batch), token)
+    staged = lines.select(C.header_time("line", zone="UTC").alias("event_time"), "received_at", "line")
+    req = X.extract_domain_requests(staged, keep=["event_time", "received_at"])
+    req = req.filter(F.col("event_time") <= F.col("received_at") + F.expr(f"INTERVAL {ahead}")).drop("received_at")
     windowed = (
         req.withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "domain")
@@ -257,16 +281,13 @@ def stream_summary_rollup(
 ) -> StreamingQuery:
     """Merges saved summary files as they land into running per-domain totals.
 
-    Lines without exactly four pieces go to ``quarantine/batch=<id>`` with
-    their reason; the others are merged with visit weights into ``store``.
+    Lines without exactly four pieces go to ``quarantine`` with their reason;
+    the others are merged with visit weights into ``store``.
     """
-    table = VersionedTable(spark, store, RUNNING_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        out = f"{quarantine.rstrip('/')}/batch={batch_id:010d}"
-        if not path_exists(spark, f"{out}/_SUCCESS"):  # a batch stopped while writing is written again
-            ST.summary_rejects(batch).write.mode("append").parquet(out)
-        _apply_batch(table, summary_sums(ST.parse_summary_lines(batch, keep=[])), batch_id)
+        save_batch(ST.summary_rejects(batch), quarantine, batch_id)
+        save_batch(summary_sums(ST.parse_summary_lines(batch, keep=[])), store, batch_id)
 
     writer = (
         read_summary_file_stream(spark, landing, files_per_batch)
@@ -278,5 +299,4 @@ def stream_summary_rollup(
 
 def rollup_table(spark: SparkSession, store: str) -> DataFrame:
     """The running totals kept by ``stream_summary_rollup``."""
-    return means(total_sums(VersionedTable(spark, store, RUNNING_SCHEMA).rows()))
-
+    return means(total_sums(batch_rows(spark, store, RUNNING_SCHEMA)))

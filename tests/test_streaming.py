@@ -2,13 +2,13 @@
 
 import datetime
 import os
+import shutil
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from proxylens.operators import quality
 from proxylens.plans import reports
-from proxylens.sources.versioned import VersionedTable
 from proxylens.streaming import jobs as stream
 
 
@@ -72,17 +72,43 @@ def test_store_refuses_another_stream(spark, scratch):
     assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, 0), "velmora"))
 
 
-def test_batches_write_their_own_domains_until_merged(spark, scratch, monkeypatch):
-    monkeypatch.setattr(stream, "MERGE_AFTER", 2)
-    landing, store, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "ckpt"))
-    table, stored = VersionedTable(spark, store, stream.RUNNING_SCHEMA), []
-    for wave in range(3):
-        land(spark, landing, wave)
-        stream.stream_domain_totals(spark, landing, store, ckpt, "velmora")
-        stored.append((len(table.current_folders()), table.rows().count()))
-        assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(all_lines(spark, wave), "velmora"))
-    own = [reports.strict_summary(spark.createDataFrame([(x,) for x in w], "line string"), "velmora").count() for w in WAVES]
-    assert stored == [(1, own[0]), (2, own[0] + own[1]), (1, reports.strict_summary(all_lines(spark, 2), "velmora").count())]
+def test_a_batch_that_stopped_while_writing_is_replaced(spark, scratch):
+    landing, store, ckpt, rep = (os.path.join(scratch, n) for n in ("in", "store", "ckpt", "reports"))
+    land(spark, landing, 0)
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", report_folder=rep)
+    totals, report = stream.domain_totals_table(spark, store), stream.latest_report(spark, rep)
+    before = [as_dict(totals), report.collect()]
+    for folder in (store, rep):  # as a stop in the middle of a commit leaves it: more part files than there should be
+        (own,) = os.listdir(folder)
+        part = next(n for n in os.listdir(os.path.join(folder, own, "batch=0")) if n.startswith("part-"))
+        shutil.copy(os.path.join(folder, own, "batch=0", part), os.path.join(folder, own, "batch=0", "part-half.parquet"))
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    stream.stream_domain_totals(spark, landing, store, ckpt, "velmora", report_folder=rep)
+    assert [as_dict(stream.domain_totals_table(spark, store)), stream.latest_report(spark, rep).collect()] == before
+
+
+def test_lines_delivered_again_count_once(spark, scratch):
+    landing, store, board = (os.path.join(scratch, n) for n in ("in", "store", "board"))
+    for name in ("first", "again"):
+        land(spark, os.path.join(landing, name), 1)
+        stream.stream_domain_totals(spark, landing, store, store + "-ckpt", "velmora", copies_within="1 hour")
+        assert as_dict(stream.domain_totals_table(spark, store)) == as_dict(reports.strict_summary(spark.createDataFrame([(x,) for x in WAVES[1]], "line string"), "velmora"))
+
+
+def test_gateway_health_counts_late_and_repeated_lines_once(spark, scratch):
+    landing, board = os.path.join(scratch, "in"), os.path.join(scratch, "board")
+    status = lambda code, hour, time=4: req("a.example", 1, time, hour, f'statuscode="200" statuscode="{code}" ')
+    waves = [
+        [(1, status(200, 5)), (2, status(503, 5, 8)), (3, status(499, 9)), (4, "junk"), (5, req("a.example", 1, 1))],
+        [(1, status(200, 5)), (2, status(503, 5, 8)), (6, status(500, 5, 3)), (7, status("x", 5)), (8, status(600, 1))],
+    ]
+    for i, rows in enumerate(waves):
+        df = spark.createDataFrame([("f", n, datetime.datetime(2024, 1, 1, 12), x) for n, x in rows], stream.LINES_SCHEMA)
+        df.coalesce(1).write.parquet(os.path.join(landing, f"wave-{i}"))
+        stream.stream_gateway_health(spark, landing, board, board + "-ckpt")
+    got = sorted((r["gateway"], r["hour"].hour, r["requests"], r["failed"], r["avg_req_time"]) for r in stream.gateway_health_board(spark, board).collect())
+    assert got == [("gw-01", 1, 1, 0, 4.0), ("gw-01", 5, 3, 2, 5.0), ("gw-01", 9, 1, 0, 4.0)]
 
 
 def test_quarantine_is_exactly_once(spark, scratch):
@@ -104,8 +130,9 @@ def test_hourly_windows_drop_late_lines(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("in", "h", "ckpt"))
     early = [(1, req("a.example", 10, 1, hour=0)), (2, req("a.example", 20, 1, hour=0)), (3, req("b.example", 5, 1, hour=5))]
     later = [(4, req("b.example", 7, 1, hour=9))]
-    late = [(5, req("a.example", 99, 1, hour=0))]
-    for name, rows in (("w0", early), ("w1", later), ("w2", late)):
+    later.append((6, req("b.example", 7, 1, hour=23)))  # from a clock that runs ahead
+    late = [(5, req("a.example", 99, 1, hour=0)), (7, req("c.example", 3, 1, hour=8))]
+    for name, rows in (("w0", early), ("w1", later), ("w2", late), ("w3", [(8, req("d.example", 1, 1, hour=12))])):
         df = spark.createDataFrame(
             [("f", n, datetime.datetime(2024, 1, 1, 12), x) for n, x in rows],
             "log_file string, line_no bigint, received_at timestamp, line string",
@@ -116,6 +143,7 @@ def test_hourly_windows_drop_late_lines(spark, scratch):
     # The hour-0 line of the last wave arrives after the watermark passed the end of hour 0: dropped.
     assert ("2024-01-01 00:00:00", "a.example", 2, 15.0) in got
     assert ("2024-01-01 05:00:00", "b.example", 1, 5.0) in got
+    assert ("2024-01-01 08:00:00", "c.example", 1, 3.0) in got  # the wrong clock has closed no hour
     assert all(v < 3 for _, _, v, _ in got)
 
 

@@ -31,9 +31,14 @@ def as_dict(df):
     return {r.domain: (round(r.avg_bytes, 9), round(r.avg_req_time, 9), r.visits, r.first_seen, r.last_seen) for r in df.collect()}
 
 
-def test_upsert_merges_and_keeps_unchanged_rows(spark, scratch):
-    store = totals.TotalsStore(spark, f"{scratch}/store")
-    got = as_dict(store.upsert(totals.saved_batches(saved_rows(spark)), base=stored(spark)))
+def merge(spark, folder, *batches):
+    for part in batches:
+        totals.add_batches(part, folder)
+    return as_dict(totals.current_totals(stored(spark), folder))
+
+
+def test_merging_keeps_unchanged_rows(spark, scratch):
+    got = merge(spark, f"{scratch}/merged", totals.saved_batches(saved_rows(spark)))
     d = datetime.date
     assert got["a"] == (round(1300 / 13, 9), round(310 / 13, 9), 13, d(2024, 4, 1), d(2024, 5, 3))
     assert got["new"] == (10.0, 1.0, 2, d(2024, 5, 3), d(2024, 5, 3))
@@ -42,44 +47,11 @@ def test_upsert_merges_and_keeps_unchanged_rows(spark, scratch):
 
 
 def test_rerun_merges_no_batch_twice(spark, scratch):
-    store = totals.TotalsStore(spark, f"{scratch}/store")
     batches = totals.saved_batches(saved_rows(spark))
-    first = as_dict(store.upsert(batches, base=stored(spark)))
-    again = as_dict(store.upsert(batches))
-    assert first == again
-    assert len(store.table.committed_versions()) == 2
+    assert merge(spark, f"{scratch}/one", batches, batches) == merge(spark, f"{scratch}/two", batches)
 
 
 def test_merging_in_parts_equals_merging_at_once(spark, scratch):
     batches = totals.saved_batches(saved_rows(spark))
-    whole = as_dict(totals.TotalsStore(spark, f"{scratch}/one").upsert(batches, base=stored(spark)))
-    store = totals.TotalsStore(spark, f"{scratch}/two")
-    store.upsert(batches.filter(batches.day == datetime.date(2024, 5, 2)), base=stored(spark))
-    parts = as_dict(store.upsert(batches))
-    assert parts == whole
-
-
-def test_uncommitted_version_is_ignored(spark, scratch):
-    import os
-
-    from proxylens.sources.versioned import VersionedTable
-
-    table = VersionedTable(spark, f"{scratch}/t", "domain string, visits bigint")
-    table.commit(spark.createDataFrame([("a", 1)], "domain string, visits bigint"), spark.createDataFrame([("b1",)], "applied string"))
-    # A later write that stopped before its commit marker: a folder without _SUCCESS.
-    os.makedirs(f"{scratch}/t/v=0000000001.interrupted/kind=rows")
-    assert [n for n, _ in table.committed_versions()] == [0]
-    assert [tuple(r) for r in table.rows().collect()] == [("a", 1)]
-    assert [r.applied for r in table.applied().collect()] == ["b1"]
-    table.commit(spark.createDataFrame([("a", 2)], "domain string, visits bigint"), table.applied())
-    assert [n for n, _ in table.committed_versions()] == [0, 1]
-    assert [tuple(r) for r in table.rows().collect()] == [("a", 2)]
-
-
-def test_initialize_refuses_a_store_with_versions(spark, scratch):
-    import pytest
-
-    store = totals.TotalsStore(spark, f"{scratch}/store")
-    store.initialize(stored(spark))
-    with pytest.raises(FileExistsError):
-        store.initialize(stored(spark))
+    early = batches.filter(batches.day == datetime.date(2024, 5, 2))
+    assert merge(spark, f"{scratch}/one", early, batches.exceptAll(early), early) == merge(spark, f"{scratch}/two", batches)
