@@ -16,6 +16,9 @@ from proxylens.llm.shared import saved
 #: Frequent slots with a class of their own, and classes that the other slots share. The network predicts classes.
 FREQUENT, CLASSES = 192, 63
 PAD = FREQUENT + CLASSES
+#: The network first predicts the group of a class, then the class among the ``GROUP`` ones of that group.
+GROUP = 16
+GROUPS = PAD // GROUP + 1
 #: Slots by which words are dealt to classes, words seen on each side, and size of the hidden layer.
 SLOTS, SIDE, HIDDEN = 1 << 16, 3, 32
 #: The most frequent words, whose counts are broadcast; those of all others are joined.
@@ -80,7 +83,10 @@ def first_parameters(seed: int = 5) -> Parameters:
     """Small random weights: one table of word vectors for each place beside the predicted word, and the output layer."""
     dice = np.random.default_rng(seed)
     around = dice.normal(0, 0.1, (2 * SIDE, PAD + 1, HIDDEN))
-    return {"around": around.astype(np.float32), "out": dice.normal(0, 0.1, (HIDDEN, PAD)).astype(np.float32), "usual": np.zeros(PAD, np.float32)}
+    layer = lambda size: dice.normal(0, 0.1, (HIDDEN, size)).astype(np.float32)
+    usual = np.zeros(GROUPS * GROUP, np.float32)
+    usual[PAD:] = -1e9  # nothing to predict
+    return {"around": around.astype(np.float32), "group": layer(GROUPS), "group_usual": np.zeros(GROUPS, np.float32), "out": layer(len(usual)), "usual": usual}
 
 
 def padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,14 +98,25 @@ def padded(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return row, np.repeat(starts - np.r_[0, np.cumsum(lengths)[:-1]], lengths) + np.arange(lengths.sum())
 
 
-def predict(p: Parameters, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows around the places ``at``, the hidden layer, and log-probabilities of every token there."""
+def by_group(row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """The order that puts the places ``at`` side by side if their tokens share a group, and where each group then lies."""
+    groups = row[at] // GROUP
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS))
+    return order, [slice(a, b) for a, b in zip(np.r_[0, ends[:-1]], ends)]
+
+
+def windows_at(p: Parameters, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens around the places ``at``, and the hidden layer there."""
     windows = np.stack([row[at + d] for d in range(-SIDE, SIDE + 1) if d])
-    hidden = np.tanh(sum(table[w] for table, w in zip(p["around"], windows)))
-    scores = hidden @ p["out"] + p["usual"]
+    return windows, np.tanh(sum(table[w] for table, w in zip(p["around"], windows)))
+
+
+def log_chances(hidden: np.ndarray, layer: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Log-probabilities of each output of ``layer``."""
+    scores = hidden @ layer + usual
     scores -= scores.max(1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-    return windows, hidden, scores
+    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
 def sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -113,12 +130,27 @@ def sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def train_on(p: Parameters, speeds: Parameters, row: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
     """One step of adaptive gradient descent, in place."""
-    windows, hidden, logs = predict(p, row, at)
-    error = np.exp(logs, out=logs)
-    error[np.arange(len(at)), row[at]] -= 1
-    error /= len(at)
-    back = (error @ p["out"].T) * (1 - hidden**2)
-    slopes = {"around": np.stack([sums_by_token(w, back) for w in windows]), "out": hidden.T @ error, "usual": error.sum(0)}
+    order, parts = by_group(row, at)
+    at = at[order]
+    windows, hidden = windows_at(p, row, at)
+    slopes = {"out": np.zeros_like(p["out"]), "usual": np.zeros_like(p["usual"])}
+
+    def errors(logs: np.ndarray, right: np.ndarray) -> np.ndarray:
+        error = np.exp(logs)
+        error[np.arange(len(right)), right] -= 1
+        return error / len(at)
+
+    error = errors(log_chances(hidden, p["group"], p["group_usual"]), row[at] // GROUP)
+    slopes |= {"group": hidden.T @ error, "group_usual": error.sum(0)}
+    back = error @ p["group"].T
+    for group, part in enumerate(parts):
+        if part.start < part.stop:
+            own = slice(group * GROUP, (group + 1) * GROUP)
+            error = errors(log_chances(hidden[part], p["out"][:, own], p["usual"][own]), row[at[part]] % GROUP)
+            slopes["out"][:, own], slopes["usual"][own] = hidden[part].T @ error, error.sum(0)
+            back[part] += error @ p["out"][:, own].T
+    back *= 1 - hidden**2
+    slopes["around"] = np.stack([sums_by_token(w, back) for w in windows])
     for name, slope in slopes.items():
         speeds[name] += slope**2
         p[name] -= rate * slope / np.sqrt(speeds[name] + 1e-8)
@@ -161,8 +193,16 @@ def text_scores(p: Parameters, texts: list[np.ndarray]) -> np.ndarray:
     row, places = padded(texts)
     logs = np.zeros(len(places) + 1)
     for i in range(0, len(places), BATCH):
-        at = places[i : i + BATCH]
-        logs[i : i + len(at)] = predict(p, row, at)[2][np.arange(len(at)), row[at]]
+        order, parts = by_group(row, places[i : i + BATCH])
+        at = places[i : i + BATCH][order]
+        hidden = windows_at(p, row, at)[1]
+        found = log_chances(hidden, p["group"], p["group_usual"])[np.arange(len(at)), row[at] // GROUP]
+        for group, part in enumerate(parts):
+            if part.start < part.stop:
+                own = slice(group * GROUP, (group + 1) * GROUP)
+                inner = log_chances(hidden[part], p["out"][:, own], p["usual"][own])
+                found[part] += inner[np.arange(len(inner)), row[at[part]] % GROUP]
+        logs[i + order] = found
     ends = np.cumsum([len(x) for x in texts])
     summed = np.r_[0.0, np.cumsum(logs[:-1])]
     return summed[ends] - summed[np.r_[0, ends[:-1]]]
@@ -173,7 +213,8 @@ def score_texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     A network with one hidden layer predicts the class of each word from three words on either side; within its class,
     a word is as likely as it is frequent in the corpus. The network is trained on the same documents, and every word
-    of them is in the vocabulary. Null and empty texts have no words, the sum 0 and a null mean. Repeated rows are
+    of them is in the vocabulary. Each task trains on its own texts and the networks are averaged, so scores differ a
+    little with how the texts are dealt to tasks. Null and empty texts have no words, the sum 0 and a null mean. Repeated rows are
     scored one by one.
     """
     context = documents.sparkSession.sparkContext

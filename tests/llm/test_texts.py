@@ -195,6 +195,8 @@ def test_summed_scores_match_single_windows():
             hidden = np.zeros(pseudo_likelihood.HIDDEN)
             for k, d in enumerate(d for d in range(-3, 4) if d):
                 hidden += p["around"][k][text[i + d] if 0 <= i + d < len(text) else pseudo_likelihood.PAD]
-            scores = np.tanh(hidden) @ p["out"] + p["usual"]
-            alone += scores[token] - np.log(np.exp(scores).sum())
+            groups = np.tanh(hidden) @ p["group"] + p["group_usual"]
+            group, size = int(token) // pseudo_likelihood.GROUP, pseudo_likelihood.GROUP
+            scores = (np.tanh(hidden) @ p["out"] + p["usual"])[group * size : (group + 1) * size]
+            alone += groups[group] - np.log(np.exp(groups).sum()) + scores[token % size] - np.log(np.exp(scores).sum())
         assert score == pytest.approx(alone, rel=1e-4, abs=1e-6)
