@@ -2,6 +2,9 @@
 
 import itertools
 import re
+import time
+
+import pytest
 
 from proxylens.llm import main_text, url_rules
 
@@ -34,6 +37,31 @@ def test_text_beside_the_longest_paragraph_stays():
     assert main_text.main_text(page) == f"Heading\n\n{long.strip()}\n\nA short end."
 
 
+@pytest.mark.parametrize("between", ["<svg/>", "<iframe src='x' />", "<title-card>", "<svg>", '<p class="a>', "<a title='x > y' href=\"b\">", "<div class='a' <b>"])
+def test_odd_tags_take_no_text(between):
+    first, second = "A first paragraph, with some text in it.", "A second one, about as long as that."
+    assert main_text.main_text(f'<article><p>{first}</p>{between}<p class="b">{second}</p></article>') == f"{first}\n\n{second}"
+
+
+def test_parts_of_an_article():
+    text = "A paragraph, with some text in it, and more."
+    page = f"""<body><header><h2>Site</h2></header><article><header><h1>Headline</h1></header><p>{text}</p>
+    <section id="related-work"><p>Related work, {text}</p></section><div class="related-posts"><p>Also read, {text}</p></div>
+    <div class="share"><p>Share it</p></div><div class="ad-slot-3"><p>Buy, {text}</p></div></article></body>"""
+    assert main_text.main_text(page) == f"Headline\n\n{text}\n\nRelated work, {text}"
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<font>", "<a ", "<a '", "<svg>", "</b>", "<!-- ", "<div>x", "<font>x<p>y", "<li><b>", '<a "'])
+def test_time_grows_with_the_page(piece):
+    def seconds(size):
+        began = time.process_time()
+        main_text.main_text("<article><p>Text.</p>" + piece * (size // len(piece)))
+        return time.process_time() - began
+
+    seconds(10_000)
+    assert seconds(800_000) < 16 * max(seconds(100_000), 0.05)
+
+
 def test_odd_pages(spark):
     pages = [None, "", "no markup at all", "<p>open <b>ended", "<!-- only a comment", "<nav>menu</nav>", "<article><p>" + "word " * 50_000]
     table = spark.createDataFrame([(i, None, p, "clash") for i, p in enumerate(pages)], "page_id long, url string, html string, text string")
