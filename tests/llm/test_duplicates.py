@@ -82,6 +82,21 @@ def test_near_duplicates_match_brute_force(spark, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_components(table, size, percent)
 
 
+def test_pages_of_a_template_are_not_paired(spark, monkeypatch):
+    """Pages share most words but differ too much to link; work grows with the pages, not with their pairs."""
+    dice, tested = random.Random(8), []
+    word = lambda: f"w{dice.randrange(10**6)}"
+    template, part = ([word() for _ in range(100)] for _ in range(2))
+    verified = ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: tested.append(pairs.count()) or verified(pairs, *rest))
+    texts = [" ".join([*template, *(part if i % 3 else []), *(word() for _ in range(60 if i % 3 else 30))]) for i in range(400)]
+    texts += [f"{texts[7]} more", f"{texts[9]} more"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(docs).collect()}
+    assert found == {**{i: i for i in range(400)}, 400: 7, 401: 9}
+    assert tested[0] < len(texts)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", None, None), (3, "a b c", None, None), (3, "a b c", None, None)], DOCS)
     assert sorted((r["doc_id"], r["component_id"]) for r in ngram_join.near_duplicates(docs).collect() if r["doc_id"]) == [(3, 3), (3, 3)]
