@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from proxylens.llm.shared import plain_words, saved
+from proxylens.llm.shared import look_up, plain_words, saved
 
 #: Word positions that a seed compares; the positions between may differ. Wherever three tenths of 12 to 15 words are
 #: changed, one of these seeds still fits; the first one finds short runs beside inserted words.
 SEEDS = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 2, 5), (0, 1, 3, 6))
-#: Seeds of a benchmark up to this number are broadcast (under 100 MB); beyond it both sides are shuffled.
-BROADCAST_SEEDS = 2_000_000
+#: Seeds of a benchmark up to this number are broadcast. Each is a hash and three numbers, so they stay below 100 MB.
+BROADCAST_SEEDS = 1_000_000
 #: Words by which a passage may shift against its item, to either side of a hit.
 SHIFT = 2
 #: A stretch of words is one number: its score in thousandths, times ``LENGTHS``, plus its length.
@@ -70,6 +70,22 @@ def best_stretch(item: Column, part: Column, least_words: int, least_same: float
     return F.aggregate(F.sequence(F.lit(0), F.size(item) - 1), start, step, best)
 
 
+def _hits(texts: DataFrame, keys: DataFrame, seeds: Sequence[Sequence[int]]) -> DataFrame:
+    """``doc_id, words, item, length, at`` wherever a seed of ``texts`` is one of ``keys`` (hash, item, length, item_at).
+
+    ``at`` is the word at which the item would begin. Where there are too many keys to broadcast, only hashes and
+    places are shuffled, frequent ones over many tasks, and a text's words meet its hits afterwards.
+    """
+    start = (F.col("at") - F.col("item_at")).alias("at")
+    if keys.count() <= BROADCAST_SEEDS:
+        return seed_hashes(texts, seeds).join(F.broadcast(keys), "hash").select("doc_id", "words", "item", "length", start)
+    texts = texts.withColumn("text", F.xxhash64("words"))
+    placed = saved(seed_hashes(texts.drop("doc_id"), seeds).select("text", "at", "hash"), "text-seeds")
+    used = saved(placed.join(keys.select("hash").distinct(), "hash", "left_semi").groupBy("hash").agg(F.count("*").alias("n")), "used-seeds")
+    found = look_up(placed, keys.join(used, "hash"), "hash", "n", F.struct("text", "at"), "inner", placed.count())
+    return texts.join(found.select("text", "item", "length", start).distinct(), "text").drop("text")
+
+
 def contaminated_passages(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -90,7 +106,7 @@ def contaminated_passages(
     is reported once per item and place.
     """
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("words")).filter(F.size("words") > 0)
-    items = saved(items.distinct(), "items")
+    items = saved(items.distinct().withColumn("item", F.monotonically_increasing_id()), "items")
     short = items.filter(F.size("words") < least_words)
     runs = [tuple(range(r["n"])) for r in short.select(F.size("words").alias("n")).distinct().collect()]  # fewer than ``least_words``
     texts = documents.select(F.col(id_col).alias("doc_id"), plain_words(F.col(text_col)).alias("words"))
@@ -98,14 +114,14 @@ def contaminated_passages(
     if runs:
         whole = F.coalesce(*(F.when(F.size("words") == len(run), seed_hash(run, F.lit(0))) for run in runs))
         keys = keys.unionByName(short.select("*", F.lit(0).alias("at"), whole.alias("hash")))
-    keys = keys.select("hash", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
-    keys = F.broadcast(keys) if keys.count() <= BROADCAST_SEEDS else keys
-    start = F.col("at") - F.col("item_at")
+    keys = saved(keys.select("hash", "item", F.size("words").alias("length"), F.col("at").alias("item_at")).distinct(), "seeds")
+    hits = _hits(texts, keys, list(dict.fromkeys([*map(tuple, seeds), *runs])))
+    start = F.col("at")
     missing = F.greatest(SHIFT - start, F.lit(0))  # places before the document's first word
-    part = F.slice("words", F.greatest(start - SHIFT, F.lit(0)) + 1, F.size("item") + 2 * SHIFT - missing)
+    part = F.slice("words", F.greatest(start - SHIFT, F.lit(0)) + 1, F.col("length") + 2 * SHIFT - missing)
     part = F.concat(F.array_repeat(F.lit(None).cast("string"), missing), part)
-    hits = seed_hashes(texts, dict.fromkeys([*map(tuple, seeds), *runs])).join(keys, "hash")
-    found = hits.select("doc_id", "item_id", start.alias("at"), "item", part.alias("part")).distinct()
+    hits = hits.select("doc_id", "item", "at", part.alias("part")).distinct()
+    found = hits.join(items.withColumnRenamed("words", "_words"), "item").select("doc_id", "item_id", "at", F.col("_words").alias("item"), "part")
     best = best_stretch(F.col("item"), F.col("part"), least_words, least_same)
     same_run = F.slice("part", SHIFT + 1, F.size("item")) == F.col("item")
     all_equal = F.size("item").cast("long") * F.lit((1000 - round(least_same * 1000)) * LENGTHS + 1)
@@ -123,8 +139,12 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, **options
     return passages.groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("same").alias("same"))
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
-    """``documents`` without those that hold benchmark passages, all columns unchanged."""
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, least_item: int = 5, **options: object) -> DataFrame:
+    """``documents`` without those that hold benchmark passages, all columns unchanged.
+
+    Items of fewer than ``least_item`` words are no evidence, because such phrases stand in many clean documents.
+    """
     id_col = str(options.get("id_col", "doc_id"))
-    leaks = saved(contaminated_passages(documents, benchmark, **options).select(F.col("doc_id").alias("_leak_id")).distinct(), "leaks")
+    telling = benchmark.filter(F.size(plain_words(F.col("text"))) >= least_item)
+    leaks = saved(contaminated_passages(documents, telling, **options).select(F.col("doc_id").alias("_leak_id")).distinct(), "leaks")
     return documents.join(leaks, documents[id_col].eqNullSafe(leaks["_leak_id"]), "left_anti")

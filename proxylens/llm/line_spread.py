@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, functions as F
 from proxylens.llm.shared import look_up, saved
 
 
+#: ASCII white space, which counts neither at a line's ends nor as its text.
+WHITE_SPACE = " \t\n\v\f\r"
+
+
 def site_spread(lines: DataFrame, sites: int, margin: float = 0.2) -> DataFrame:
     """``line, n``: lines (``line, site``) found on at least ``sites`` distinct sites, with their number of rows.
 
@@ -33,7 +37,7 @@ def without_shared_lines(
     """
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(site_col).cast("string"), F.lit("\x00")).alias("site"), F.split(text_col, "\n").alias("lines"))
     placed = texts.select("doc_id", "site", F.posexplode("lines").alias("at", "words"))
-    placed = placed.withColumn("words", F.lower(F.trim("words"))).filter("words <> ''")
+    placed = placed.withColumn("words", F.lower(F.btrim("words", F.lit(WHITE_SPACE)))).filter("words <> ''")
     placed = saved(placed.select("doc_id", "site", "at", F.xxhash64("words").alias("line")), "lines")
     shared = saved(site_spread(placed.select("line", "site"), sites), "shared")
     found = look_up(placed.select("doc_id", "at", "line"), shared, "line", "n", F.struct("doc_id", "at"), "left_semi", placed.count())

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from proxylens.llm.shared import saved
+from proxylens.llm.shared import look_up, saved
 
 #: Steps into which the ranks of a source are cut to find where its target is met.
 STEPS = 1 << 14
@@ -18,7 +18,7 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, most: float) -> DataFrame:
-    """Adds ``target`` to ``sizes`` (source, source_size): each source's share of ``budget`` times all sizes.
+    """Adds ``target`` to ``sizes`` (source, source_size and others): each source's share of ``budget`` times all sizes.
 
     Sources in order of code points, null last, take ``weights`` in turn. No target exceeds ``most`` times its
     source's size; what is above goes to the others by weight, until none is above. There is one row per source,
@@ -37,7 +37,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, mo
     level = weighed.withColumn("level", left / F.sum("weight").over(after))
     open_level = F.max(F.when(F.col("level") <= F.col("cap") / F.col("weight"), F.col("level"))).over(everything)
     target = F.least("cap", F.coalesce(open_level * F.col("weight"), F.col("cap")))
-    return level.select("source", "source_size", target.alias("target"))
+    return level.select(*sizes.columns, target.alias("target"))
 
 
 def mix_sources(
@@ -53,21 +53,27 @@ def mix_sources(
     """How often each document enters a mix that gives every source its target number of words.
 
     A source whose target is r times its size takes floor(r) certain copies of each document. The rest is drawn by
-    Pareto order sampling: with u a fixed random number of the document and p the part of r behind the point,
-    documents are taken in order of (u / (1 - u)) / (p / (1 - p)) until the target is met as closely as whole
-    documents allow. The number u comes from the id and ``seed``, so a rerun gives the same mix. Empty and null
+    Pareto order sampling with unequal chances: a document's chance p of one more copy is the part of r behind the
+    point, times the logarithm of the document's length relative to the source's mean over words. So long documents
+    come more often than short ones. With u a fixed random number of the document, documents are taken in order of
+    (u / (1 - u)) / (p / (1 - p)) until the target is met as closely as whole documents allow. The number u comes from the id and ``seed``, so a rerun gives the same mix. Empty and null
     texts have size 0 and are never taken; a null source is a source of its own; repeated rows are ranked one by
     one. Returns ``doc_id, source, size, source_size, target, copies, taken``.
     """
     sized = saved(documents.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # A letter before each name keeps null apart from an empty name.
+    sized = sized.withColumn("name", F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
+    weight = F.log2(F.col("size") + 1.0)
+    sizes = sized.groupBy("name", "source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"), F.sum(weight * F.col("size")).alias("weights"))
     targets = source_targets(sizes, weights, budget, most)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = targets.withColumn("whole", F.floor(rate + 1e-12)).withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-    targets = saved(targets.withColumn("wanted", F.col("part") * F.col("source_size")).withColumnRenamed("source", "_source"), "targets")
-    known = sized.join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    targets = saved(targets.withColumn("wanted", F.col("part") * F.col("source_size")).drop("source"), "targets")
+    known = look_up(sized, targets, "name", "n", F.col("doc_id"), "inner", sized.count()).drop("name")
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    odds = u / (1 - u) * (1 - F.col("part")) / F.greatest(F.col("part"), F.lit(1e-12))
+    chance = F.col("part") * weight * F.try_divide(F.col("source_size"), F.col("weights"))
+    chance = F.least(F.greatest(F.coalesce(chance, F.lit(0.0)), F.lit(1e-12)), F.lit(1 - 1e-12))
+    odds = u / (1 - u) * (1 - chance) / chance
     ranked = known.withColumn("odds", odds).withColumn("step", F.floor(F.col("odds") / (1 + F.col("odds")) * STEPS))
     steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)

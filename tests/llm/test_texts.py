@@ -76,6 +76,12 @@ def test_lines_of_many_sites_go(spark):
     assert got[23] == ("local\nlocal", 0) and got[30] == ("seven", 0)
 
 
+def test_white_space_of_shared_lines(spark):
+    rows = [(i, f"Menu\r\n\t\nown {i}" if i % 2 else "\vmenu \n\t\n", f"site{i}", None) for i in range(9)]
+    got = {r["doc_id"]: r["text"] for r in line_spread.without_shared_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: f"\t\nown {i}" if i % 2 else "\t\n" for i in range(9)}
+
+
 def shares(sizes, weights, budget, most):
     """Targets by handing out the excess again and again."""
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
@@ -112,7 +118,21 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_benchmark_passages_with_changed_words(spark):
+def test_long_documents_have_better_chances(spark):
+    """The chance of a second copy follows the logarithm of the length."""
+    rows = [(i, "w " * (7 if i % 2 else 255), "a" if i < 8000 else "b", None) for i in range(12000)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), weights=(1, 1), budget=1.0).filter("source = 'b'").collect()
+    rate = got[0]["target"] / got[0]["source_size"]
+    copies = {size: np.mean([r["copies"] for r in got if r["size"] == size]) - int(rate) for size in (7, 255)}
+    mean = (7 * 3 + 255 * 8) / 262
+    assert 0 < rate % 1 < 0.9
+    for size, weight in ((7, 3), (255, 8)):
+        assert copies[size] == pytest.approx((rate % 1) * weight / mean, abs=0.05)
+
+
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_benchmark_passages_with_changed_words(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", broadcast)
     dice = random.Random(4)
     items = [prose(dice, n) for n in (15, 30, 60)] + ["too short", None]
     changed = items[1].split()
@@ -122,12 +142,15 @@ def test_benchmark_passages_with_changed_words(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {r["doc_id"]: r["item_ids"] for r in decontaminate.contaminated_documents(docs, benchmark).collect()}
     assert got == {0: [0], 1: [1], 2: [2], 4: [3]}
-    clean = decontaminate.without_benchmark(docs, benchmark)
+    clean = decontaminate.without_benchmark(docs, benchmark, least_item=1)
     assert clean.columns == docs.columns and clean.count() == 6
+    assert decontaminate.without_benchmark(docs, benchmark).count() == 8  # a phrase of two words is no evidence
     assert decontaminate.without_benchmark(docs, benchmark.limit(0)).count() == 14
 
 
-def test_benchmark_passages_quoted_in_part(spark):
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_benchmark_passages_quoted_in_part(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", broadcast)
     dice = random.Random(7)
     long, middle, short = (prose(dice, n).split() for n in (59, 40, 20))
     texts = [long[15:45], middle[:20] + ["inserted"] + middle[20:], middle[:20] + middle[21:], short[:10] + ["inserted"] + short[10:], short[:9] + short[10:], long[:8] + long[30:38]]
