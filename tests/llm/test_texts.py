@@ -58,6 +58,23 @@ def test_licence_variants_and_notices_in_longer_sentences(spark):
     assert got == {i: [name] for i, name in enumerate(wanted.values())}
 
 
+def test_versions_identifiers_and_whole_texts(spark):
+    wanted = {
+        "This work is licensed under the GNU General Public License, version 1.": ["GPL"],
+        "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+        "SPDX-License-Identifier: GPL-1.0": None,
+        "Distributed under the MIT License.": ["MIT"],
+        "This work is licensed under a Creative Commons Attribution 2.5 Generic License.": ["CC-BY-2.5"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 2.0 Generic License.": ["CC-BY-SA-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc.": ["GPL-3.0"],
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
+    }
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(wanted)], DOCS)
+    got = {r["doc_id"]: r["licences"] for r in licence_scan.document_licences(docs).collect()}
+    assert [got.get(i) for i in range(len(wanted))] == list(wanted.values())
+    assert licence_scan.document_licences(docs.limit(0)).count() == 0
+
+
 def test_dice_matches_brute_force(spark):
     text = "This work is licensed under the GNU General Public License, version 2 or later."
     found = licence_scan.licence_passages(spark.createDataFrame([(1, text, None, None)], DOCS), least=0.5).first()
