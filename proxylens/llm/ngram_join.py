@@ -15,6 +15,8 @@ from proxylens.llm.shared import linked_groups, look_up, saved
 SLOTS = 1 << 20
 #: Documents of a shared shingle that are paired with each other; more are compared with their centre first.
 SMALL = 24
+#: Documents far from their centre that are paired with all that meet them in a shingle; more get a new centre.
+FEW_FAR = 200
 #: Estimated partners at which a prefix takes one more shingle and asks for one more match.
 COSTS = (16, 64, 256)
 #: Ids of candidate texts up to this number are broadcast (8 MB); beyond it their texts are shuffled.
@@ -147,7 +149,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _beside_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """``centre, id, n, far, prefix``: each member compared with its centre, no larger than itself.
+    """``centre, id, n, both, far, prefix``: each member compared with its centre, which is no larger than itself.
 
     If one of two linked documents doesn't link to the centre (it is ``far``), they share shingles that the centre
     lacks: what both have in common is more than the far one has in common with the centre. How many follows from the
@@ -167,39 +169,41 @@ def _beside_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, per
                 if far:
                     partner = max(p, -(-percent * n // 100))
                     least = max(least, -(-percent * (n + partner) // (100 + percent)) - both)
-                rows.append((centre, member, n, far, beyond[: max(0, len(beyond) - least + 1)].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["centre", "id", "n", "far", "prefix"])
+                rows.append((centre, member, n, both, far, beyond[: max(0, len(beyond) - least + 1)].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["centre", "id", "n", "both", "far", "prefix"])
 
     sizes = members.groupBy("centre").agg(F.count("*").alias("size"))
     centres = saved(sizes.join(sets.withColumnRenamed("id", "centre"), "centre").withColumnRenamed("shingles", "theirs"), "centres")
     near = look_up(members, centres, "centre", "size", F.col("id"), "inner", members.count())
     near = near.join(sets.withColumnRenamed("shingles", "ours"), "id").select("centre", "id", "theirs", "ours")
-    return saved(near.mapInPandas(compare, "centre long, id long, n long, far boolean, prefix array<long>"), "compared")
+    return saved(near.mapInPandas(compare, "centre long, id long, n long, both long, far boolean, prefix array<long>"), "compared")
 
 
 def _around_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links and further candidate pairs (a, b) among documents that share a common shingle, without pairing them all.
 
     ``members`` has ``centre, id``. Documents that link to their centre are linked to each other through it. A far one
-    can still link to another member, and then meets it in a shingle that the centre lacks. Few documents that meet
-    there are candidates; many get a centre of their own, until none are left. All of them share one shingle more
+    can still link to another member, and then meets it in a shingle that the centre lacks. Few far ones are paired
+    with all that meet them there; many get a centre of their own, until none are left. All of them share one shingle more
     than before, which ends this.
     """
     links = pairs = members.sparkSession.createDataFrame([], "a long, b long")
     while not members.isEmpty():
         near = _beside_centres(members, sets, levels, percent)
         links = links.union(near.filter(~F.col("far")).select("centre", "id"))
-        parts = near.select("id", "n", "far", "centre", F.explode("prefix").alias("shingle")).withColumn("key", F.xxhash64("centre", "shingle"))
-        parts = parts.drop("centre", "shingle")
-        held = parts.groupBy("key").agg(F.count("*").alias("size"), F.max("far").alias("any"), F.min(F.struct("n", "id"))["id"].alias("middle"))
-        held = saved(held.filter("size > 1 and any").withColumn("holders", F.col("size")).drop("any"), "met")
+        parts = near.select("id", "n", "both", "far", "centre", F.posexplode("prefix").alias("at", "shingle"))
+        parts = parts.select("id", "n", "both", "far", (F.col("n") - F.col("both") - F.col("at")).alias("left"), F.xxhash64("centre", "shingle").alias("key"))
+        held = parts.groupBy("key").agg(F.count("*").alias("size"), F.count_if("far").alias("apart"), F.min(F.struct("n", "id"))["id"].alias("middle"))
+        held = saved(held.filter("size > 1 and apart > 0"), "met")
         common = saved(look_up(parts, held, "key", "size", F.col("id"), "inner", parts.count()), "meeting")
-        few = common.filter(F.col("holders") <= SMALL)
-        a, b = (few.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "far"))) for x in "ab")
-        alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        found = a.join(b, "key").filter((F.col("id_a") < F.col("id_b")) & (F.col("far_a") | F.col("far_b")) & alike)
+        few = common.filter(F.col("apart") <= FEW_FAR)
+        a, b = (few.select("key", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "both", "far", "left"))) for x in "ab")
+        # What linked documents share beyond the centre must still lie ahead where they first meet.
+        beyond = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-9) - F.least("both_a", "both_b")
+        alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (F.least("left_a", "left_b") >= beyond)
+        found = a.filter("far_a").join(b, "key").filter((~F.col("far_b") | (F.col("id_a") < F.col("id_b"))) & (F.col("id_a") != F.col("id_b")) & alike)
         pairs = pairs.union(found.select("id_a", "id_b"))
-        members = common.filter(F.col("holders") > SMALL).filter("id <> middle").select(F.col("middle").alias("centre"), "id").distinct()
+        members = common.filter(F.col("apart") > FEW_FAR).filter("id <> middle").select(F.col("middle").alias("centre"), "id").distinct()
         members = saved(members, "members")
     return links, pairs
 

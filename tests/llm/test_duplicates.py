@@ -62,7 +62,8 @@ def brute_components(texts, size, percent):
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicates_match_brute_force(spark, size, percent):
+def test_near_duplicates_match_brute_force(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(ngram_join, "FEW_FAR", 5 if size == 3 else 200)
     dice = random.Random(size)
     word = lambda: f"w{dice.randrange(3000)}"
     texts = []
