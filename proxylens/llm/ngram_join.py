@@ -89,10 +89,10 @@ def in_order(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def prefixes(texts: DataFrame, levels: np.ndarray, words_each: int, percent: int) -> DataFrame:
-    """``doc_id, n, digest, matches, prefix``: each document's rarest shingles and the matches it asks for.
+    """``doc_id, n, digest, matches, centre, prefix``: each document's rarest shingles and the matches it asks for.
 
     Two sets of n shingles that reach ``percent`` share at least k of their n - ceil(n * percent / 100) + k rarest.
-    The more partners the prefix is expected to meet, the larger k.
+    The more partners the prefix is expected to meet, the larger k. ``centre`` tells how common the prefix is.
     """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
@@ -109,10 +109,11 @@ def prefixes(texts: DataFrame, levels: np.ndarray, words_each: int, percent: int
                 cost = float(np.exp2(heights[:usual]).sum() - usual)
                 matches = 1 + sum(cost > c for c in COSTS)
                 kept = first[: usual - 1 + matches] if percent * (n + 1) <= 100 * n else first[:0]
-                rows.append((doc_id, n, blake2b(own.tobytes(), digest_size=16).digest(), matches, kept.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "matches", "prefix"])
+                centre = float(heights.mean()) if n else 0.0
+                rows.append((doc_id, n, blake2b(own.tobytes(), digest_size=16).digest(), matches, centre, kept.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "matches", "centre", "prefix"])
 
-    return texts.mapInPandas(build, "doc_id long, n long, digest binary, matches int, prefix array<long>")
+    return texts.mapInPandas(build, "doc_id long, n long, digest binary, matches int, centre double, prefix array<long>")
 
 
 def _reaches(a: int, b: int, both: int, percent: int) -> bool:
@@ -179,10 +180,10 @@ def _beside_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, per
     return saved(near.mapInPandas(compare, "centre long, id long, n long, both long, far boolean, prefix array<long>"), "compared")
 
 
-def _around_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links and further candidate pairs (a, b) among documents that share a common shingle, without pairing them all.
+def _around_smallest(members: DataFrame, sets: DataFrame, levels: np.ndarray, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links and candidate pairs (a, b) among documents most of which differ too much to link, without pairing them all.
 
-    ``members`` has ``centre, id``. Documents that link to their centre are linked to each other through it. A far one
+    ``members`` has ``centre, id``; a centre is the smallest of its group. Documents that link to their centre are linked to each other through it. A far one
     can still link to another member, and then meets it in a shingle that the centre lacks. Few far ones are paired
     with all that meet them there; many get a centre of their own, until none are left. All of them share one shingle more
     than before, which ends this.
@@ -208,6 +209,68 @@ def _around_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, per
     return links, pairs
 
 
+def _around_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """Links among documents that share a common shingle, without pairing them all.
+
+    ``members`` has ``centre, id``. Each document is compared with its centre. Those that link to it are linked to
+    each other through it. A document that does not can still link to another member; then both differ from the
+    centre in the same shingles, so a prefix of these differences, the rarest first, finds the pair. Groups whose
+    members mostly don't link to the centre are compared around their smallest member instead.
+    """
+    shared = members.sparkSession.sparkContext.broadcast(levels)
+    slack = lambda a, b: (100 - percent) * (a + b) // (100 + percent)  # most differences of a linked pair
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for centre, member, x, y in zip(batch["centre"], batch["id"], batch["theirs"], batch["ours"]):
+                mid, own = unpack(x), unpack(y)
+                apart = in_order(np.setxor1d(mid, own, assume_unique=True), shared.value)
+                p, n, d = len(mid), len(own), len(apart)
+                far = d > slack(p, n)
+                if far:
+                    length = min(d, slack(n, 100 * n // percent) + 1)
+                else:
+                    least = max(1, -int(-(d + (100 - percent) * (p - n) / (100 + percent)) // 2))
+                    length = max(0, d - least + 1)
+                rows.append((centre, member, n, far, pack(apart), apart[:length].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["centre", "id", "n", "far", "apart", "prefix"])
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = [len(np.setxor1d(unpack(x), unpack(y), assume_unique=True)) for x, y in zip(batch["xa"], batch["xb"])]
+            yield batch.loc[np.array(apart) <= slack(batch["na"], batch["nb"]), ["a", "b"]]
+
+    sizes = members.groupBy("centre").agg(F.count("*").alias("size"))
+    centres = saved(sizes.join(sets.withColumnRenamed("id", "centre"), "centre").withColumnRenamed("shingles", "theirs"), "centres")
+    near = look_up(members, centres, "centre", "size", F.col("id"), "inner", members.count())
+    near = near.join(sets.withColumnRenamed("shingles", "ours"), "id").select("centre", "id", "theirs", "ours")
+    near = saved(near.mapInPandas(compare, "centre long, id long, n long, far boolean, apart binary, prefix array<long>"), "apart")
+    # Pages of one template are mostly far from each other. All of them lack what is the centre's own, so they are
+    # compared by what they have themselves.
+    groups = near.groupBy("centre").agg(F.count("*").alias("size"), F.count_if("far").alias("apart"), F.min(F.struct("n", "id"))["id"].alias("least"))
+    groups = saved(groups.withColumn("mixed", (F.col("apart") > SMALL) & (2 * F.col("apart") > F.col("size"))), "groups")
+    mixed = groups.filter("mixed").select("centre", "size", "least")
+    moved = look_up(near.select("centre", "id"), mixed, "centre", "size", F.col("id"), "inner", members.count())
+    moved = saved(moved.filter("id <> least").select(F.col("least").alias("centre"), "id").distinct(), "mixed")
+    links, open_pairs = _around_smallest(moved, sets, levels, percent)
+    links = links.union(near.filter(~F.col("far")).select("centre", "id")).union(_verified(saved(open_pairs.distinct(), "open-pairs"), sets, percent))
+    near = look_up(near, groups.filter("not mixed").select("centre", "size"), "centre", "size", F.col("id"), "left_semi", members.count())
+    parts = near.select("centre", "id", "n", "far", (F.octet_length("apart") / 5).cast("long").alias("d"), F.posexplode("prefix").alias("at", "shingle"))
+    parts = parts.withColumn("left", F.col("d") - F.col("at"))
+    a, b = (parts.select("centre", "shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "far", "d", "left"))) for x in "ab")
+    # Linked pairs share half of what their differences exceed the slack by; at the first shared one, so much must be left.
+    beyond = F.col("d_a") + F.col("d_b") - F.floor((100 - percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    similar = (2 * F.least("left_a", "left_b") >= beyond) & (~F.col("far_b") | (F.col("id_a") < F.col("id_b")))
+    pairs = a.filter("far_a").join(b, ["centre", "shingle"]).filter(similar & (F.col("id_a") != F.col("id_b")))
+    pairs = pairs.select("centre", *(F.col(f"{c}_{x}").alias(f"{y}{x}") for c, y in (("id", ""), ("n", "n")) for x in "ab"))
+    pairs = pairs.select("centre", "a", "b", "na", "nb").distinct()
+    sides = [near.select("centre", F.col("id").alias(x), F.col("apart").alias(f"x{x}")) for x in "ab"]
+    pairs = pairs.join(sides[0], ["centre", "a"]).join(sides[1], ["centre", "b"])
+    found = pairs.select("a", "b", "na", "nb", "xa", "xb").mapInPandas(verify, "a long, b long")
+    return links.union(found)
+
+
 def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links of similar documents reach from each one.
 
@@ -226,13 +289,13 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     full = built.filter("n > 0 and doc_id is not null")
     classes = full.groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("matches").alias("matches"),
-        F.first("prefix").alias("prefix"),
+        F.first("centre").alias("centre"), F.first("prefix").alias("prefix"),
     )
     classes = saved(classes, "classes")
-    parts = classes.select("id", "n", "matches", F.explode("prefix").alias("shingle"))
-    held = parts.groupBy("shingle").agg(F.count("*").alias("size"), F.min(F.struct("n", "id"))["id"].alias("middle"))
+    parts = classes.select("id", "n", "matches", "centre", F.explode("prefix").alias("shingle"))
+    held = parts.groupBy("shingle").agg(F.count("*").alias("size"), F.max(F.struct("centre", "id"))["id"].alias("middle"))
     held = saved(held.filter("size > 1").withColumn("holders", F.col("size")), "shared-shingles")
-    common = look_up(parts, held, "shingle", "size", F.col("id"), "inner", classes.count())
+    common = look_up(parts.drop("centre"), held, "shingle", "size", F.col("id"), "inner", classes.count())
     common = saved(common, "common")
 
     few = common.filter(F.col("holders") <= SMALL).select("shingle", "id", "n", "matches")
@@ -245,9 +308,7 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
 
     ids = [pairs.select("a"), pairs.select("b"), members.select("centre"), members.select("id")]
     sets = _candidate_sets(texts, saved(ids[0].union(ids[1]).union(ids[2]).union(ids[3]).distinct().toDF("id"), "candidates"), words_each)
-    links, more = _around_centres(members, sets, levels, percent)
-    pairs = saved(pairs.union(more).distinct(), "all-pairs")
-    links = saved(_verified(pairs, sets, percent).union(links), "verified")
+    links = saved(_verified(pairs, sets, percent).union(_around_centres(members, sets, levels, percent)), "verified")
     groups = linked_groups(links)
     classes = classes.select("digest", "id", F.col("copies").alias("size")).join(groups, "id", "left")
     classes = saved(classes.select("digest", "size", F.coalesce("group", "id").alias("component")), "components")
