@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from proxylens.llm.shared import saved
 
-#: Confirmed toxic texts and unlabelled texts that the classifier is fitted on, at most.
-TOXIC_TEXTS, UNLABELLED_TEXTS = 4_000, 16_000
+#: Confirmed toxic texts that the classifier is fitted on, at most, if the caller names no other bound.
+TOXIC_TEXTS = 4_000
+#: Unlabelled texts that one task fits a classifier on; all of them are used, and the classifiers averaged.
+TEXTS_PER_FIT = 16_000
 #: Slots for hashed features.
 SLOTS = 1 << 20
 #: A feature counts as evidence from this many confirmed toxic texts on, if it is this many times as common there.
@@ -86,51 +88,119 @@ def fit_non_negative(slots: np.ndarray, places: list[np.ndarray], toxic: np.ndar
     return ToxicityModel(dict(zip(slots[found].tolist(), weights[found].tolist())), float(bias))
 
 
-def evident_slots(sample: DataFrame) -> np.ndarray:
-    """Slots of ``sample`` (toxic, slots) that are much more common in toxic texts than in the others, in order."""
-    toxic, others = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
-    counts = sample.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
-    lifted = F.col("t") * float(others) >= LEAST_LIFT * toxic * (F.col("n") - F.col("t"))
-    found = counts.filter((F.col("t") >= LEAST_TEXTS) & lifted).select("slot").toPandas()  # fewer than SLOTS
-    return np.sort(found["slot"].to_numpy(np.int64))
+class SlotFinder:
+    """Finds which of ``slots`` a text has, by their places in that list."""
 
+    def __init__(self, slots: np.ndarray):
+        self.places = {s: i for i, s in enumerate(slots.tolist())}
+        self.known: dict[str, tuple[int, ...]] = {}
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Fits the classifier on ``labels`` (the id, ``toxic``) whose value is 1, and on other texts as unlabelled.
+    def look_up(self, word: str) -> tuple[int, ...]:
+        if len(self.known) > 500_000:  # a bounded memory of words already looked up
+            self.known.clear()
+        found = self.known[word] = tuple(self.places[s] for s in word_features(word) if s in self.places)
+        return found
+
+    def find(self, text: str | None) -> np.ndarray:
+        found, known = set(), self.known
+        for word in set(WORD.findall((text or "").lower())):
+            places = known.get(word)
+            found.update(self.look_up(word) if places is None else places)
+        return np.array(sorted(found), np.int32)
 
-    At most ``TOXIC_TEXTS`` and ``UNLABELLED_TEXTS`` texts, chosen by a hash of their ids, are taken. The share of
-    toxic texts is that among all labelled rows. Rows with a null id or label are left out. Only the slots that carry
-    evidence reach the driver.
-    """
-    known = labels.filter("toxic is not null").select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["_id"])
-    total, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    turn = F.pmod(F.xxhash64("_id", F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
-    ids = known.filter("toxic = 1").filter(turn < TOXIC_TEXTS / max(n_toxic, 1)).select("_id", "toxic")
-    n_texts = documents.count()
-    texts = documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
-    # Both sides are bounded by the constants above.
-    chosen = texts.join(F.broadcast(ids), "_id").unionByName(texts.filter(turn < UNLABELLED_TEXTS / max(n_texts, 1)).withColumn("toxic", F.lit(0)))
+
+def common_slots(toxic: DataFrame) -> np.ndarray:
+    """Slots that at least ``LEAST_TEXTS`` of the confirmed ``toxic`` (text) have, with their counts, in order."""
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "slots": [text_features(x) for x in batch["text"]]})
+            for text in batch["text"]:
+                yield pd.DataFrame({"slot": text_features(text)})
+
+    counts = toxic.mapInPandas(features, "slot int").groupBy("slot").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_TEXTS)
+    return counts.orderBy("slot").toPandas().to_numpy(np.int64)  # fewer than SLOTS rows
+
 
-    sample = saved(chosen.select("text", "toxic").mapInPandas(features, "toxic int, slots array<int>"), "toxicity-sample")
-    slots = evident_slots(sample)
-    shared = sample.sparkSession.sparkContext.broadcast(slots)
+def count_slots(texts: DataFrame, slots: np.ndarray) -> np.ndarray:
+    """How many of all ``texts`` (text) have each of ``slots``."""
+    shared = texts.sparkSession.sparkContext.broadcast(slots)
 
-    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder, counts = SlotFinder(shared.value), np.zeros(len(shared.value), np.int64)
         for batch in batches:
-            places = [np.flatnonzero(np.isin(shared.value, x, assume_unique=True)).astype(np.int32).tobytes() for x in batch["slots"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "places": places})
+            for text in batch["text"]:
+                counts[finder.find(text)] += 1
+        found = np.flatnonzero(counts)
+        yield pd.DataFrame({"place": found, "n": counts[found]})
 
-    rows = sample.mapInPandas(evidence, "toxic int, places binary").toPandas()
-    places = [np.frombuffer(x, np.int32) for x in rows["places"]]
-    return fit_non_negative(slots, places, rows["toxic"].to_numpy(bool), n_toxic / max(total, 1))
+    rows = texts.select("text").mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(len(slots), np.int64)
+    totals[rows["place"].to_numpy(np.int64)] = rows["n"]
+    return totals
+
+
+def find_evidence(texts: DataFrame, slots: np.ndarray) -> DataFrame:
+    """``part, places``: which of ``slots`` each of ``texts`` (part, text) has, as packed 32-bit integers."""
+    shared = texts.sparkSession.sparkContext.broadcast(slots)
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder = SlotFinder(shared.value)
+        for batch in batches:
+            yield pd.DataFrame({"part": batch["part"], "places": [finder.find(x).tobytes() for x in batch["text"]]})
+
+    return texts.select("part", "text").mapInPandas(find, "part long, places binary")
+
+
+def train_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_toxic: int = TOXIC_TEXTS) -> ToxicityModel:
+    """Fits the classifier on ``labels`` (the id, ``toxic``) whose value is 1, and on all ``documents`` as unlabelled.
+
+    About ``most_toxic`` confirmed texts, chosen by a hash of their ids, are taken at most. The unlabelled texts are
+    dealt into parts by a hash of id and text. Each part is fitted against the same confirmed texts, and the weights
+    are averaged, so every text counts and no task or driver holds them all. The share of toxic texts is that among all
+    labelled rows.
+
+    Rows of ``labels`` with a null id or label are left out, and of repeated ids one counts. Null texts are empty.
+    Repeated documents count each time as unlabelled text, but once as a confirmed one, by the smallest text of the id.
+    Without confirmed texts every document gets the same low score.
+    """
+    known = labels.filter("toxic is not null").select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic")).filter("_id is not null")
+    known = known.groupBy("_id").agg(F.max("toxic").alias("toxic"))
+    total, n_toxic = known.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    prior = n_toxic / max(total, 1)
+    turn = F.pmod(F.xxhash64("_id", F.lit("toxicity")), F.lit(1 << 30)) / float(1 << 30)
+    ids = known.filter("toxic = 1").filter(turn < most_toxic / max(n_toxic, 1)).select("_id")
+    texts = documents.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    confirmed = texts.join(F.broadcast(ids), "_id").groupBy("_id").agg(F.min("text").alias("text"))  # at most most_toxic ids
+    confirmed = saved(confirmed.select(F.lit(0).cast("long").alias("part"), "text"), "toxic-texts")
+
+    candidates, n_texts = common_slots(confirmed), documents.count()
+    if not len(candidates):
+        return fit_non_negative(candidates, [], np.zeros(0, bool), prior)
+    lifted = candidates[:, 1] * n_texts >= LEAST_LIFT * confirmed.count() * count_slots(texts, candidates[:, 0])
+    slots = candidates[lifted, 0]
+    toxic = [np.frombuffer(x, np.int32) for x in find_evidence(confirmed, slots).toPandas()["places"]]
+    shared = documents.sparkSession.sparkContext.broadcast((slots, toxic))
+
+    def fit(part: pd.DataFrame) -> pd.DataFrame:
+        slots, toxic = shared.value
+        places = toxic + [np.frombuffer(x, np.int32) for x in part["places"]]
+        model = fit_non_negative(slots, places, np.arange(len(places)) < len(toxic), prior)
+        return pd.DataFrame({"slot": [-1, *model.weights], "weight": [model.bias, *model.weights.values()]})
+
+    parts = -(-n_texts // TEXTS_PER_FIT)
+    dealt = texts.withColumn("part", F.pmod(F.xxhash64("_id", "text"), F.lit(parts)))
+    fitted = saved(find_evidence(dealt, slots).groupBy("part").applyInPandas(fit, "slot long, weight double"), "toxicity-fits")
+    n_fits = fitted.filter("slot = -1").count()
+    weights = {r["slot"]: r["weight"] / n_fits for r in fitted.groupBy("slot").agg(F.sum("weight").alias("weight")).collect()}  # fewer than SLOTS
+    bias = weights.pop(-1)
+    return ToxicityModel(weights, bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
-    """``documents`` with a column ``name``: the probability that the whole text is toxic; empty texts score too."""
+    """``documents`` with a column ``name``: the probability that the whole text is toxic.
+
+    Null and empty texts score too, repeated rows get equal scores, and all other columns stay.
+    """
     shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     @F.pandas_udf("double")

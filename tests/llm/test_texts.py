@@ -15,7 +15,9 @@ def prose(dice, length, words=400):
     return " ".join(f"w{'abcdefghij'[dice.randrange(10)]}{chr(97 + dice.randrange(words) % 26)}{chr(97 + dice.randrange(16))}" for _ in range(length))
 
 
-def test_toxicity_on_held_out_texts(spark):
+@pytest.mark.parametrize("texts_per_fit", [16_000, 300])
+def test_toxicity_on_held_out_texts(spark, monkeypatch, texts_per_fit):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_FIT", texts_per_fit)
     dice = random.Random(1)
     rows = []
     for i in range(1200):
@@ -33,6 +35,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert kept.columns == odd.columns and kept.count() == 3
 
 
+def test_slots_are_counted_over_all_texts(spark):
+    texts = ["Abcdef abcdef xyz", "abcdeg", None, "", "xyz " * 50_000] * 3
+    slots = np.unique([s for w in ("abcdef", "xyz", "absent") for s in toxicity.word_features(w)])
+    counts = toxicity.count_slots(spark.createDataFrame([(t,) for t in texts], "text string"), slots)
+    assert counts.tolist() == [sum(s in toxicity.text_features(t) for t in texts) for s in slots]
+
+
+def test_toxicity_of_an_empty_table(spark):
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0)], "doc_id long, toxic int")
+    assert toxicity.without_toxic(spark.createDataFrame([], DOCS), labels).count() == 0
+
+
 def test_licences(spark):
     texts = ["Some text.\nAll rights reserved.\nMore", "It is released under the MIT licence.", "Released under\nthe MIT License. So it is.", "Plain text about rights.", None, "", "word " * 50_000]
     texts.append(" ".join(t for n, t in licence_scan.TEMPLATES if n == "BSD"))
