@@ -34,7 +34,7 @@ class WordIds(dict):
 def shingles(text: str | None, words_each: int, ids: WordIds) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``words_each`` words, A-Z in lower case; shorter texts are one run."""
     words = (text or "").encode("utf-8", "replace").lower().split()
-    if len(ids) > 1_000_000:
+    if len(ids) > 200_000:
         ids.clear()
     if not words:
         return np.zeros(0, np.uint64)

@@ -44,7 +44,7 @@ class ToxicityModel:
     known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def word_weight(self, word: str) -> float:
-        if len(self.known) > 500_000:  # a bounded memory of words already weighed
+        if len(self.known) > 200_000:  # a bounded memory of words already weighed
             self.known.clear()
         weight = self.known[word] = sum(self.weights.get(s, 0.0) for s in set(word_features(word)))
         return weight
@@ -96,7 +96,7 @@ class SlotFinder:
         self.known: dict[str, tuple[int, ...]] = {}
 
     def look_up(self, word: str) -> tuple[int, ...]:
-        if len(self.known) > 500_000:  # a bounded memory of words already looked up
+        if len(self.known) > 200_000:  # a bounded memory of words already looked up
             self.known.clear()
         found = self.known[word] = tuple(self.places[s] for s in word_features(word) if s in self.places)
         return found
