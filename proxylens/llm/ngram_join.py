@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from proxylens.llm.shared import linked_groups, look_up, saved
+from proxylens.llm.shared import linked_groups, look_up, saved, short_batches
 
 #: Slots of the table of shingle frequencies that orders shingles, one byte each when broadcast.
 SLOTS = 1 << 20
@@ -271,19 +271,8 @@ def _around_centres(members: DataFrame, sets: DataFrame, levels: np.ndarray, per
     return links.union(found)
 
 
-def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id``: the smallest id that links of similar documents reach from each one.
-
-    Two documents link when the Jaccard similarity of their sets of word n-grams reaches ``percent``. Documents
-    with equal sets are one class, and only classes are compared. Shingles shared by few documents make candidate
-    pairs, which need as many common prefix shingles as the less demanding side asks for; documents that share a
-    frequent shingle are compared through a common centre. Every link between different texts is found, and no
-    group is written out as all its pairs.
-
-    Null, empty and blank texts have no shingles and link with nothing. Rows with a null id are left alone, with a
-    null component. Rows repeated with the same id are one document.
-    """
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+def _linked_classes(texts: DataFrame, words_each: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prefixes of all ``texts``, the classes of equal shingle sets, and the links (a, b) between these classes."""
     levels = shingle_levels(texts, words_each)
     built = saved(prefixes(texts, levels, words_each, percent), "prefixes")
     full = built.filter("n > 0 and doc_id is not null")
@@ -309,6 +298,24 @@ def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80
     ids = [pairs.select("a"), pairs.select("b"), members.select("centre"), members.select("id")]
     sets = _candidate_sets(texts, saved(ids[0].union(ids[1]).union(ids[2]).union(ids[3]).distinct().toDF("id"), "candidates"), words_each)
     links = saved(_verified(pairs, sets, percent).union(_around_centres(members, sets, levels, percent)), "verified")
+    return built, classes, links
+
+
+def near_duplicates(documents: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, n_shingles, component_id``: the smallest id that links of similar documents reach from each one.
+
+    Two documents link when the Jaccard similarity of their sets of word n-grams reaches ``percent``. Documents
+    with equal sets are one class, and only classes are compared. Shingles shared by few documents make candidate
+    pairs, which need as many common prefix shingles as the less demanding side asks for; documents that share a
+    frequent shingle are compared through a common centre. Every link between different texts is found, and no
+    group is written out as all its pairs.
+
+    Null, empty and blank texts have no shingles and link with nothing. Rows with a null id are left alone, with a
+    null component. Rows repeated with the same id are one document.
+    """
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    with short_batches(documents.sparkSession):
+        built, classes, links = _linked_classes(texts, words_each, percent)
     groups = linked_groups(links)
     classes = classes.select("digest", "id", F.col("copies").alias("size")).join(groups, "id", "left")
     classes = saved(classes.select("digest", "size", F.coalesce("group", "id").alias("component")), "components")

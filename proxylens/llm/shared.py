@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from proxylens.workspace import checkpoint_root, fresh_path
 
@@ -10,6 +13,8 @@ from proxylens.workspace import checkpoint_root, fresh_path
 HOT_PART = 400
 #: ASCII white space, control characters and punctuation, named one by one because Java finds single characters fastest.
 BETWEEN_WORDS = "[" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
+#: Texts that a Python worker gets at once from jobs run under ``short_batches``.
+TEXTS_PER_BATCH = 500
 #: Pieces into which the rows of a hot key are dealt.
 SALTS = 64
 
@@ -19,6 +24,22 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS), "")
 
 
+@contextmanager
+def short_batches(spark: SparkSession, most: int = TEXTS_PER_BATCH) -> Iterator[None]:
+    """Jobs started inside hand Python workers at most ``most`` rows at once, so long texts don't fill their memory.
+
+    A smaller setting of the session stays as it is, and the session has its own setting back afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+    if not 0 < int(usual) <= most:
+        spark.conf.set(key, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so lost executors never recompute it."""
     path = fresh_path(df.sparkSession, name)

@@ -6,9 +6,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from proxylens.llm import exact_dedup, ngram_join
+from proxylens.llm.shared import saved, short_batches
 
 DOCS = "doc_id long, text string, source string, keep_id string"
 
@@ -108,3 +110,20 @@ def test_near_duplicates_of_odd_rows(spark):
 def test_packed_hashes_round_trip():
     hashes = np.array([0, 1, 2**40 - 1], np.uint64)
     assert (ngram_join.unpack(ngram_join.pack(hashes)) == hashes).all()
+
+
+def test_workers_get_few_texts_at_once(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(key)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"n": [len(batch)]})
+
+    rows = spark.range(0, 1000, 1, 1).mapInPandas(sizes, "n long")
+    with short_batches(spark, 300):
+        found = saved(rows, "sizes")
+    assert sorted(r["n"] for r in found.collect()) == [100, 300, 300, 300]
+    with pytest.raises(ZeroDivisionError), short_batches(spark):
+        1 / 0
+    assert spark.conf.get(key) == usual
