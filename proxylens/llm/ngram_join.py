@@ -60,7 +60,11 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def shingle_levels(texts: DataFrame, words_each: int) -> np.ndarray:
-    """For each slot, a byte that grows with the logarithm of the number of documents whose shingles fall there."""
+    """For each slot, a byte that grows with the logarithm of the number of documents whose shingles fall there.
+
+    In a large corpus every slot holds many rare shingles. What the middle slot holds is taken off, or shingles of a
+    hundred documents would look as rare as those of one.
+    """
     part = 1 << 16
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,7 +78,8 @@ def shingle_levels(texts: DataFrame, words_each: int) -> np.ndarray:
 
     def add(pieces: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in pieces["counts"])
-        return pd.DataFrame({"at": pieces["at"].iloc[:1], "counts": [np.minimum(np.log2(total + 1) * 6, 255).astype(np.uint8).tobytes()]})
+        above = np.maximum(total - np.median(total), 0)
+        return pd.DataFrame({"at": pieces["at"].iloc[:1], "counts": [np.minimum(np.log2(above + 1) * 6, 255).astype(np.uint8).tobytes()]})
 
     rows = texts.select("text").mapInPandas(count, "at long, counts binary").groupBy("at").applyInPandas(add, "at long, counts binary")
     levels = np.zeros(SLOTS, np.uint8)

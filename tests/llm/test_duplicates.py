@@ -127,3 +127,11 @@ def test_workers_get_few_texts_at_once(spark):
     with pytest.raises(ZeroDivisionError), short_batches(spark):
         1 / 0
     assert spark.conf.get(key) == usual
+
+
+def test_frequent_shingles_stand_out_in_full_slots(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SLOTS", 1 << 10)
+    texts = [("everywhere the same " + " ".join(f"w{i}x{j}" for j in range(200)),) for i in range(300)]
+    levels = ngram_join.shingle_levels(spark.createDataFrame(texts, "text string"), 3)
+    usual = ngram_join.shingles("everywhere the same", 3, ngram_join.WordIds())[0]
+    assert levels[int(usual) % (1 << 10)] > 2 * np.percentile(levels, 90)
