@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from proxylens.llm.shared import linked_groups, look_up, saved, short_batches
 
 #: Slots of the table of shingle frequencies that orders shingles, one byte each when broadcast.
-SLOTS = 1 << 20
+SLOTS = 1 << 22
 #: Documents of a shared shingle that are paired with each other; more are compared with their centre first.
 SMALL = 24
 #: Documents far from their centre that are paired with all that meet them in a shingle; more get a new centre.
