@@ -68,13 +68,13 @@ def shingle_levels(texts: DataFrame, words_each: int) -> np.ndarray:
     part = 1 << 16
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, counts = WordIds(), np.zeros(SLOTS, np.int64)
+        ids, counts = WordIds(), np.zeros(SLOTS, np.int32)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(counts, (shingles(text, words_each, ids) % np.uint64(SLOTS)).astype(np.int64), 1)
         for at in range(0, SLOTS, part):
             if (piece := counts[at : at + part]).any():
-                yield pd.DataFrame({"at": [at], "counts": [piece.astype(np.int32).tobytes()]})
+                yield pd.DataFrame({"at": [at], "counts": [piece.tobytes()]})
 
     def add(pieces: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in pieces["counts"])
