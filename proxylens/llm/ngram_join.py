@@ -1,4 +1,4 @@
-"""Near-duplicate documents: a Jaccard join over word n-grams with adaptive multi-match prefixes."""
+"""Near-duplicate documents: a Jaccard join over word n-grams with multi-match prefixes."""
 
 from __future__ import annotations
 
@@ -11,40 +11,55 @@ from pyspark.sql import DataFrame, functions as F
 
 from proxylens.llm.shared import linked_groups, look_up, saved, short_batches
 
-#: Slots of the table of shingle frequencies that orders shingles, one byte each when broadcast.
+#: Slots of the table of shingle frequencies that orders shingles, two bytes each when broadcast.
 SLOTS = 1 << 22
 #: Documents of a shared shingle that are paired with each other; more are compared with their centre first.
-SMALL = 24
+SMALL = 48
 #: Documents far from their centre that are paired with all that meet them in a shingle; more get a new centre.
 FEW_FAR = 200
-#: Estimated partners at which a prefix takes one more shingle and asks for one more match.
-COSTS = (16, 64, 256)
+#: Prefix shingles that two documents must share, because unlike texts often share one or two rare ones.
+MATCHES = 4
 #: Ids of candidate texts up to this number are broadcast (8 MB); beyond it their texts are shuffled.
 BROADCAST_IDS = 1_000_000
+#: Multiplier that spreads hashes over all 64 bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordIds(dict):
-    """64-bit ids of words, kept for words seen before."""
+class WordIds:
+    """64-bit ids of the words of a text, found for all its words at once, eight bytes of each at a time."""
 
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return found
+    def __init__(self) -> None:
+        self.blank = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+        self.first_bytes = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The ids of the words of ``text`` in their order, A-Z in lower case."""
+        raw = b" " + (text or "").encode("utf-8", "replace").lower() + b" " * 8
+        blank = self.blank[np.frombuffer(raw, np.uint8)]
+        edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+        at, left = edges[::2], edges[1::2] - edges[::2]
+        eight = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))  # the eight bytes from each place on
+        ids, open_words = left.astype(np.uint64) * SPREAD, np.arange(len(at))
+        while len(open_words):
+            mixed = (ids[open_words] ^ (eight[at] & self.first_bytes[np.minimum(left, 8)])) * SPREAD
+            ids[open_words] = mixed ^ (mixed >> np.uint64(29))
+            longer = left > 8
+            open_words, at, left = open_words[longer], at[longer] + 8, left[longer] - 8
+        return ids
 
 
 def shingles(text: str | None, words_each: int, ids: WordIds) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``words_each`` words, A-Z in lower case; shorter texts are one run."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if len(ids) > 200_000:
-        ids.clear()
-    if not words:
-        return np.zeros(0, np.uint64)
-    of = np.fromiter(map(ids.__getitem__, words), np.uint64, len(words))
+    of = ids.of(text)
+    if not len(of):
+        return of
     width = min(words_each, len(of))
     mixed = np.full(len(of) - width + 1, width, np.uint64)
     for i in range(width):
-        mixed = (mixed ^ of[i : len(of) - width + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ of[i : len(of) - width + 1 + i]) * SPREAD
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def pack(hashes: np.ndarray) -> bytes:
@@ -60,44 +75,51 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def shingle_levels(texts: DataFrame, words_each: int) -> np.ndarray:
-    """For each slot, a byte that grows with the logarithm of the number of documents whose shingles fall there.
+    """For each slot, the number of documents whose shingles fall there, 65,535 at most.
 
-    In a large corpus every slot holds many rare shingles. What the middle slot holds is taken off, or shingles of a
-    hundred documents would look as rare as those of one.
+    In a large corpus every slot holds many rare shingles, and a frequent one stands out by little. So the numbers are
+    kept as they are: rounded ones would let shingles of a hundred documents look as rare as those of one.
     """
-    part = 1 << 16
+    part = 1 << 14
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, counts = WordIds(), np.zeros(SLOTS, np.int32)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(counts, (shingles(text, words_each, ids) % np.uint64(SLOTS)).astype(np.int64), 1)
+                counts[(shingles(text, words_each, ids) % np.uint64(SLOTS)).astype(np.int64)] += 1
         for at in range(0, SLOTS, part):
-            if (piece := counts[at : at + part]).any():
-                yield pd.DataFrame({"at": [at], "counts": [piece.tobytes()]})
+            if most := (piece := counts[at : at + part]).max():
+                yield pd.DataFrame({"at": [at], "counts": [piece.astype(np.min_scalar_type(most)).tobytes()]})
 
     def add(pieces: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in pieces["counts"])
-        above = np.maximum(total - np.median(total), 0)
-        return pd.DataFrame({"at": pieces["at"].iloc[:1], "counts": [np.minimum(np.log2(above + 1) * 6, 255).astype(np.uint8).tobytes()]})
+        size = min(part, SLOTS)
+        total = np.zeros(size, np.int64)
+        for piece in pieces["counts"]:
+            total += np.frombuffer(piece, f"u{len(piece) // size}")
+        return pd.DataFrame({"at": pieces["at"].iloc[:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
 
     rows = texts.select("text").mapInPandas(count, "at long, counts binary").groupBy("at").applyInPandas(add, "at long, counts binary")
-    levels = np.zeros(SLOTS, np.uint8)
-    for row in rows.collect():  # one byte per slot in all
-        levels[row["at"] : row["at"] + part] = np.frombuffer(row["counts"], np.uint8)
+    levels = np.zeros(SLOTS, np.uint16)
+    for row in rows.collect():  # two bytes per slot in all
+        levels[row["at"] : row["at"] + part] = np.frombuffer(row["counts"], np.uint16)
     return levels
 
 
+def levels_of(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """What the slots of ``hashes`` hold."""
+    return levels[(hashes % np.uint64(len(levels))).astype(np.int64)]
+
+
 def in_order(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """``hashes``, the rarest first."""
-    return hashes[np.lexsort((hashes, levels[(hashes % np.uint64(SLOTS)).astype(np.int64)]))]
+    return hashes[np.lexsort((hashes, levels_of(hashes, levels)))]
 
 
 def prefixes(texts: DataFrame, levels: np.ndarray, words_each: int, percent: int) -> DataFrame:
     """``doc_id, n, digest, matches, centre, prefix``: each document's rarest shingles and the matches it asks for.
 
-    Two sets of n shingles that reach ``percent`` share at least k of their n - ceil(n * percent / 100) + k rarest.
-    The more partners the prefix is expected to meet, the larger k. ``centre`` tells how common the prefix is.
+    Two sets of n shingles that reach ``percent`` share at least k of their n - ceil(n * percent / 100) + k rarest, if
+    they share k at all. ``centre`` tells how common the prefix is.
     """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
@@ -108,13 +130,10 @@ def prefixes(texts: DataFrame, levels: np.ndarray, words_each: int, percent: int
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 own = shingles(text, words_each, ids)
                 n = len(own)
-                first = in_order(own, levels)[: n + percent * n // -100 + 1 + len(COSTS)]
-                heights = levels[(first % np.uint64(SLOTS)).astype(np.int64)] / 6.0
-                usual = max(n + percent * n // -100 + 1, 0)
-                cost = float(np.exp2(heights[:usual]).sum() - usual)
-                matches = 1 + sum(cost > c for c in COSTS)
-                kept = first[: usual - 1 + matches] if percent * (n + 1) <= 100 * n else first[:0]
-                centre = float(heights.mean()) if n else 0.0
+                least = -(-percent * n // 100)  # shingles that a linked document has in common with this one
+                matches = min(MATCHES, least)
+                kept = in_order(own, levels)[: n - least + matches] if percent * (n + 1) <= 100 * n else own[:0]
+                centre = float(levels_of(kept, levels).mean()) if len(kept) else 0.0
                 rows.append((doc_id, n, blake2b(own.tobytes(), digest_size=16).digest(), matches, centre, kept.view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "matches", "centre", "prefix"])
 

@@ -135,3 +135,28 @@ def test_frequent_shingles_stand_out_in_full_slots(spark, monkeypatch):
     levels = ngram_join.shingle_levels(spark.createDataFrame(texts, "text string"), 3)
     usual = ngram_join.shingles("everywhere the same", 3, ngram_join.WordIds())[0]
     assert levels[int(usual) % (1 << 10)] > 2 * np.percentile(levels, 90)
+
+
+def test_ids_tell_words_apart():
+    """Made-up texts with characters that other splitters take for white space."""
+    dice, ids, known = random.Random(4), ngram_join.WordIds(), {}
+    parts = ["a", "B", "é", "\x00", "\x1c", "\x85", " ", "eightorm", "\ud800", *" \t\n\v\f\r"]
+    for _ in range(3000):
+        text = "".join(dice.choice(parts) for _ in range(dice.randrange(12)))
+        words = re.findall(rb"[^\x20\x09-\x0D]+", text.encode("utf-8", "replace").lower())
+        found = ids.of(text)
+        assert len(found) == len(words) and all(known.setdefault(w, x) == x for w, x in zip(words, found))
+    assert len(set(known.values())) == len(known)
+
+
+def test_chance_runs_make_no_candidates(spark, monkeypatch):
+    """In a corpus that fills all slots, unlike texts that share a run of words with a neighbour are not compared."""
+    tested, verified = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "SLOTS", 1 << 6)
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *rest: tested.append(pairs.count()) or verified(pairs, *rest))
+    runs = lambda i: [f"x{i // 2}", f"y{i // 2}", f"z{i // 2}"]
+    texts = [" ".join([*runs(i), *(f"w{i}x{j}" for j in range(60)), *reversed(runs(i))]) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate([*texts, f"{texts[0]} more"])], DOCS)
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(docs, 3, 90).collect()}
+    assert found == {**{i: i for i in range(200)}, 200: 0}
+    assert tested[0] == 1
