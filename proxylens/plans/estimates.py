@@ -13,7 +13,7 @@ from proxylens.functions import sql_text as Q
 from proxylens.operators import filters, sketches
 from proxylens.plans.breakdowns import keyed_requests
 from proxylens.sources import tables as T
-from proxylens.workspace import checkpoint_root
+from proxylens.workspace import checkpoint_root, staged
 
 
 def approx_top_sites(
@@ -67,7 +67,7 @@ def approx_distinct_domains_by_day(spark: SparkSession, tables: str) -> DataFram
 
 URL_PAIR = r'\surl="([^"]*)"'
 REDIRECT_PAIR = r'redirect_url="([^"]*)"'
-#: Rounds of redirect steps after which the pairs found so far are merged into one frame.
+#: Rounds of joins after which the pairs found so far are merged into one frame.
 MERGE_ROUNDS = 16
 
 
@@ -83,30 +83,45 @@ def redirect_edges(lines: DataFrame, token: str) -> DataFrame:
     return edges.filter((F.col("source") != "") & (F.col("target") != "")).distinct()
 
 
+def hops_ahead(frontier: DataFrame, reached: DataFrame, far: int) -> int:
+    """How many hops one join may add to the pairs of ``frontier``, which are ``far`` hops long; 0 if none go on.
+
+    ``far`` at most. It takes fewer where the join would make more rows than there are pairs so far, as it does
+    in a dense graph, but always one.
+    """
+    choices = sorted({far, *(2**i for i in range(far.bit_length()))})
+    ends = frontier.groupBy(F.col("target").alias("mid")).agg(F.count("*").cast("double").alias("n"))
+    onward = reached.groupBy(F.col("source").alias("mid")).agg(*(F.count_if(F.col("hops") <= c).alias(f"to_{c}") for c in choices))
+    rows = ends.join(onward, "mid").agg(*(F.sum(F.col("n") * F.col(f"to_{c}")) for c in choices)).first()
+    if not rows[0]:
+        return 0
+    most = max(rows[0], reached.count())
+    return max(c for c, made in zip(choices, rows) if made <= most)
+
+
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every ``(source, target)`` pair joined by a path, with ``hops`` = fewest edges.
 
-    Breadth-first expansion: each round joins the newest pairs with the edges
-    on their end node and keeps pairs not reached before (anti join). Rounds
-    stop when nothing new appears, after as many rounds as the longest
-    shortest path. Each round writes only its own new pairs to the shared
-    folder; every ``MERGE_ROUNDS`` rounds the pairs so far become one frame.
+    The pairs known up to some number of hops are joined with each other: the longest ones, continued by
+    shorter ones, give all pairs up to twice as far. So a path of n edges takes about log2(n) rounds, and the
+    pairs so far are shuffled that often only. Each round writes its own new pairs to the shared folder; every
+    ``MERGE_ROUNDS`` rounds the pairs so far become one frame.
     """
-    checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col("source").alias("mid"), F.col("target").alias("next")).checkpoint(eager=True)
-    reached = frontier = edges.select("source", "target", F.lit(1).alias("hops")).checkpoint(eager=True)
-    for hop in itertools.count(2):
-        step = frontier.join(e, frontier["target"] == e["mid"]).select(
-            frontier["source"], e["next"].alias("target")
-        ).distinct()
-        new = step.join(reached, ["source", "target"], "left_anti").withColumn("hops", F.lit(hop))
-        new = new.checkpoint(eager=True)
-        if new.isEmpty():
-            break
-        reached, frontier = reached.unionByName(new), new
-        if hop % MERGE_ROUNDS == 0:
-            reached = reached.checkpoint(eager=True)
-    return reached.select("source", "target", F.col("hops").cast("int"))
+    far = 1
+    reached = frontier = staged(edges.select("source", "target", F.lit(far).alias("hops")), "reached")
+    for done in itertools.count(1):
+        ahead = hops_ahead(frontier, reached, far)
+        if not ahead:
+            return reached
+        onward = reached.filter(F.col("hops") <= ahead).select(F.col("source").alias("mid"), "target", "hops")
+        # Stored pairs look small because names repeat, so Spark would broadcast too many of them.
+        step = frontier.select("source", F.col("target").alias("mid")).join(onward.hint("merge"), "mid")
+        nearest = step.groupBy("source", "target").agg((F.min("hops") + far).alias("hops"))
+        new = staged(nearest.join(reached.hint("merge"), ["source", "target"], "left_anti"), "reached")
+        far += ahead
+        reached, frontier = reached.unionByName(new), new.filter(F.col("hops") == far)
+        if done % MERGE_ROUNDS == 0:
+            reached = staged(reached, "reached")
 
 
 def redirect_closure(spark: SparkSession, tables: str) -> DataFrame:
