@@ -24,6 +24,7 @@ from proxylens.sources import summary_text as ST
 from proxylens.streaming.batches import save_batch, batch_rows
 
 LINES_SCHEMA = "log_file STRING, line_no BIGINT, received_at TIMESTAMP, line STRING"
+SUMMARY_FILES_SCHEMA = "file_path STRING, line STRING"
 RUNNING_SCHEMA = "domain STRING, sum_bytes DOUBLE, sum_req_time DOUBLE, visits BIGINT"
 HEALTH_SCHEMA = "gateway STRING, hour TIMESTAMP_NTZ, requests BIGINT, failed BIGINT, sum_req_time DOUBLE"
 REPORT_SCHEMA = "rank INT, domain STRING, avg_size STRING, avg_req_time DOUBLE, visits BIGINT"
@@ -53,12 +54,20 @@ def read_line_stream(
     return reader.schema(LINES_SCHEMA).parquet(landing)
 
 
-def read_summary_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Saved summary text files arriving anywhere below ``landing``: ``file_path, line``."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+def read_summary_file_stream(
+    spark: SparkSession, landing: str, files_per_batch: int | None = None, file_format: str = "text"
+) -> DataFrame:
+    """Saved summaries arriving as files anywhere below ``landing``: ``file_path, line``.
+
+    ``text`` files give their own path as ``file_path``. ``parquet`` files carry both columns, so one file can hold
+    the lines of many saved files; that is much faster where these are small and many.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(landing).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    if file_format == "parquet":
+        return reader.schema(SUMMARY_FILES_SCHEMA).parquet(landing)
+    return reader.format("text").load(landing).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def _start(writer, every: str | None, path: str | None = None) -> StreamingQuery:
@@ -278,11 +287,13 @@ def stream_summary_rollup(
     checkpoint: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    file_format: str = "text",
 ) -> StreamingQuery:
     """Merges saved summary files as they land into running per-domain totals.
 
     Lines without exactly four pieces go to ``quarantine`` with their reason;
-    the others are merged with visit weights into ``store``.
+    the others are merged with visit weights into ``store``. The files are
+    ``text`` or ``parquet``, as ``read_summary_file_stream`` takes them.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -290,7 +301,7 @@ def stream_summary_rollup(
         save_batch(summary_sums(ST.parse_summary_lines(batch, keep=[])), store, batch_id)
 
     writer = (
-        read_summary_file_stream(spark, landing, files_per_batch)
+        read_summary_file_stream(spark, landing, files_per_batch, file_format)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
     )

@@ -165,6 +165,20 @@ def test_summary_rollup_with_quarantine(spark, scratch):
     assert reasons == ["empty", "no_domain", "pipe_in_domain"]
 
 
+def test_summary_rollup_from_files_that_hold_many_saved_paths(spark, scratch):
+    landing, store, rej, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "rej", "ckpt"))
+    waves = [
+        [("s/1", "a||100.0||10.0||1"), ("s/1", "||1.0||1.0||4"), ("s/2", "b||5.0||5.0||2")],
+        [("s/3", "a||200.0||50.0||3"), ("s/4", "x|y||1||1||1"), ("s/4", "")],
+    ]
+    for rows in waves:
+        spark.createDataFrame(rows, "file_path string, line string").coalesce(1).write.mode("append").parquet(landing)
+        stream.stream_summary_rollup(spark, landing, store, rej, ckpt, file_format="parquet")
+    assert as_dict(stream.rollup_table(spark, store)) == {"a": (175.0, 40.0, 4), "b": (5.0, 5.0, 2)}
+    rejected = sorted((r.file_path, r.reason) for r in spark.read.parquet(rej).collect())
+    assert rejected == [("s/1", "no_domain"), ("s/4", "empty"), ("s/4", "pipe_in_domain")]
+
+
 def test_domain_totals_from_raw_text_files(spark, scratch):
     landing, store, ckpt = (os.path.join(scratch, n) for n in ("in", "store", "ckpt"))
     os.makedirs(landing)
